@@ -48,6 +48,11 @@ def is_test_student(first_cell: Column | str) -> Column:
     return F.coalesce(c.contains(TEST_STUDENT_TEXT), F.lit(False))
 
 
+def is_role_column(header: Column | str) -> Column:
+    c = F.col(header) if isinstance(header, str) else header
+    return F.coalesce(c.isin(ROLE_COLUMNS), F.lit(False))
+
+
 def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFrame:
     """Distinct records joined to their file: one row per (gradebook_id, row_no).
 
@@ -96,7 +101,7 @@ def drop_test_students(cells: DataFrame) -> DataFrame:
 
 
 def drop_identity_columns(cells: DataFrame) -> DataFrame:
-    return cells.filter(~F.col("header").isin(IDENTITY_COLUMNS))
+    return cells.filter(~F.coalesce(F.col("header").isin(IDENTITY_COLUMNS), F.lit(False)))
 
 
 def column_profile(cells: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
             F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("raw"))).alias("points_raw"),
             F.bool_or(nonzero).alias("has_score"),
         )
-        .withColumn("kept", F.col("has_score") | F.col("header").isin(ROLE_COLUMNS))
+        .withColumn("kept", F.col("has_score") | is_role_column("header"))
     )
 
 
@@ -177,7 +182,7 @@ class Gradebooks:
         points = plain_number("points_raw")
         label = assignment_label("assignment")
         return (
-            self.profile.filter(F.col("has_score") & ~F.col("header").isin(ROLE_COLUMNS))
+            self.profile.filter(F.col("has_score") & ~is_role_column("header"))
             .select(
                 "gradebook_id", "col_ord", F.col("header").alias("assignment"), "points_raw",
                 F.when(points != 0, points).alias("points"),

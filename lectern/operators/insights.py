@@ -43,7 +43,7 @@ def filter_categories(assignments: DataFrame, categories: Sequence[str] | None)
     """
     if not categories:
         return assignments
-    hit = F.col("category").isin(list(categories))
+    hit = F.coalesce(F.col("category").isin(list(categories)), F.lit(False))
     any_hit = F.max(hit.cast("int")).over(Window.partitionBy("gradebook_id"))
     return assignments.withColumn("_any_hit", any_hit).filter(hit | (F.col("_any_hit") == 0)).drop("_any_hit")
 
@@ -116,9 +116,10 @@ def correlations(scores: DataFrame, assignments: DataFrame, students: DataFrame)
             F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")),
         ).alias("r"),
     )
-    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(
-        F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0))
-    )
+    # least/greatest skip NULLs, so clamp only values that exist.
+    r = F.when(F.col("r").isNull(), F.lit(None).cast("double")).when(
+        F.col("col_a") == F.col("col_b"), F.lit(1.0)
+    ).otherwise(F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
     stats = stats.withColumn("r", r)
     mirrored = stats.filter(F.col("col_a") < F.col("col_b")).select(
         "gradebook_id", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r"
