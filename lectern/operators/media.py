@@ -69,13 +69,69 @@ def natural_positions(titles: DataFrame, title_col: str = "media_name") -> DataF
     return titles.withColumn("position", F.row_number().over(w))
 
 
+def partial_metrics(views: DataFrame) -> DataFrame:
+    """Mergeable per-title state: the first record and running sums.
+
+    Combining two partial tables of the same title (union, then
+    :func:`merge_partials`) gives the partial of all their records, so
+    incremental jobs can fold new records into stored state.
+    """
+    return summary_input(views).groupBy("course_id", "media_name").agg(*_partial_aggs(False))
+
+
+def _partial_aggs(merge: bool) -> list[F.Column]:
+    if merge:
+        return [
+            F.min("first").alias("first"),
+            *[F.sum(c).alias(c) for c in ("records", "ratio_n", "ratio_sum", "total_sum", "duration_sum", "avg_sum")],
+        ]
+    return [
+        F.min(F.struct("exported_at", "log_id", "line_no", "duration_s")).alias("first"),
+        F.count("*").alias("records"),
+        F.count("view_ratio").alias("ratio_n"),
+        F.sum("view_ratio").alias("ratio_sum"),
+        F.sum("total_s").alias("total_sum"),
+        F.sum("duration_s").alias("duration_sum"),
+        F.sum("avg_s").alias("avg_sum"),
+    ]
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Folds partial rows of the same (course_id, media_name) into one."""
+    return partials.groupBy("course_id", "media_name").agg(*_partial_aggs(True))
+
+
+def metrics_from_partials(partials: DataFrame, viewers: DataFrame) -> DataFrame:
+    """The seven video metrics from merged partial state and distinct viewer rows.
+
+    ``viewers`` holds (course_id, media_name, user_name) rows, repeats allowed.
+    """
+    counts = viewers.filter(F.col("user_name").isNotNull()).groupBy("course_id", "media_name").agg(
+        F.count_distinct("user_name").alias("unique_viewers")
+    )
+    return partials.join(counts, ["course_id", "media_name"], "left").select(
+        "course_id", "media_name",
+        F.col("first.duration_s").alias("video_duration_s"),
+        F.coalesce(F.col("unique_viewers"), F.lit(0)).alias("unique_viewers"),
+        F.coalesce(F.col("ratio_sum") / F.col("ratio_n"), F.lit(0.0)).alias("avg_view_pct"),
+        F.try_divide(F.col("total_sum"), F.col("duration_sum")).alias("total_view_pct"),
+        F.col("total_sum").alias("total_view_time_s"),
+        (F.col("avg_sum") / F.col("records")).alias("avg_view_time_s"),
+        (F.col("total_sum") / F.col("records")).alias("avg_total_view_time_s"),
+    )
+
+
 def media_summary(views: DataFrame) -> DataFrame:
     """Title rows in natural order, then the two footer rows of each course.
 
     Footers are unweighted means over the course's title rows (NULLs skipped);
     the second footer leaves viewers blank. Courses without titles get no rows.
     """
-    metrics = media_metrics(views)
+    return summary_from_metrics(media_metrics(views))
+
+
+def summary_from_metrics(metrics: DataFrame) -> DataFrame:
+    """Orders per-title metrics naturally and appends each course's two footers."""
     titled = natural_positions(metrics).select(
         "course_id",
         F.col("position").cast("int"),
