@@ -26,13 +26,20 @@ def clock_seconds(c: Column | str) -> Column:
     """Seconds of a clock text, folded left as ``acc * 60 + part``.
 
     NULL text gives 0; invalid text gives NULL. There is no range check, so
-    ``90:00`` is 5400 and ``-1:30`` is -30.
+    ``90:00`` is 5400 and ``-1:30`` is -30. Parts are read by position (at
+    most three), which keeps the expression inside generated code.
     """
     c = as_column(c)
-    folded = F.aggregate(
-        F.split(c, ":"),
-        F.lit(0).cast("long"),
-        lambda acc, part: acc * 60 + F.regexp_replace(part, r"\s", "").cast("long"),
+    parts = F.split(c, ":")
+
+    def part(i: int) -> Column:
+        return F.regexp_replace(F.get(parts, F.lit(i)), r"\s", "").cast("long")
+
+    n = F.size(parts)
+    folded = (
+        F.when(n == 1, part(0))
+        .when(n == 2, part(0) * 60 + part(1))
+        .otherwise((part(0) * 60 + part(1)) * 60 + part(2))
     )
     return F.when(c.isNull(), F.lit(0).cast("long")).when(c.rlike(CLOCK_PATTERN), folded)
 

@@ -59,7 +59,9 @@ def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame) ->
     Re-delivered copies are identical, so any one is kept. Records without a
     file are left out.
     """
-    rows = gradebook_rows.select("gradebook_id", "row_no", "fields").dropDuplicates(["gradebook_id", "row_no"])
+    # Copies are identical, so distinct (a hash aggregate keyed by the whole
+    # record) removes them without sorting.
+    rows = gradebook_rows.select("gradebook_id", "row_no", "fields").distinct()
     files = gradebook_files.select(
         "gradebook_id", "course_id", "exported_at", "header",
         (F.array_position("header", SECTION_COLUMN) > 0).alias("has_section"),
@@ -139,13 +141,24 @@ class Gradebooks:
     Built lazily from the two raw tables; each property is a DataFrame plan.
     """
 
-    def __init__(self, gradebook_files: DataFrame, gradebook_rows: DataFrame):
+    def __init__(self, gradebook_files: DataFrame, gradebook_rows: DataFrame, materialize: bool = False):
+        """``materialize=True`` writes the three shared bases (records, filtered
+        cells, column profile) once to the checkpoint folder, so reports that
+        combine many derived tables read them instead of recomputing the
+        cleaning for every branch; it also cuts their lineage.
+        """
         self.files = gradebook_files
         self.rows = gradebook_rows
         self.records = gradebook_records(gradebook_files, gradebook_rows)
+        if materialize:
+            self.records = self.records.checkpoint()
         self.cells = explode_cells(self.records)
         self.filtered_cells = drop_identity_columns(drop_test_students(self.cells))
+        if materialize:
+            self.filtered_cells = self.filtered_cells.checkpoint()
         self.profile = column_profile(self.filtered_cells)
+        if materialize:
+            self.profile = self.profile.checkpoint()
         kept = self.profile.filter("kept").select("gradebook_id", "col_ord")
         self.clean = self.filtered_cells.join(kept, ["gradebook_id", "col_ord"], "left_semi")
 

@@ -31,11 +31,6 @@ GRAND_TOTAL_TITLE = "Grand Total"
 AVERAGE_TITLE = "Average Video Length and Watch Time"
 
 
-def course_order() -> F.Column:
-    """The course order of records: export time, file id, then line number."""
-    return F.struct("exported_at", "log_id", "line_no")
-
-
 def summary_input(views: DataFrame) -> DataFrame:
     """Records the summary uses: valid clock times and a non-null title."""
     return views.filter(F.col("valid_times") & F.col("media_name").isNotNull())
@@ -43,24 +38,64 @@ def summary_input(views: DataFrame) -> DataFrame:
 
 def first_duration(views: DataFrame) -> F.Column:
     """Aggregate: the duration of a title's first record in course order."""
-    return F.min_by("duration_s", course_order())
+    return F.min_by("duration_s", record_order_key())
+
+
+def record_order_key() -> F.Column:
+    """A long that orders a course's records: file sequence, then line number.
+
+    Packs ``file_seq`` (below 2**23 files per course) and ``line_no`` (below
+    2**40 lines per file) so first-record lookups stay hash aggregates; values
+    outside those bounds stop the job rather than mis-order.
+    """
+    seq = F.col("file_seq").cast("long")
+    line = F.col("line_no")
+    ok = (seq >= 1) & (seq < F.lit(1 << 23)) & (line >= 0) & (line < F.lit(1 << 40))
+    return F.when(ok, F.shiftleft(seq, 40) + line).otherwise(
+        F.raise_error(F.lit("file_seq or line_no outside the packed order key range"))
+    )
 
 
 def media_metrics(views: DataFrame) -> DataFrame:
-    """One row per (course_id, media_name) with the seven video metrics."""
-    return (
+    """One row per (course_id, media_name) with the seven video metrics.
+
+    Two hash aggregates: first per (course, title, viewer), which folds a
+    viewer's repeat records and spreads a hot title over many tasks, then
+    per title, where each distinct viewer arrives as one row.
+    """
+    per_viewer = (
         summary_input(views)
-        .groupBy("course_id", "media_name")
+        .withColumn("order_key", record_order_key())
+        .groupBy("course_id", "media_name", "user_name")
         .agg(
-            F.min_by("duration_s", course_order()).alias("video_duration_s"),
-            F.count_distinct("user_name").alias("unique_viewers"),
-            F.coalesce(F.avg("view_ratio"), F.lit(0.0)).alias("avg_view_pct"),
-            F.try_divide(F.sum("total_s"), F.sum("duration_s")).alias("total_view_pct"),
-            F.sum("total_s").alias("total_view_time_s"),
-            F.avg("avg_s").alias("avg_view_time_s"),
-            F.avg("total_s").alias("avg_total_view_time_s"),
+            F.min_by("duration_s", "order_key").alias("first_duration"),
+            F.min("order_key").alias("first_key"),
+            F.count("*").alias("records"),
+            F.count("view_ratio").alias("ratio_n"),
+            F.sum("view_ratio").alias("ratio_sum"),
+            F.sum("total_s").alias("total_sum"),
+            F.sum("duration_s").alias("duration_sum"),
+            F.sum("avg_s").alias("avg_sum"),
         )
     )
+    per_title = per_viewer.groupBy("course_id", "media_name").agg(
+        F.min_by("first_duration", "first_key").alias("video_duration_s"),
+        F.count("user_name").alias("unique_viewers"),
+        F.sum("records").alias("records"),
+        F.sum("ratio_n").alias("ratio_n"),
+        F.sum("ratio_sum").alias("ratio_sum"),
+        F.sum("total_sum").alias("total_sum"),
+        F.sum("duration_sum").alias("duration_sum"),
+        F.sum("avg_sum").alias("avg_sum"),
+    )
+    return per_title.select(
+        "course_id", "media_name", "video_duration_s", "unique_viewers",
+        F.coalesce(F.col("ratio_sum") / F.col("ratio_n"), F.lit(0.0)).alias("avg_view_pct"),
+        F.try_divide(F.col("total_sum"), F.col("duration_sum")).alias("total_view_pct"),
+        F.col("total_sum").alias("total_view_time_s"),
+        (F.col("avg_sum") / F.col("records")).alias("avg_view_time_s"),
+        (F.col("total_sum") / F.col("records")).alias("avg_total_view_time_s"),
+    )
 
 
 def natural_positions(titles: DataFrame, title_col: str = "media_name") -> DataFrame:
@@ -131,33 +166,38 @@ def media_summary(views: DataFrame) -> DataFrame:
 
 
 def summary_from_metrics(metrics: DataFrame) -> DataFrame:
-    """Orders per-title metrics naturally and appends each course's two footers."""
-    titled = natural_positions(metrics).select(
-        "course_id",
-        F.col("position").cast("int"),
-        F.lit("media").alias("row_kind"),
-        F.col("media_name").alias("media_title"),
+    """Orders per-title metrics naturally and appends each course's two footers.
+
+    One shuffle by course: the natural-order rank and the course means are
+    windows over the same partitioning, and the course's last title row also
+    emits the two footer rows.
+    """
+    order = Window.partitionBy("course_id").orderBy(natural_sort_key("media_name"), F.col("media_name"))
+    course = Window.partitionBy("course_id")
+    ranked = metrics.select(
+        "course_id", "media_name",
         *[F.col(m).cast("double").alias(m) for m in METRIC_COLUMNS],
+        F.row_number().over(order).alias("position"),
+        F.count("*").over(course).alias("titles"),
+        *[F.avg(F.col(m).cast("double")).over(course).alias(f"mean_{m}") for m in METRIC_COLUMNS],
     )
-    footer = titled.groupBy("course_id").agg(
-        F.count("*").alias("titles"),
-        *[F.avg(m).alias(m) for m in METRIC_COLUMNS],
-    )
-    grand = footer.select(
-        "course_id",
-        (F.col("titles") + 1).cast("int").alias("position"),
-        F.lit("grand_total").alias("row_kind"),
-        F.lit(GRAND_TOTAL_TITLE).alias("media_title"),
-        *METRIC_COLUMNS,
-    )
-    average = footer.select(
-        "course_id",
-        (F.col("titles") + 2).cast("int").alias("position"),
-        F.lit("average").alias("row_kind"),
-        F.lit(AVERAGE_TITLE).alias("media_title"),
-        *[F.lit(None).cast("double").alias(m) if m == "unique_viewers" else F.col(m) for m in METRIC_COLUMNS],
+
+    def row(position, kind, title, values):
+        return F.struct(
+            position.cast("int").alias("position"), F.lit(kind).alias("row_kind"), title.alias("media_title"),
+            *[v.alias(m) for v, m in zip(values, METRIC_COLUMNS)],
+        )
+
+    title_row = row(F.col("position"), "media", F.col("media_name"), [F.col(m) for m in METRIC_COLUMNS])
+    grand_row = row(F.col("titles") + 1, "grand_total", F.lit(GRAND_TOTAL_TITLE),
+                    [F.col(f"mean_{m}") for m in METRIC_COLUMNS])
+    average_row = row(F.col("titles") + 2, "average", F.lit(AVERAGE_TITLE),
+                      [F.lit(None).cast("double") if m == "unique_viewers" else F.col(f"mean_{m}")
+                       for m in METRIC_COLUMNS])
+    rows = F.when(F.col("position") == F.col("titles"), F.array(title_row, grand_row, average_row)).otherwise(
+        F.array(title_row)
     )
-    return titled.unionByName(grand).unionByName(average)
+    return ranked.select("course_id", F.explode(rows).alias("r")).select("course_id", "r.*")
 
 
 def title_rows(summary: DataFrame) -> DataFrame:
@@ -215,7 +255,7 @@ def duration_conflicts(views: DataFrame) -> DataFrame:
     base = summary_input(views)
     per_value = base.groupBy("course_id", "media_name", "duration_s").agg(F.count("*").alias("records"))
     per_title = base.groupBy("course_id", "media_name").agg(
-        F.min_by("duration_s", course_order()).alias("reported"),
+        F.min_by("duration_s", record_order_key()).alias("reported"),
         F.count_distinct("duration_s").alias("distinct_durations"),
     ).filter(F.col("distinct_durations") >= 2)
     return per_value.join(per_title, ["course_id", "media_name"]).select(

@@ -33,6 +33,9 @@ NONZERO_TITLE = "Average Excluding Zeros"
 F_COUNT_TITLE = "Count of F"
 F_RATE_TITLE = "Percent of F"
 
+# Type of the report rows one cell emits.
+_REPORT_ROWS = "array<struct<position:int,row_title:string,value:double,text:string,band:string>>"
+
 
 def fill_blanks(gb: Gradebooks) -> DataFrame:
     """Points-row and student cells of assignment columns, blanks filled with ``0``."""
@@ -143,76 +146,93 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
     Position 1 is the points row, then student records in row order, then
     the two average rows (assignment columns only) and, when the gradebook
     has a Final Grade column and students, the F count and rate under it.
+
+    Built in one pass over the cleaned cells: a window per column carries the
+    points, averages and F count, a window per gradebook numbers the records,
+    and the last student cell of each column also emits that column's
+    summary rows.
     """
-    values = coerce_values(fill_blanks(gb))
-    pts = points(values)
-    avgs = averages(values, pts, empty)
-    out_cols = ["gradebook_id", "position", "row_title", "col_ord", "header", "value", "text", "band"]
-
-    student_pos = (
-        gb.students.select("gradebook_id", "row_no")
-        .withColumn("position", (F.row_number().over(Window.partitionBy("gradebook_id").orderBy("row_no")) + 1))
-    )
-    n_students = gb.students.groupBy("gradebook_id").agg(F.count("*").alias("n"))
-    gradebooks = gb.live_records.select("gradebook_id").distinct().join(n_students, "gradebook_id", "left").select(
-        "gradebook_id", F.coalesce(F.col("n"), F.lit(0)).alias("n")
-    )
-
-    headers = gb.profile.filter("kept").select("gradebook_id", "col_ord", "header")
-    role_cells = gb.clean.filter(F.col("header").isin(ROLE_COLUMNS) & (F.col("row_no") >= POINTS_ROW))
-
-    points_row = pts.join(headers, ["gradebook_id", "col_ord"]).select(
-        "gradebook_id", F.lit(1).alias("position"), F.lit(POINTS_TITLE).alias("row_title"),
-        "col_ord", "header", F.col("points").alias("value"), F.col("points_text").alias("text"),
-        F.lit(None).cast("string").alias("band"),
-    )
-    role_points = role_cells.filter(F.col("row_no") == POINTS_ROW).select(
-        "gradebook_id", F.lit(1).alias("position"), F.lit(POINTS_TITLE).alias("row_title"),
-        "col_ord", "header", F.lit(None).cast("double").alias("value"), F.col("raw").alias("text"),
-        F.lit(None).cast("string").alias("band"),
-    )
-    score_rows = values.filter(F.col("row_no") >= FIRST_STUDENT_ROW).join(student_pos, ["gradebook_id", "row_no"])
-    score_rows = score_rows.select(
-        "gradebook_id", "position", F.lit(None).cast("string").alias("row_title"),
-        "col_ord", "header", "value", "text", F.lit(None).cast("string").alias("band"),
-    )
-    role_rows = role_cells.filter(F.col("row_no") >= FIRST_STUDENT_ROW).join(
-        student_pos, ["gradebook_id", "row_no"]
-    ).select(
-        "gradebook_id", "position", F.lit(None).cast("string").alias("row_title"),
-        "col_ord", "header", F.lit(None).cast("double").alias("value"), F.col("raw").alias("text"),
-        F.lit(None).cast("string").alias("band"),
-    )
-    avg_base = avgs.join(headers, ["gradebook_id", "col_ord"]).join(gradebooks, "gradebook_id")
-    avg_rows = avg_base.select(
-        "gradebook_id", (F.col("n") + 2).alias("position"), F.lit(AVERAGE_TITLE).alias("row_title"),
-        "col_ord", "header", F.col("average").alias("value"), F.lit(None).cast("string").alias("text"),
-        F.col("average_band").alias("band"),
-    )
-    nonzero_rows = avg_base.select(
-        "gradebook_id", (F.col("n") + 3).alias("position"), F.lit(NONZERO_TITLE).alias("row_title"),
-        "col_ord", "header", F.col("avg_nonzero").alias("value"), F.lit(None).cast("string").alias("text"),
-        F.col("avg_nonzero_band").alias("band"),
-    )
-    fg_cols = headers.filter(F.col("header") == FINAL_GRADE_COLUMN).groupBy("gradebook_id").agg(
-        F.min("col_ord").alias("col_ord")
-    )
-    fails = fail_rate(gb.students).join(fg_cols, "gradebook_id")
-    f_count_rows = fails.select(
-        "gradebook_id", (F.col("students") + 4).alias("position"), F.lit(F_COUNT_TITLE).alias("row_title"),
-        "col_ord", F.lit(FINAL_GRADE_COLUMN).alias("header"), F.col("f_count").cast("double").alias("value"),
-        F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("band"),
-    )
-    f_rate_rows = fails.select(
-        "gradebook_id", (F.col("students") + 5).alias("position"), F.lit(F_RATE_TITLE).alias("row_title"),
-        "col_ord", F.lit(FINAL_GRADE_COLUMN).alias("header"), F.col("f_rate").alias("value"),
-        F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("band"),
-    )
-    parts = [points_row, role_points, score_rows, role_rows, avg_rows, nonzero_rows, f_count_rows, f_rate_rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "gradebook_id", F.col("position").cast("int"), "row_title", "col_ord", "header",
-        F.col("value").cast("double"), "text", "band",
-    ).select(*out_cols)
+    if empty not in ("zero", "skip"):
+        raise ValueError("empty must be 'zero' or 'skip'")
+    kinds = gb.profile.filter("kept").select("gradebook_id", "col_ord", F.col("has_score").alias("_scored"))
+    cells = gb.filtered_cells.filter(F.col("row_no") >= POINTS_ROW).join(kinds, ["gradebook_id", "col_ord"])
+    is_assignment = F.col("_scored") & ~F.coalesce(F.col("header").isin(ROLE_COLUMNS), F.lit(False))
+    blank = F.col("raw").isNull() | (strip_ws("raw") == "")
+    filled = F.when(blank, F.lit("0")).otherwise(F.col("raw"))
+    num = plain_number(F.regexp_replace(filled, ",", ""))
+    cells = cells.select(
+        "gradebook_id", "row_no", "col_ord", "header", "raw",
+        is_assignment.alias("is_assignment"),
+        F.when(is_assignment, num).alias("value"),
+        F.when(is_assignment, F.when(num.isNull(), filled)).otherwise(F.col("raw")).alias("text"),
+        blank.alias("was_blank"),
+    )
+
+    column = Window.partitionBy("gradebook_id", "col_ord")
+    student = F.col("row_no") >= FIRST_STUDENT_ROW
+    counted = F.col("value") if empty == "zero" else F.when(~F.col("was_blank"), F.col("value"))
+    points_raw = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("raw"))).over(column)
+    read_only = F.coalesce(points_raw.contains(READ_ONLY_TEXT), F.lit(False))
+    top = F.max(F.when(student, F.col("value"))).over(column)
+    row_value = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("value"))).over(column)
+    row_text = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("text"))).over(column)
+    cells = cells.select(
+        "*",
+        F.when(read_only, top).otherwise(row_value).alias("points"),
+        F.when(read_only, F.when(top.isNull(), points_raw)).otherwise(row_text).alias("points_text"),
+        F.avg(F.when(student, counted)).over(column).alias("mean_value"),
+        F.avg(F.when(student & (counted > 0), counted)).over(column).alias("mean_positive"),
+        F.count_if(student & F.coalesce(F.upper("raw") == "F", F.lit(False))).over(column).alias("f_count"),
+    )
+
+    book = Window.partitionBy("gradebook_id")
+    by_row = book.orderBy("row_no")
+    cells = cells.select(
+        "*",
+        F.min("col_ord").over(book).alias("first_col"),
+        F.min(F.when(F.col("header") == FINAL_GRADE_COLUMN, F.col("col_ord"))).over(book).alias("fg_col"),
+        F.max((F.col("row_no") == POINTS_ROW).cast("int")).over(book).alias("has_points_row"),
+    )
+    # Every record has a cell in each kept column, so the students are the
+    # student cells of the gradebook's first column.
+    cells = cells.select(
+        "*",
+        (F.dense_rank().over(by_row) + 1 - F.col("has_points_row")).alias("position"),
+        F.count_if(student & (F.col("col_ord") == F.col("first_col"))).over(book).alias("n"),
+        F.coalesce(F.col("col_ord") == F.col("fg_col"), F.lit(False)).alias("is_final_grade"),
+    )
+
+    usable = F.col("points").isNotNull() & (F.col("points") != 0)
+    average = F.when(usable, F.col("mean_value") / F.col("points"))
+    nonzero = F.when(usable, F.col("mean_positive") / F.col("points"))
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def out(position, title, value, text, band):
+        return F.struct(
+            position.cast("int").alias("position"), title.alias("row_title"),
+            value.cast("double").alias("value"), text.alias("text"), band.alias("band"),
+        )
+
+    own = F.when(
+        F.col("row_no") == POINTS_ROW,
+        F.when(F.col("is_assignment"), out(F.lit(1), F.lit(POINTS_TITLE), F.col("points"), F.col("points_text"), null_s))
+        .otherwise(out(F.lit(1), F.lit(POINTS_TITLE), null_d, F.col("raw"), null_s)),
+    ).otherwise(out(F.col("position"), null_s, F.col("value"), F.col("text"), null_s))
+    last = F.col("position") == F.col("n") + 1
+    averages = F.array(
+        out(F.col("n") + 2, F.lit(AVERAGE_TITLE), average, null_s, performance_band(average)),
+        out(F.col("n") + 3, F.lit(NONZERO_TITLE), nonzero, null_s, performance_band(nonzero)),
+    )
+    fails = F.array(
+        out(F.col("n") + 4, F.lit(F_COUNT_TITLE), F.col("f_count"), null_s, null_s),
+        out(F.col("n") + 5, F.lit(F_RATE_TITLE), F.col("f_count") / F.col("n"), null_s, null_s),
+    )
+    none = F.array().cast(_REPORT_ROWS)
+    emitted = F.concat(
+        F.array(own),
+        F.when(last & F.col("is_assignment"), averages).otherwise(none),
+        F.when(last & F.col("is_final_grade") & (F.col("n") > 0), fails).otherwise(none),
+    )
+    return cells.select("gradebook_id", "col_ord", "header", F.explode(emitted).alias("r")).select(
+        "gradebook_id", "r.position", "r.row_title", "col_ord", "header", "r.value", "r.text", "r.band"
+    )

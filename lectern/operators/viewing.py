@@ -67,13 +67,12 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
 
     Text cells are mapped by header name; blank cells become NULL, other texts
     are kept exactly. Records of invalid or unknown files are left out.
-    Deduplication shuffles on the full record key, so one large file spreads
-    over many tasks; the manifest join is broadcast at run time when small.
+    Deduplication shuffles on the whole record, so one large file spreads over
+    many tasks; the manifest join is broadcast at run time when small.
     """
-    records = view_rows.select("log_id", "line_no", "fields").dropDuplicates(["log_id", "line_no"])
     files = valid_view_files(view_log_files)
-    joined = records.join(files, "log_id")
-    return joined.select(
+    joined = view_rows.select("log_id", "line_no", "fields").join(files, "log_id")
+    typed = joined.select(
         "course_id",
         "log_id",
         "line_no",
@@ -82,6 +81,9 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
         "received_at",
         *[cell("fields", F.col(f"pos_{n}") - 1).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
+    # Copies of a record are identical, so a distinct over all columns removes
+    # them with a hash aggregate (partial, then final) keyed by the whole record.
+    return typed.distinct()
 
 
 def view_seconds(records: DataFrame) -> DataFrame:
