@@ -68,13 +68,28 @@ def spark_rows(df) -> pd.DataFrame:
     return pd.DataFrame(df.collect(), columns=df.columns)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(expected: Counter, actual: Counter, label: str = "") -> None:
-    missing = expected - actual
-    extra = actual - expected
-    if missing or extra:
-        sample_m = list(missing.items())[:5]
-        sample_e = list(extra.items())[:5]
+    missing = list((expected - actual).elements())
+    extra = list((actual - expected).elements())
+    # Rows that differ only by float rounding are paired with a tolerance.
+    unmatched = []
+    for row in missing:
+        for i, other in enumerate(extra):
+            if _close(row, other):
+                del extra[i]
+                break
+        else:
+            unmatched.append(row)
+    if unmatched or extra:
         raise AssertionError(
-            f"{label}: {sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected rows\n"
-            f"missing e.g. {sample_m}\nunexpected e.g. {sample_e}"
+            f"{label}: {len(unmatched)} expected rows missing, {len(extra)} unexpected rows\n"
+            f"missing e.g. {unmatched[:5]}\nunexpected e.g. {extra[:5]}"
         )
