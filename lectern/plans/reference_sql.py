@@ -449,6 +449,382 @@ SELECT course_id, student_id, student, section, current_score, final_grade, grad
 FROM ranked WHERE rk = 1
 """
 
+VIEW_TIME_REJECTS = f"""
+WITH {VIEW_RECORDS_CTE}
+SELECT course_id, log_id, line_no,
+       list_filter([CASE WHEN NOT {_clock_ok('duration')} THEN 'Duration' END,
+                    CASE WHEN NOT {_clock_ok('total_view_time')} THEN 'Total View Time' END,
+                    CASE WHEN NOT {_clock_ok('average_view_time')} THEN 'Average View Time' END],
+                   lambda x: x IS NOT NULL) AS bad_columns,
+       duration, total_view_time, average_view_time
+FROM sec WHERE NOT valid_times
+"""
+
+VIEW_LOG_REPEAT_LINES = f"""
+WITH {VIEW_RECORDS_CTE}
+SELECT log_id, media_name, duration, user_name, total_view_time, average_view_time,
+       count(DISTINCT line_no) AS lines, min(line_no) AS first_line
+FROM rec GROUP BY log_id, media_name, duration, user_name, total_view_time, average_view_time
+HAVING count(DISTINCT line_no) >= 2
+"""
+
+MEDIA_FOOTERS = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE}
+SELECT course_id, row_kind, media_title, video_duration_s, unique_viewers, avg_view_pct, total_view_pct,
+       total_view_time_s, avg_view_time_s, avg_total_view_time_s
+FROM ms WHERE row_kind <> 'media'
+"""
+
+MEDIA_ENGAGEMENT_SERIES = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE}
+SELECT course_id, position, media_title, avg_view_pct, CAST(unique_viewers AS BIGINT) AS unique_viewers
+FROM ms WHERE row_kind = 'media'
+"""
+
+MEDIA_RELATIVE_SCALE = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE},
+t AS (
+  SELECT *, min(video_duration_s) OVER w AS d0, max(video_duration_s) OVER w AS d1,
+         min(avg_view_pct) OVER w AS p0, max(avg_view_pct) OVER w AS p1
+  FROM ms WHERE row_kind = 'media' WINDOW w AS (PARTITION BY course_id))
+SELECT course_id, position, media_title,
+       CASE WHEN d1 <> d0 THEN (video_duration_s - d0) / (d1 - d0) END AS duration_scale,
+       CASE WHEN p1 <> p0 THEN (avg_view_pct - p0) / (p1 - p0) END AS view_pct_scale
+FROM t
+"""
+
+MEDIA_TOP_VIEWED = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE},
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY unique_viewers DESC, position) AS rk
+  FROM ms WHERE row_kind = 'media')
+SELECT course_id, CAST(rk AS INTEGER) AS rank, media_title, CAST(unique_viewers AS BIGINT) AS unique_viewers,
+       avg_view_pct, position
+FROM t WHERE rk <= 5
+"""
+
+MEDIA_DURATION_CONFLICTS = f"""
+WITH {VIEW_RECORDS_CTE},
+ft AS (
+  SELECT course_id, media_name, first(duration_s ORDER BY file_seq, line_no) AS reported
+  FROM mi GROUP BY course_id, media_name HAVING count(DISTINCT duration_s) >= 2)
+SELECT mi.course_id, mi.media_name AS media_title, mi.duration_s, count(*) AS records,
+       any_value(mi.duration_s = ft.reported) AS is_reported
+FROM mi JOIN ft ON mi.course_id = ft.course_id AND mi.media_name = ft.media_name
+GROUP BY mi.course_id, mi.media_name, mi.duration_s
+"""
+
+MEDIA_VIEW_RATIO_HISTOGRAM = f"""
+WITH {VIEW_RECORDS_CTE},
+b AS (
+  SELECT course_id, media_name,
+         CAST(CASE WHEN view_ratio >= 1 THEN 10 ELSE floor(view_ratio * 10) END AS INTEGER) AS bucket, count(*) AS records
+  FROM mi WHERE view_ratio IS NOT NULL GROUP BY ALL)
+SELECT course_id, media_name AS media_title, bucket, records,
+       records / sum(records) OVER (PARTITION BY course_id, media_name) AS share
+FROM b
+"""
+
+MEDIA_VIEW_TIME_STATS = f"""
+WITH {VIEW_RECORDS_CTE}
+SELECT course_id, media_name AS media_title, CAST(sum(total_s) AS BIGINT) AS total_view_time_s,
+       avg(avg_s) AS avg_view_time_s, avg(total_s) AS avg_total_view_time_s
+FROM mi GROUP BY course_id, media_name
+"""
+
+VIEWER_ENGAGEMENT = f"""
+WITH {VIEW_RECORDS_CTE}
+SELECT course_id, user_name, count(DISTINCT media_name) AS videos, count(*) AS records,
+       CAST(sum(total_s) AS BIGINT) AS total_view_time_s, avg(view_ratio) AS mean_view_ratio
+FROM sec WHERE valid_times AND user_name IS NOT NULL GROUP BY course_id, user_name
+"""
+
+_COURSE_TOTALS_CTE = """,
+ra AS (
+  SELECT course_id, count(*) AS records,
+         count(DISTINCT media_name) FILTER (WHERE valid_times) AS videos,
+         count(DISTINCT user_name) FILTER (WHERE valid_times) AS viewers,
+         sum(total_s) FILTER (WHERE valid_times) AS total_view_time_s
+  FROM sec GROUP BY course_id),
+gt AS (SELECT course_id, avg_view_pct AS grand FROM ms WHERE row_kind = 'grand_total'),
+nv AS (SELECT course_id, count(*) AS videos FROM ms WHERE row_kind = 'media' GROUP BY course_id)"""
+
+TERM_ENGAGEMENT = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE}{_COURSE_TOTALS_CTE},
+pc AS (
+  SELECT c.term_code, nv.videos, ra.records, ra.total_view_time_s, gt.grand
+  FROM courses c LEFT JOIN nv ON c.course_id = nv.course_id LEFT JOIN ra ON c.course_id = ra.course_id
+  LEFT JOIN gt ON c.course_id = gt.course_id),
+pt AS (
+  SELECT term_code, count(*) FILTER (WHERE coalesce(videos, 0) > 0) AS courses_with_views,
+         sum(videos) AS videos, sum(records) AS records, sum(total_view_time_s) AS tv, avg(grand) AS g
+  FROM pc GROUP BY term_code)
+SELECT t.term_code, coalesce(pt.courses_with_views, 0) AS courses_with_views,
+       CAST(coalesce(pt.videos, 0) AS BIGINT) AS videos, CAST(coalesce(pt.records, 0) AS BIGINT) AS records,
+       CAST(coalesce(pt.tv, 0) AS BIGINT) AS total_view_time_s, pt.g AS mean_avg_view_pct
+FROM course_terms t LEFT JOIN pt ON t.term_code = pt.term_code
+"""
+
+COURSE_ENGAGEMENT_SCORECARD = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE}{_COURSE_TOTALS_CTE}, {GRADEBOOK_CTE},
+latest AS (
+  SELECT course_id, arg_max(gradebook_id, (exported_at, gradebook_id)) AS gradebook_id
+  FROM gradebook_files GROUP BY course_id),
+ro AS (
+  SELECT gradebook_id, count(*) AS n,
+         CASE WHEN bool_or(has_final_grade) THEN count(*) FILTER (WHERE upper(final_grade) = 'F') / count(*) END AS f_rate
+  FROM st GROUP BY gradebook_id)
+SELECT c.course_id, coalesce(ra.videos, 0) AS videos, coalesce(ra.viewers, 0) AS viewers,
+       CAST(coalesce(ra.total_view_time_s, 0) AS BIGINT) AS total_view_time_s, gt.grand AS mean_avg_view_pct,
+       CASE WHEN l.gradebook_id IS NOT NULL THEN coalesce(ro.n, 0) END AS students, ro.f_rate
+FROM courses c LEFT JOIN ra ON c.course_id = ra.course_id LEFT JOIN gt ON c.course_id = gt.course_id
+LEFT JOIN latest l ON c.course_id = l.course_id LEFT JOIN ro ON ro.gradebook_id = l.gradebook_id
+"""
+
+DROP_TEST_STUDENTS = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, row_no, col_ord, header_name AS header, raw, first_cell FROM cells WHERE {_NOT_TEST}
+"""
+
+DROP_IDENTITY_COLUMNS = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, row_no, col_ord, header_name AS header, raw, first_cell FROM cells
+WHERE NOT coalesce(header_name IN ('Student', 'ID', 'SIS User ID', 'SIS Login ID', 'Current Grade',
+                                   'Unposted Current Grade', 'Unposted Final Grade'), false)
+"""
+
+DROP_EMPTY_COLUMNS = f"""
+WITH {GRADEBOOK_CTE},
+nt AS (SELECT * FROM cells WHERE {_NOT_TEST}),
+kc AS (
+  SELECT gradebook_id, col_ord FROM nt GROUP BY gradebook_id, col_ord
+  HAVING coalesce(bool_or(row_no >= 2 AND coalesce({_plain('raw')}, 0) <> 0), false)
+      OR coalesce(bool_or(header_name IN ('Section', 'Final Grade')), false))
+SELECT nt.gradebook_id, nt.row_no, nt.col_ord, nt.header_name AS header, nt.raw, nt.first_cell
+FROM nt JOIN kc ON nt.gradebook_id = kc.gradebook_id AND nt.col_ord = kc.col_ord
+"""
+
+ASSIGNMENT_CATEGORIES = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, col_ord, assignment, category FROM asg
+"""
+
+ASSIGNMENT_LABELS = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, col_ord, label, left(label, 18) AS short_label FROM asg
+"""
+
+GRADEBOOK_PREVIEW = f"""
+WITH {GRADEBOOK_CTE},
+lr AS (
+  SELECT gradebook_id, row_no, row_number() OVER (PARTITION BY gradebook_id ORDER BY row_no) AS rk
+  FROM grec WHERE {_NOT_TEST} AND gradebook_id IN (SELECT gradebook_id FROM live))
+SELECT c.gradebook_id, c.row_no, c.col_ord, c.header_name AS header, c.raw
+FROM clean c JOIN lr ON c.gradebook_id = lr.gradebook_id AND c.row_no = lr.row_no WHERE lr.rk <= 20
+"""
+
+GRADEBOOK_FILE_AUDIT = f"""
+WITH pr AS (
+  SELECT gradebook_id, row_no, count(*) AS copies, min(len(fields)) AS nf, any_value(fields[1]) AS f0
+  FROM gradebook_rows GROUP BY gradebook_id, row_no),
+p2 AS (
+  SELECT pr.*, {_blank('pr.f0')} AS fc, len(g.header) AS hl
+  FROM pr JOIN gradebook_files g ON pr.gradebook_id = g.gradebook_id),
+ag AS (
+  SELECT gradebook_id, count(*) AS records, sum(copies) - count(*) AS redelivered,
+         count(*) FILTER (WHERE nf < hl) AS truncated,
+         count(*) FILTER (WHERE row_no >= 2) AS student_records,
+         count(*) FILTER (WHERE row_no >= 2 AND coalesce(contains(fc, 'Student, Test'), false)) AS test_students,
+         coalesce(bool_or(row_no = 1 AND coalesce({_strip('fc')} = 'Points Possible', false)), false) AS points_row_ok
+  FROM p2 GROUP BY gradebook_id),
+rp AS (
+  SELECT gradebook_id, count(*) AS repeated_names FROM (
+    SELECT gradebook_id, fc FROM p2
+    WHERE row_no >= 2 AND NOT coalesce(contains(fc, 'Student, Test'), false) AND fc IS NOT NULL
+    GROUP BY gradebook_id, fc HAVING count(*) >= 2) GROUP BY gradebook_id)
+SELECT f.gradebook_id, f.course_id, coalesce(records, 0) AS records, CAST(coalesce(redelivered, 0) AS BIGINT) AS redelivered,
+       coalesce(truncated, 0) AS truncated, coalesce(student_records, 0) AS student_records,
+       coalesce(test_students, 0) AS test_students, coalesce(repeated_names, 0) AS repeated_names,
+       coalesce(points_row_ok, false) AS points_row_ok,
+       list_position(f.header, 'Final Grade') IS NOT NULL AS has_final_grade,
+       list_position(f.header, 'Section') IS NOT NULL AS has_section,
+       coalesce(points_row_ok, false) AND coalesce(student_records, 0) > coalesce(test_students, 0) AS usable
+FROM gradebook_files f LEFT JOIN ag ON f.gradebook_id = ag.gradebook_id LEFT JOIN rp ON f.gradebook_id = rp.gradebook_id
+"""
+
+SECTION_FILTER = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, row_no, col_ord, score, pct, missing, excused FROM sc
+WHERE NOT has_section OR coalesce(section = 'North', false)
+"""
+
+_CATEGORY_KEPT = """,
+kcat AS (
+  SELECT a.gradebook_id, a.col_ord, a.category FROM asg a
+  WHERE coalesce(a.category IN ('Quiz', 'HW'), false)
+     OR NOT EXISTS (SELECT 1 FROM asg b WHERE b.gradebook_id = a.gradebook_id AND b.category IN ('Quiz', 'HW')))"""
+
+CATEGORY_FILTER = f"""
+WITH {GRADEBOOK_CTE}{_CATEGORY_KEPT}
+SELECT gradebook_id, col_ord, category FROM kcat
+"""
+
+ASSIGNMENT_RANKING = f"""
+WITH {GRADEBOOK_CTE},
+mn AS (
+  SELECT gradebook_id, col_ord, avg(coalesce(pct, 0)) AS incl_missing, avg(pct) AS excl_missing
+  FROM sc GROUP BY gradebook_id, col_ord)
+SELECT mn.gradebook_id,
+       CAST(row_number() OVER (PARTITION BY mn.gradebook_id ORDER BY incl_missing, mn.col_ord) AS INTEGER) AS position,
+       mn.col_ord, a.label, incl_missing, excl_missing
+FROM mn JOIN asg a ON mn.gradebook_id = a.gradebook_id AND mn.col_ord = a.col_ord
+"""
+
+STATUS_MATRIX = f"""
+WITH {GRADEBOOK_CTE}
+SELECT sc.gradebook_id, sc.row_no, sc.first_cell AS student, sc.col_ord, a.label,
+       CASE WHEN excused THEN 0.5 WHEN missing THEN 1.0 ELSE 0.0 END AS status
+FROM sc JOIN asg a ON sc.gradebook_id = a.gradebook_id AND sc.col_ord = a.col_ord
+"""
+
+STUDENT_TRAJECTORIES = f"""
+WITH {GRADEBOOK_CTE},
+names AS (
+  SELECT DISTINCT student FROM (
+    SELECT student, row_number() OVER (PARTITION BY gradebook_id ORDER BY row_no) AS rk FROM st)
+  WHERE rk <= 2 AND student IS NOT NULL),
+picks AS (
+  SELECT gradebook_id, student, min(row_no) AS row_no FROM st WHERE student IN (SELECT student FROM names)
+  GROUP BY gradebook_id, student)
+SELECT p.gradebook_id, p.student, p.row_no, sc.col_ord, a.label, sc.pct
+FROM picks p JOIN sc ON sc.gradebook_id = p.gradebook_id AND sc.row_no = p.row_no
+JOIN asg a ON a.gradebook_id = sc.gradebook_id AND a.col_ord = sc.col_ord
+"""
+
+FILTER_OPTIONS = f"""
+WITH {GRADEBOOK_CTE},
+secs AS (SELECT DISTINCT gradebook_id, section AS value FROM st WHERE section IS NOT NULL AND section <> ''),
+cats AS (SELECT DISTINCT gradebook_id, category AS value FROM asg)
+SELECT gradebook_id, 'section' AS facet,
+       CAST(row_number() OVER (PARTITION BY gradebook_id ORDER BY value) AS INTEGER) AS position, value FROM secs
+UNION ALL
+SELECT gradebook_id, 'category', CAST(row_number() OVER (PARTITION BY gradebook_id ORDER BY value) AS INTEGER), value
+FROM cats
+UNION ALL
+SELECT gradebook_id, 'student', CAST(row_number() OVER (PARTITION BY gradebook_id ORDER BY row_no) AS INTEGER), student
+FROM st WHERE student IS NOT NULL
+"""
+
+CATEGORY_MEANS = f"""
+WITH {GRADEBOOK_CTE}
+SELECT sc.gradebook_id, a.category, count(DISTINCT sc.col_ord) AS assignments, count(*) AS cells,
+       avg(coalesce(pct, 0)) AS incl_missing, avg(pct) AS excl_missing
+FROM sc JOIN asg a ON sc.gradebook_id = a.gradebook_id AND sc.col_ord = a.col_ord
+GROUP BY sc.gradebook_id, a.category
+"""
+
+MISSING_WORK_BY_STUDENT = f"""
+WITH {GRADEBOOK_CTE},
+w AS (
+  SELECT gradebook_id, row_no, count(*) AS assignments,
+         count(*) FILTER (WHERE missing AND NOT excused) AS missing,
+         count(*) FILTER (WHERE excused) AS excused, count(*) FILTER (WHERE score = 0) AS zeros
+  FROM sc GROUP BY gradebook_id, row_no)
+SELECT st.gradebook_id, st.row_no, st.student, coalesce(assignments, 0) AS assignments,
+       coalesce(missing, 0) AS missing, coalesce(excused, 0) AS excused, coalesce(zeros, 0) AS zeros
+FROM st LEFT JOIN w ON st.gradebook_id = w.gradebook_id AND st.row_no = w.row_no
+"""
+
+SECTION_ASSIGNMENT_MEANS = f"""
+WITH {GRADEBOOK_CTE},
+ns AS (SELECT gradebook_id, section, count(*) AS students FROM st
+       WHERE has_section AND section IS NOT NULL GROUP BY gradebook_id, section)
+SELECT sc.gradebook_id, sc.section, sc.col_ord, any_value(ns.students) AS students,
+       avg(coalesce(pct, 0)) AS incl_missing, avg(pct) AS excl_missing
+FROM sc JOIN ns ON sc.gradebook_id = ns.gradebook_id AND sc.section = ns.section
+GROUP BY sc.gradebook_id, sc.section, sc.col_ord
+"""
+
+GRADEBOOK_DASHBOARD = f"""
+WITH {GRADEBOOK_CTE}{_CATEGORY_KEPT},
+ks AS (SELECT * FROM sc WHERE NOT has_section OR coalesce(section = 'North', false)),
+mn AS (SELECT gradebook_id, col_ord, avg(coalesce(pct, 0)) AS incl_missing, avg(pct) AS excl_missing
+       FROM ks GROUP BY gradebook_id, col_ord),
+kst AS (SELECT * FROM st WHERE NOT has_section OR coalesce(section = 'North', false)),
+kp AS (
+  SELECT g.gradebook_id, count(kst.row_no) AS students,
+         CASE WHEN bool_or(g.has_final_grade) THEN count(*) FILTER (WHERE kst.final_grade = 'F') END AS f_exact
+  FROM (SELECT DISTINCT gradebook_id, has_final_grade FROM st) g
+  LEFT JOIN kst ON g.gradebook_id = kst.gradebook_id GROUP BY g.gradebook_id)
+SELECT k.gradebook_id, k.col_ord,
+       CAST(row_number() OVER (PARTITION BY k.gradebook_id ORDER BY mn.incl_missing NULLS FIRST, k.col_ord) AS INTEGER) AS position,
+       mn.incl_missing, mn.excl_missing, kp.students, kp.f_exact
+FROM kcat k JOIN kp ON k.gradebook_id = kp.gradebook_id
+LEFT JOIN mn ON k.gradebook_id = mn.gradebook_id AND k.col_ord = mn.col_ord
+"""
+
+REPORT_FILL_BLANKS = f"""
+WITH {GRADEBOOK_CTE}{REPORT_CTE}
+SELECT gradebook_id, row_no, col_ord, raw, filled FROM rv
+"""
+
+REPORT_COERCE_VALUES = f"""
+WITH {GRADEBOOK_CTE}{REPORT_CTE}
+SELECT gradebook_id, row_no, col_ord, value, CASE WHEN value IS NULL THEN filled END AS text FROM rc
+"""
+
+ASSIGNMENT_BAND_COUNTS = f"""
+WITH {GRADEBOOK_CTE}{REPORT_CTE},
+av AS (
+  SELECT p.gradebook_id, p.col_ord,
+         CASE WHEN p.points <> 0 THEN avg(r.value) / p.points END AS average,
+         CASE WHEN p.points <> 0 THEN avg(r.value) FILTER (WHERE r.value > 0) / p.points END AS avg_nonzero
+  FROM pts p LEFT JOIN rc r ON r.gradebook_id = p.gradebook_id AND r.col_ord = p.col_ord AND r.row_no >= 2
+  GROUP BY p.gradebook_id, p.col_ord, p.points),
+bands AS (
+  SELECT gradebook_id, 'average' AS measure,
+         CASE WHEN round(average, 12) > 0.9 THEN 'green' WHEN round(average, 12) >= 0.8 THEN 'yellow'
+              WHEN round(average, 12) < 0.8 THEN 'red' ELSE 'none' END AS band FROM av
+  UNION ALL
+  SELECT gradebook_id, 'avg_nonzero',
+         CASE WHEN round(avg_nonzero, 12) > 0.9 THEN 'green' WHEN round(avg_nonzero, 12) >= 0.8 THEN 'yellow'
+              WHEN round(avg_nonzero, 12) < 0.8 THEN 'red' ELSE 'none' END FROM av)
+SELECT gradebook_id, measure, band, count(*) AS assignments FROM bands GROUP BY ALL
+"""
+
+SECTION_FAIL_RATES = f"""
+WITH {GRADEBOOK_CTE}
+SELECT gradebook_id, section, count(*) AS students, count(*) FILTER (WHERE upper(final_grade) = 'F') AS f_count,
+       count(*) FILTER (WHERE upper(final_grade) = 'F') / count(*) AS f_rate
+FROM st WHERE has_final_grade AND has_section GROUP BY gradebook_id, section
+"""
+
+MEDIA_REPORT_EXPORT = f"""
+WITH {VIEW_RECORDS_CTE}{MEDIA_CTE},
+x AS (
+  SELECT *, CAST(trunc(total_view_time_s) AS BIGINT) AS n1, CAST(trunc(avg_view_time_s) AS BIGINT) AS n2,
+         CAST(trunc(avg_total_view_time_s) AS BIGINT) AS n3
+  FROM ms)
+SELECT course_id, position, row_kind, media_title,
+       coalesce(CAST(trunc(video_duration_s) AS BIGINT), 0) / 86400.0 AS duration_day,
+       unique_viewers, avg_view_pct, total_view_pct,
+       {{clock_n1}} AS total_view_time, {{clock_n2}} AS avg_view_time, {{clock_n3}} AS avg_total_view_time
+FROM x
+"""
+
+
+def _clock_sql(n: str) -> str:
+    d = f"floor({n} / 86400)"
+    r = f"({n} - 86400 * {d})"
+    hms = f"printf('%d:%02d:%02d', CAST(floor({r} / 3600) AS BIGINT), CAST(floor(({r} % 3600) / 60) AS BIGINT), CAST({r} % 60 AS BIGINT))"
+    prefix = (f"CASE WHEN {d} = 0 THEN '' WHEN abs({d}) = 1 THEN printf('%d day, ', CAST({d} AS BIGINT)) "
+              f"ELSE printf('%d days, ', CAST({d} AS BIGINT)) END")
+    return f"(CASE WHEN {n} IS NULL THEN '' ELSE {prefix} || {hms} END)"
+
+
+MEDIA_REPORT_EXPORT = MEDIA_REPORT_EXPORT.replace("{clock_n1}", _clock_sql("n1")).replace(
+    "{clock_n2}", _clock_sql("n2")).replace("{clock_n3}", _clock_sql("n3"))
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "view_log_header_audit": VIEW_LOG_HEADER_AUDIT,
@@ -476,4 +852,38 @@ REFERENCE_SQL = {
     "score_histogram": SCORE_HISTOGRAM,
     "term_fail_rates": TERM_FAIL_RATES,
     "student_latest_standing": STUDENT_LATEST_STANDING,
+    "view_time_rejects": VIEW_TIME_REJECTS,
+    "view_log_repeat_lines": VIEW_LOG_REPEAT_LINES,
+    "media_footers": MEDIA_FOOTERS,
+    "media_engagement_series": MEDIA_ENGAGEMENT_SERIES,
+    "media_relative_scale": MEDIA_RELATIVE_SCALE,
+    "media_top_viewed": MEDIA_TOP_VIEWED,
+    "media_duration_conflicts": MEDIA_DURATION_CONFLICTS,
+    "media_view_ratio_histogram": MEDIA_VIEW_RATIO_HISTOGRAM,
+    "media_view_time_stats": MEDIA_VIEW_TIME_STATS,
+    "media_report_export": MEDIA_REPORT_EXPORT,
+    "viewer_engagement": VIEWER_ENGAGEMENT,
+    "term_engagement": TERM_ENGAGEMENT,
+    "course_engagement_scorecard": COURSE_ENGAGEMENT_SCORECARD,
+    "drop_test_students": DROP_TEST_STUDENTS,
+    "drop_identity_columns": DROP_IDENTITY_COLUMNS,
+    "drop_empty_columns": DROP_EMPTY_COLUMNS,
+    "assignment_categories": ASSIGNMENT_CATEGORIES,
+    "assignment_labels": ASSIGNMENT_LABELS,
+    "gradebook_preview": GRADEBOOK_PREVIEW,
+    "gradebook_file_audit": GRADEBOOK_FILE_AUDIT,
+    "section_filter": SECTION_FILTER,
+    "category_filter": CATEGORY_FILTER,
+    "assignment_ranking": ASSIGNMENT_RANKING,
+    "status_matrix": STATUS_MATRIX,
+    "student_trajectories": STUDENT_TRAJECTORIES,
+    "filter_options": FILTER_OPTIONS,
+    "category_means": CATEGORY_MEANS,
+    "missing_work_by_student": MISSING_WORK_BY_STUDENT,
+    "section_assignment_means": SECTION_ASSIGNMENT_MEANS,
+    "gradebook_dashboard": GRADEBOOK_DASHBOARD,
+    "report_fill_blanks": REPORT_FILL_BLANKS,
+    "report_coerce_values": REPORT_COERCE_VALUES,
+    "assignment_band_counts": ASSIGNMENT_BAND_COUNTS,
+    "section_fail_rates": SECTION_FAIL_RATES,
 }

@@ -24,7 +24,8 @@ def duckdb_rows(tables_dir: str, sql: str):
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_matches_reference_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
-    df = getattr(catalog, name)(spark, tables_dir)
+    fn = getattr(catalog, f"{name}_cells", None) or getattr(catalog, name)
+    df = fn(spark, tables_dir)
     got = spark_rows(df)
     want = duckdb_rows(tables_dir, REFERENCE_SQL[name])
     assert list(want.columns) == df.columns, f"column names differ: {list(want.columns)} vs {df.columns}"
