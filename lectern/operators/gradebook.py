@@ -81,14 +81,17 @@ def explode_cells(records: DataFrame) -> DataFrame:
     The record's section and its gradebook's role flags ride along, so later
     filters by section need no join back to the roster.
     """
+    # Pair each header entry with its cell before exploding, so a generated
+    # row carries one cell rather than a copy of the whole record.
+    pairs = F.transform(
+        "header", lambda h, i: F.struct(h.alias("header"), cell("fields", i).alias("raw"))
+    )
     return records.select(
-        "course_id", "gradebook_id", "exported_at", "row_no", "first_cell", "fields",
-        "section", "has_section",
-        F.posexplode("header").alias("col_ord", "header"),
+        "course_id", "gradebook_id", "exported_at", "row_no", "first_cell", "section", "has_section",
+        F.posexplode(pairs).alias("col_ord", "cell"),
     ).select(
         "course_id", "gradebook_id", "exported_at", "row_no",
-        F.col("col_ord").cast("int"), "header",
-        cell("fields", F.col("col_ord")).alias("raw"),
+        F.col("col_ord").cast("int"), F.col("cell.header").alias("header"), F.col("cell.raw").alias("raw"),
         "first_cell", "section", "has_section",
     )
 
