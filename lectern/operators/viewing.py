@@ -86,15 +86,25 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
     return typed.distinct()
 
 
-def view_seconds(records: DataFrame) -> DataFrame:
+def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:
     """Adds ``duration_s``, ``total_s``, ``avg_s``, ``view_ratio`` and ``valid_times``.
 
     NULL text is 0 seconds; invalid text gives NULL seconds and marks the
-    record invalid. The ratio is NULL when the duration is 0 or unknown.
+    record invalid (``on_error='flag'``, for bulk runs that quarantine such
+    records) or stops the job naming the text (``on_error='raise'``, for a
+    single export that must be clean). The ratio is NULL when the duration is
+    0 or unknown.
     """
+    if on_error not in ("flag", "raise"):
+        raise ValueError("on_error must be 'flag' or 'raise'")
     out = records
     for text_col, sec_col, _ in CLOCK_COLUMNS:
-        out = out.withColumn(sec_col, clock_seconds(text_col))
+        secs = clock_seconds(text_col)
+        if on_error == "raise":
+            secs = F.when(clock_is_valid(text_col), secs).otherwise(
+                F.raise_error(F.concat(F.lit("not a clock time: "), F.col(text_col)))
+            )
+        out = out.withColumn(sec_col, secs)
     valid = F.lit(True)
     for text_col, _, _ in CLOCK_COLUMNS:
         valid = valid & clock_is_valid(text_col)

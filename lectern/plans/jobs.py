@@ -111,6 +111,18 @@ def write_gradebook_report(spark: SparkSession, tables_dir: str, out_dir: str, f
     _write(out.repartition("course_id").sortWithinPartitions("gradebook_id", "position", "col_ord"), out_dir, fmt=fmt)
 
 
+def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, gradebook_id: int, out_path: str) -> None:
+    """One gradebook's report in spreadsheet layout, as a single CSV file."""
+    t = Tables(spark, tables_dir)
+    files = t.gradebook_files.filter(F.col("gradebook_id") == gradebook_id)
+    header = files.select("header").first()
+    if header is None:
+        raise ValueError(f"no gradebook export with id {gradebook_id}")
+    gb = Gradebooks(files, t.gradebook_rows.filter(F.col("gradebook_id") == gradebook_id))
+    wide = report.wide_layout(report.gradebook_report(gb), list(header["header"]))
+    wide.orderBy("position").coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+
+
 def write_file_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Writes the gradebook file audit and a quarantine list of unusable files."""
     t = Tables(spark, tables_dir)

@@ -144,3 +144,36 @@ def test_gradebook_report_layout(spark, tables):
     assert {r.header for r in f_rows} == {"Final Grade"}
     assert not [r for r in catalog.gradebook_report(spark, tables).collect()
                 if r.gradebook_id == 200 and r.row_title == "Count of F"]
+
+
+def test_wide_report_layout(spark, tables):
+    import os
+
+    from lectern.plans import jobs
+
+    out = os.path.join(tables, "wide")
+    jobs.write_gradebook_report_wide(spark, tables, 100, out)
+    df = spark.read.option("header", True).csv(out)
+    assert df.columns == ["position", "Row Titles", "Section", "Quiz: One (101)", "HW-1 (102)",
+                          "Final Project (103)", "Bonus (105)", "Current Score", "Final Grade"]
+    rows = {int(r.position): r for r in df.collect()}
+    assert rows[1]["Row Titles"] == "Points Possible" and rows[1]["Current Score"] == "95.0"
+    assert rows[3]["HW-1 (102)"] == "EX" and rows[10]["Final Grade"] == "0.4"
+
+
+def test_strict_clock_parsing_raises(spark, tables):
+    from lectern.operators import viewing
+    from lectern.sources.tables import Tables
+
+    t = Tables(spark, tables)
+    bad = viewing.ingest_view_records(t.view_log_files, t.view_rows).limit(0).unionByName(
+        spark.createDataFrame(
+            [(10, 9, 99, 1, None, None, "x", "1.5", "u", "1", "1")],
+            "course_id long, log_id long, line_no long, file_seq int, exported_at timestamp, "
+            "received_at timestamp, media_name string, duration string, user_name string, "
+            "total_view_time string, average_view_time string",
+        )
+    )
+    with pytest.raises(Exception, match="not a clock time"):
+        viewing.view_seconds(bad, on_error="raise").collect()
+    assert viewing.view_seconds(bad).first().valid_times is False
