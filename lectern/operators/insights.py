@@ -376,3 +376,36 @@ def dashboard_means(gb: Gradebooks, section: str | None, categories: Sequence[st
     return ranked.join(k, "gradebook_id").select(
         "gradebook_id", "col_ord", "position", "incl_missing", "excl_missing", "students", "f_exact"
     )
+
+
+def final_grade_distribution(students: DataFrame) -> DataFrame:
+    """Students per final grade (exact text, blank as NULL) and their share, per gradebook."""
+    per = students.filter(F.col("has_final_grade")).groupBy("gradebook_id", "final_grade").agg(
+        F.count("*").alias("students")
+    )
+    return per.withColumn(
+        "share", F.col("students") / F.sum("students").over(Window.partitionBy("gradebook_id"))
+    )
+
+
+def assignment_additions(assignments: DataFrame, gradebook_files: DataFrame) -> DataFrame:
+    """Assignment columns each export has that the course's previous export lacked.
+
+    Exports of a course are ordered by exported_at, then gradebook_id; names
+    are compared exactly. The first export of a course adds all its columns.
+    One row per added column with its position in the new export.
+    """
+    names = assignments.groupBy("gradebook_id").agg(F.collect_set("assignment").alias("names"))
+    exports = gradebook_files.select("gradebook_id", "course_id", "exported_at").join(names, "gradebook_id", "left")
+    order = Window.partitionBy("course_id").orderBy("exported_at", "gradebook_id")
+    with_prev = exports.select(
+        "course_id", "gradebook_id", "exported_at",
+        F.lag("gradebook_id").over(order).alias("previous_gradebook_id"),
+        F.coalesce(F.lag("names").over(order), F.array().cast("array<string>")).alias("previous_names"),
+    )
+    return (
+        assignments.select("gradebook_id", "col_ord", "assignment")
+        .join(with_prev, "gradebook_id")
+        .filter(~F.array_contains("previous_names", F.col("assignment")))
+        .select("course_id", "gradebook_id", "previous_gradebook_id", "exported_at", "col_ord", "assignment")
+    )

@@ -496,3 +496,18 @@ def section_fail_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.fail_rate(st, ("gradebook_id", "section")).select(
         "gradebook_id", "section", "students", "f_count", "f_rate"
     )
+
+
+# ---------------------------------------------------------------- further gradebook views
+
+
+def final_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per final grade and their share, per gradebook with a Final Grade column."""
+    out = insights.final_grade_distribution(Context(spark, tables_dir).gb.students)
+    return out.select("gradebook_id", "final_grade", "students", "share")
+
+
+def assignment_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignment columns each export adds over the course's previous export."""
+    ctx = Context(spark, tables_dir)
+    return insights.assignment_additions(ctx.gb.assignments, ctx.tables.gradebook_files)

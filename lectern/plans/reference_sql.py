@@ -825,6 +825,23 @@ def _clock_sql(n: str) -> str:
 MEDIA_REPORT_EXPORT = MEDIA_REPORT_EXPORT.replace("{clock_n1}", _clock_sql("n1")).replace(
     "{clock_n2}", _clock_sql("n2")).replace("{clock_n3}", _clock_sql("n3"))
 
+FINAL_GRADE_DISTRIBUTION = f"""
+WITH {GRADEBOOK_CTE},
+g AS (SELECT gradebook_id, final_grade, count(*) AS students FROM st WHERE has_final_grade GROUP BY ALL)
+SELECT gradebook_id, final_grade, students, students / sum(students) OVER (PARTITION BY gradebook_id) AS share FROM g
+"""
+
+ASSIGNMENT_ADDITIONS = f"""
+WITH {GRADEBOOK_CTE},
+ex AS (
+  SELECT gradebook_id, course_id, exported_at,
+         lag(gradebook_id) OVER (PARTITION BY course_id ORDER BY exported_at, gradebook_id) AS previous_gradebook_id
+  FROM gradebook_files)
+SELECT ex.course_id, a.gradebook_id, ex.previous_gradebook_id, ex.exported_at, a.col_ord, a.assignment
+FROM asg a JOIN ex ON a.gradebook_id = ex.gradebook_id
+WHERE NOT EXISTS (SELECT 1 FROM asg p WHERE p.gradebook_id = ex.previous_gradebook_id AND p.assignment = a.assignment)
+"""
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "view_log_header_audit": VIEW_LOG_HEADER_AUDIT,
@@ -886,4 +903,6 @@ REFERENCE_SQL = {
     "report_coerce_values": REPORT_COERCE_VALUES,
     "assignment_band_counts": ASSIGNMENT_BAND_COUNTS,
     "section_fail_rates": SECTION_FAIL_RATES,
+    "final_grade_distribution": FINAL_GRADE_DISTRIBUTION,
+    "assignment_additions": ASSIGNMENT_ADDITIONS,
 }

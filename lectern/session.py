@@ -41,7 +41,11 @@ def work_root(spark: SparkSession) -> str:
     storage. When it is unset (a local test session), a fresh local folder is
     made and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or current
     if root:
         return root.rstrip("/")
     root = tempfile.mkdtemp(prefix="lectern-work-")
