@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lectern.plans import catalog, jobs
 from lectern.sources.tables import read_table
 
-from conftest import assert_same_rows, rows_of, spark_rows
+from compare import assert_same_rows, rows_of, spark_rows
 from subsets import copy_tables, split_by_time
 
 

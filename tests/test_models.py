@@ -10,7 +10,7 @@ import pytest
 from lectern.modeling import fail_risk, score_clusters
 from lectern.session import work_root
 
-from conftest import data_root
+from compare import data_root
 
 
 def test_fail_risk_beats_chance_on_held_out_courses(spark):

@@ -9,7 +9,7 @@ from lectern.plans import catalog
 from lectern.plans.reference_sql import REFERENCE_SQL
 from lectern.sources.tables import TABLE_NAMES, table_path
 
-from conftest import assert_same_rows, rows_of, spark_rows
+from compare import assert_same_rows, rows_of, spark_rows
 
 
 def duckdb_rows(tables_dir: str, sql: str):

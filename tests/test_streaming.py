@@ -13,7 +13,7 @@ from lectern.streaming.arrivals import replay_arrivals
 from lectern.streaming.gradebook_stream import GradebookIngestStream, gradebook_ingest_stream
 from lectern.streaming.media_stream import MediaSummaryStream, media_summary_stream
 
-from conftest import assert_same_rows, rows_of, spark_rows
+from compare import assert_same_rows, rows_of, spark_rows
 
 
 def same(want, got, label):
