@@ -60,8 +60,9 @@ def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame) ->
     file are left out.
     """
     # Copies are identical, so distinct (a hash aggregate keyed by the whole
-    # record) removes them without sorting.
-    rows = gradebook_rows.select("gradebook_id", "row_no", "fields").distinct()
+    # record) removes them without sorting; partitioning on the record key
+    # groups the copies and spreads a large file over many tasks.
+    rows = gradebook_rows.select("gradebook_id", "row_no", "fields").repartition("gradebook_id", "row_no").distinct()
     files = gradebook_files.select(
         "gradebook_id", "course_id", "exported_at", "header",
         (F.array_position("header", SECTION_COLUMN) > 0).alias("has_section"),

@@ -67,11 +67,15 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
 
     Text cells are mapped by header name; blank cells become NULL, other texts
     are kept exactly. Records of invalid or unknown files are left out.
-    Deduplication shuffles on the whole record, so one large file spreads over
-    many tasks; the manifest join is broadcast at run time when small.
+    Records are shuffled once, on (log_id, line_no), so one large file spreads
+    over many tasks; the manifest join is broadcast at run time when small.
     """
     files = valid_view_files(view_log_files)
-    joined = view_rows.select("log_id", "line_no", "fields").join(files, "log_id")
+    # Hash-partition raw records on their key first: copies meet in one task,
+    # the distinct below needs no second shuffle, and the per-cell work runs
+    # spread over all partitions rather than in the scan's few tasks.
+    rows = view_rows.select("log_id", "line_no", "fields").repartition("log_id", "line_no")
+    joined = rows.join(files, "log_id")
     typed = joined.select(
         "course_id",
         "log_id",
@@ -82,7 +86,7 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
         *[cell("fields", F.col(f"pos_{n}") - 1).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
     # Copies of a record are identical, so a distinct over all columns removes
-    # them with a hash aggregate (partial, then final) keyed by the whole record.
+    # them; the partitioning above already groups them.
     return typed.distinct()
 
 
