@@ -29,12 +29,21 @@ def course_view_totals(courses: DataFrame, audit: DataFrame, views: DataFrame) -
         F.count_if(~F.col("valid")).alias("invalid_files"),
     )
     ok = F.col("valid_times")
-    recs = views.groupBy("course_id").agg(
+    # Fold records per (course, video, viewer) first, so the two distinct
+    # counts per course run over the folded rows, not over every record.
+    folded = views.groupBy("course_id", "media_name", "user_name").agg(
         F.count("*").alias("records"),
         F.count_if(~ok).alias("rejected"),
-        F.count_distinct(F.when(ok, F.col("media_name"))).alias("videos"),
-        F.count_distinct(F.when(ok, F.col("user_name"))).alias("viewers"),
-        F.sum(F.when(ok, F.col("total_s"))).alias("total_view_time_s"),
+        F.count_if(ok).alias("valid"),
+        F.sum(F.when(ok, F.col("total_s"))).alias("total"),
+    )
+    has_valid = F.col("valid") > 0
+    recs = folded.groupBy("course_id").agg(
+        F.sum("records").alias("records"),
+        F.sum("rejected").alias("rejected"),
+        F.count_distinct(F.when(has_valid, F.col("media_name"))).alias("videos"),
+        F.count_distinct(F.when(has_valid, F.col("user_name"))).alias("viewers"),
+        F.sum("total").alias("total_view_time_s"),
     )
     out = courses.select("course_id").join(files, "course_id", "left").join(recs, "course_id", "left")
     return out.select(
@@ -45,17 +54,27 @@ def course_view_totals(courses: DataFrame, audit: DataFrame, views: DataFrame) -
 
 
 def viewer_engagement(views: DataFrame) -> DataFrame:
-    """Per course and viewer: distinct videos, records, watch time and mean view ratio."""
-    return (
+    """Per course and viewer: distinct videos, records, watch time and mean view ratio.
+
+    Records fold per (course, viewer, video) first; each video then arrives
+    as one row, so counting videos needs no distinct aggregate.
+    """
+    per_video = (
         views.filter(F.col("valid_times") & F.col("user_name").isNotNull())
-        .groupBy("course_id", "user_name")
+        .groupBy("course_id", "user_name", "media_name")
         .agg(
-            F.count_distinct("media_name").alias("videos"),
             F.count("*").alias("records"),
-            F.sum("total_s").alias("total_view_time_s"),
-            F.avg("view_ratio").alias("mean_view_ratio"),
+            F.sum("total_s").alias("total"),
+            F.count("view_ratio").alias("ratio_n"),
+            F.sum("view_ratio").alias("ratio_sum"),
         )
     )
+    return per_video.groupBy("course_id", "user_name").agg(
+        F.count("media_name").alias("videos"),
+        F.sum("records").alias("records"),
+        F.sum("total").alias("total_view_time_s"),
+        (F.sum("ratio_sum") / F.sum("ratio_n")).alias("mean_view_ratio"),
+    )
 
 
 def term_engagement(terms: DataFrame, courses: DataFrame, summary: DataFrame, totals: DataFrame) -> DataFrame:
