@@ -36,7 +36,7 @@ def summary_input(views: DataFrame) -> DataFrame:
     return views.filter(F.col("valid_times") & F.col("media_name").isNotNull())
 
 
-def first_duration(views: DataFrame) -> F.Column:
+def first_duration() -> F.Column:
     """Aggregate: the duration of a title's first record in course order."""
     return F.min_by("duration_s", record_order_key())
 

@@ -118,7 +118,7 @@ def media_first_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's reported duration and how many durations its records show."""
     v = media.summary_input(Context(spark, tables_dir).views)
     return v.groupBy("course_id", "media_name").agg(
-        media.first_duration(v).alias("video_duration_s"),
+        media.first_duration().alias("video_duration_s"),
         F.count_distinct("duration_s").alias("distinct_durations"),
     ).select("course_id", F.col("media_name").alias("media_title"), "video_duration_s", "distinct_durations")
 
