@@ -37,7 +37,8 @@ SECTION_COLUMN = "Section"
 FINAL_GRADE_COLUMN = "Final Grade"
 ROLE_COLUMNS = [SECTION_COLUMN, FINAL_GRADE_COLUMN]
 
-# Record numbers after the header: 0 metadata, 1 points possible, 2+ students.
+# Record numbers after the header, by default: 0 metadata, 1 points
+# possible, 2 and up students.
 POINTS_ROW = 1
 FIRST_STUDENT_ROW = 2
 
@@ -110,27 +111,28 @@ def drop_identity_columns(cells: DataFrame) -> DataFrame:
     return cells.filter(~F.coalesce(F.col("header").isin(IDENTITY_COLUMNS), F.lit(False)))
 
 
-def column_profile(cells: DataFrame) -> DataFrame:
+def column_profile(cells: DataFrame, points_row: int = POINTS_ROW) -> DataFrame:
     """Per (gradebook_id, col_ord): header, points text, and whether it stays.
 
-    A column stays when some student record holds a non-zero plain number in
-    it, or when it is a role column. One partial-then-final aggregate.
+    A column stays when some student record (after the points row) holds a
+    non-zero plain number in it, or when it is a role column. One
+    partial-then-final aggregate.
     """
-    nonzero = (F.col("row_no") >= FIRST_STUDENT_ROW) & (F.coalesce(plain_number("raw"), F.lit(0.0)) != 0)
+    nonzero = (F.col("row_no") > points_row) & (F.coalesce(plain_number("raw"), F.lit(0.0)) != 0)
     return (
         cells.groupBy("gradebook_id", "col_ord")
         .agg(
             F.any_value("header").alias("header"),
-            F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("raw"))).alias("points_raw"),
+            F.max(F.when(F.col("row_no") == points_row, F.col("raw"))).alias("points_raw"),
             F.bool_or(nonzero).alias("has_score"),
         )
         .withColumn("kept", F.col("has_score") | is_role_column("header"))
     )
 
 
-def drop_empty_columns(cells: DataFrame) -> DataFrame:
+def drop_empty_columns(cells: DataFrame, points_row: int = POINTS_ROW) -> DataFrame:
     """Removes columns in which no student holds a non-zero plain number."""
-    kept = column_profile(cells).filter("kept").select("gradebook_id", "col_ord")
+    kept = column_profile(cells, points_row).filter("kept").select("gradebook_id", "col_ord")
     return cells.join(kept, ["gradebook_id", "col_ord"], "left_semi")
 
 
@@ -145,12 +147,23 @@ class Gradebooks:
     Built lazily from the two raw tables; each property is a DataFrame plan.
     """
 
-    def __init__(self, gradebook_files: DataFrame, gradebook_rows: DataFrame, materialize: bool = False):
-        """``materialize=True`` writes the three shared bases (records, filtered
-        cells, column profile) once to the checkpoint folder, so reports that
-        combine many derived tables read them instead of recomputing the
-        cleaning for every branch; it also cuts their lineage.
+    def __init__(
+        self,
+        gradebook_files: DataFrame,
+        gradebook_rows: DataFrame,
+        materialize: bool = False,
+        points_row: int = POINTS_ROW,
+    ):
+        """``points_row`` is the record holding points possible (1 when a
+        metadata record comes first, 0 for exports without one); students
+        follow it. ``materialize=True`` writes the three shared bases
+        (records, filtered cells, column profile) once to the checkpoint
+        folder, so reports that combine many derived tables read them instead
+        of recomputing the cleaning for every branch; it also cuts their
+        lineage.
         """
+        self.points_row = points_row
+        self.first_student_row = points_row + 1
         self.files = gradebook_files
         self.rows = gradebook_rows
         self.records = gradebook_records(gradebook_files, gradebook_rows)
@@ -160,7 +173,7 @@ class Gradebooks:
         self.filtered_cells = drop_identity_columns(drop_test_students(self.cells))
         if materialize:
             self.filtered_cells = self.filtered_cells.checkpoint()
-        self.profile = column_profile(self.filtered_cells)
+        self.profile = column_profile(self.filtered_cells, points_row)
         if materialize:
             self.profile = self.profile.checkpoint()
         kept = self.profile.filter("kept").select("gradebook_id", "col_ord")
@@ -183,7 +196,7 @@ class Gradebooks:
         Section and final grade come from the first header entry of that name,
         NULL when the column is absent or the cell blank.
         """
-        return self.live_records.filter(F.col("row_no") >= FIRST_STUDENT_ROW).select(
+        return self.live_records.filter(F.col("row_no") >= self.first_student_row).select(
             "course_id", "gradebook_id", "exported_at", "row_no",
             F.col("first_cell").alias("student"),
             "section", "final_grade", "has_section", "has_final_grade",
@@ -220,7 +233,7 @@ class Gradebooks:
         score = plain_number(F.regexp_replace(t, "%", ""))
         # Assignment columns are a subset of the kept ones, so joining them to the
         # filtered cells also applies the empty-column rule.
-        student_cells = self.filtered_cells.filter(F.col("row_no") >= FIRST_STUDENT_ROW)
+        student_cells = self.filtered_cells.filter(F.col("row_no") >= self.first_student_row)
         assignments = self.assignments.select("gradebook_id", "col_ord", "points")
         return (
             student_cells.join(assignments, ["gradebook_id", "col_ord"])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.gradebook import FIRST_STUDENT_ROW, Gradebooks, is_test_student
+from lectern.operators.gradebook import POINTS_ROW, Gradebooks, is_test_student
 from lectern.functions.text import blank_to_null, strip_ws
 
 # The section choice meaning "no filter".
@@ -306,7 +306,7 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def file_audit(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFrame:
+def file_audit(gradebook_files: DataFrame, gradebook_rows: DataFrame, points_row: int = POINTS_ROW) -> DataFrame:
     """Structure checks per gradebook export, before any cleaning.
 
     Counts records, re-deliveries, truncated and test-student records and
@@ -327,7 +327,7 @@ def file_audit(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFra
     rec = per_record.join(files.select("gradebook_id", "n_header"), "gradebook_id").withColumn(
         "first_cell", blank_to_null("first_raw")
     )
-    student = F.col("row_no") >= FIRST_STUDENT_ROW
+    student = F.col("row_no") > points_row
     test = student & is_test_student("first_cell")
     per_file = rec.groupBy("gradebook_id").agg(
         F.count("*").alias("records"),
@@ -335,7 +335,7 @@ def file_audit(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFra
         F.count_if(F.col("n_fields") < F.col("n_header")).alias("truncated"),
         F.count_if(student).alias("student_records"),
         F.count_if(test).alias("test_students"),
-        F.bool_or((F.col("row_no") == 1) & F.coalesce(strip_ws("first_cell") == "Points Possible", F.lit(False)))
+        F.bool_or((F.col("row_no") == points_row) & F.coalesce(strip_ws("first_cell") == "Points Possible", F.lit(False)))
         .alias("points_row_ok"),
     )
     repeated = (

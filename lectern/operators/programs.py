@@ -163,14 +163,14 @@ def engagement_scorecard(courses: DataFrame, totals: DataFrame, summary: DataFra
     )
 
 
-def standing_candidates(records: DataFrame) -> DataFrame:
+def standing_candidates(records: DataFrame, first_student_row: int = FIRST_STUDENT_ROW) -> DataFrame:
     """Student records carrying an ID, with the fields the standing keeps.
 
     ``records`` are distinct gradebook records joined to their files.
     """
     sid = strip_ws(cell_under("fields", "header", "ID"))
     return (
-        records.filter((F.col("row_no") >= FIRST_STUDENT_ROW) & ~is_test_student("first_cell"))
+        records.filter((F.col("row_no") >= first_student_row) & ~is_test_student("first_cell"))
         .withColumn("student_id", sid)
         .filter(F.col("student_id").isNotNull() & (F.col("student_id") != ""))
         .select(

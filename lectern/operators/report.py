@@ -17,7 +17,6 @@ from lectern.functions.bands import performance_band
 from lectern.functions.text import plain_number, strip_ws
 from lectern.operators.gradebook import (
     FINAL_GRADE_COLUMN,
-    FIRST_STUDENT_ROW,
     POINTS_ROW,
     ROLE_COLUMNS,
     Gradebooks,
@@ -40,7 +39,7 @@ _REPORT_ROWS = "array<struct<position:int,row_title:string,value:double,text:str
 def fill_blanks(gb: Gradebooks) -> DataFrame:
     """Points-row and student cells of assignment columns, blanks filled with ``0``."""
     cols = gb.assignments.select("gradebook_id", "col_ord")
-    cells = gb.clean.filter(F.col("row_no") >= POINTS_ROW).join(cols, ["gradebook_id", "col_ord"], "left_semi")
+    cells = gb.clean.filter(F.col("row_no") >= gb.points_row).join(cols, ["gradebook_id", "col_ord"], "left_semi")
     blank = F.col("raw").isNull() | (strip_ws("raw") == "")
     return cells.select(
         "course_id", "gradebook_id", "row_no", "col_ord", "header", "raw",
@@ -54,17 +53,17 @@ def coerce_values(filled: DataFrame) -> DataFrame:
     return filled.withColumn("value", num).withColumn("text", F.when(num.isNull(), F.col("filled")))
 
 
-def points(values: DataFrame) -> DataFrame:
+def points(values: DataFrame, points_row: int = POINTS_ROW) -> DataFrame:
     """Points per assignment column; read-only totals take the highest score.
 
     When a read-only column has no numeric score, points stay NULL and the
     points text is kept.
     """
     per_col = values.groupBy("gradebook_id", "col_ord").agg(
-        F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("raw"))).alias("points_raw"),
-        F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("value"))).alias("row_value"),
-        F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("text"))).alias("row_text"),
-        F.max(F.when(F.col("row_no") >= FIRST_STUDENT_ROW, F.col("value"))).alias("top_score"),
+        F.max(F.when(F.col("row_no") == points_row, F.col("raw"))).alias("points_raw"),
+        F.max(F.when(F.col("row_no") == points_row, F.col("value"))).alias("row_value"),
+        F.max(F.when(F.col("row_no") == points_row, F.col("text"))).alias("row_text"),
+        F.max(F.when(F.col("row_no") > points_row, F.col("value"))).alias("top_score"),
     )
     read_only = F.coalesce(F.col("points_raw").contains(READ_ONLY_TEXT), F.lit(False))
     inferred = read_only & F.col("top_score").isNotNull()
@@ -77,7 +76,7 @@ def points(values: DataFrame) -> DataFrame:
     )
 
 
-def averages(values: DataFrame, pts: DataFrame, empty: str = "zero") -> DataFrame:
+def averages(values: DataFrame, pts: DataFrame, empty: str = "zero", points_row: int = POINTS_ROW) -> DataFrame:
     """Class average and average of positive scores as fractions of points, banded.
 
     With ``empty='zero'`` filled blanks count as 0; with ``'skip'`` cells that
@@ -86,7 +85,7 @@ def averages(values: DataFrame, pts: DataFrame, empty: str = "zero") -> DataFram
     """
     if empty not in ("zero", "skip"):
         raise ValueError("empty must be 'zero' or 'skip'")
-    students = values.filter(F.col("row_no") >= FIRST_STUDENT_ROW)
+    students = values.filter(F.col("row_no") > points_row)
     v = F.col("value")
     if empty == "skip":
         was_blank = F.col("raw").isNull() | (strip_ws("raw") == "")
@@ -155,7 +154,8 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
     if empty not in ("zero", "skip"):
         raise ValueError("empty must be 'zero' or 'skip'")
     kinds = gb.profile.filter("kept").select("gradebook_id", "col_ord", F.col("has_score").alias("_scored"))
-    cells = gb.filtered_cells.filter(F.col("row_no") >= POINTS_ROW).join(kinds, ["gradebook_id", "col_ord"])
+    points_row = gb.points_row
+    cells = gb.filtered_cells.filter(F.col("row_no") >= points_row).join(kinds, ["gradebook_id", "col_ord"])
     is_assignment = F.col("_scored") & ~F.coalesce(F.col("header").isin(ROLE_COLUMNS), F.lit(False))
     blank = F.col("raw").isNull() | (strip_ws("raw") == "")
     filled = F.when(blank, F.lit("0")).otherwise(F.col("raw"))
@@ -169,13 +169,13 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
     )
 
     column = Window.partitionBy("gradebook_id", "col_ord")
-    student = F.col("row_no") >= FIRST_STUDENT_ROW
+    student = F.col("row_no") > points_row
     counted = F.col("value") if empty == "zero" else F.when(~F.col("was_blank"), F.col("value"))
-    points_raw = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("raw"))).over(column)
+    points_raw = F.max(F.when(F.col("row_no") == points_row, F.col("raw"))).over(column)
     read_only = F.coalesce(points_raw.contains(READ_ONLY_TEXT), F.lit(False))
     top = F.max(F.when(student, F.col("value"))).over(column)
-    row_value = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("value"))).over(column)
-    row_text = F.max(F.when(F.col("row_no") == POINTS_ROW, F.col("text"))).over(column)
+    row_value = F.max(F.when(F.col("row_no") == points_row, F.col("value"))).over(column)
+    row_text = F.max(F.when(F.col("row_no") == points_row, F.col("text"))).over(column)
     cells = cells.select(
         "*",
         F.when(read_only, top).otherwise(row_value).alias("points"),
@@ -191,7 +191,7 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
         "*",
         F.min("col_ord").over(book).alias("first_col"),
         F.min(F.when(F.col("header") == FINAL_GRADE_COLUMN, F.col("col_ord"))).over(book).alias("fg_col"),
-        F.max((F.col("row_no") == POINTS_ROW).cast("int")).over(book).alias("has_points_row"),
+        F.max((F.col("row_no") == points_row).cast("int")).over(book).alias("has_points_row"),
     )
     # Every record has a cell in each kept column, so the students are the
     # student cells of the gradebook's first column.
@@ -214,7 +214,7 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
         )
 
     own = F.when(
-        F.col("row_no") == POINTS_ROW,
+        F.col("row_no") == points_row,
         F.when(F.col("is_assignment"), out(F.lit(1), F.lit(POINTS_TITLE), F.col("points"), F.col("points_text"), null_s))
         .otherwise(out(F.lit(1), F.lit(POINTS_TITLE), null_d, F.col("raw"), null_s)),
     ).otherwise(out(F.col("position"), null_s, F.col("value"), F.col("text"), null_s))

@@ -451,6 +451,10 @@ def _values(gb: Gradebooks) -> DataFrame:
     return report.coerce_values(report.fill_blanks(gb))
 
 
+def _points(gb: Gradebooks, values: DataFrame) -> DataFrame:
+    return report.points(values, gb.points_row)
+
+
 def report_fill_blanks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report cells with blank scores filled as zero."""
     out = report.fill_blanks(Context(spark, tables_dir).gb)
@@ -464,13 +468,15 @@ def report_coerce_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points per assignment column, read-only totals inferred."""
-    return report.points(_values(Context(spark, tables_dir).gb))
+    gb = Context(spark, tables_dir).gb
+    return _points(gb, _values(gb))
 
 
 def report_averages(spark: SparkSession, tables_dir: str, empty: str = "zero") -> DataFrame:
     """Banded class averages per assignment column."""
-    values = _values(Context(spark, tables_dir).gb)
-    return report.averages(values, report.points(values), empty)
+    gb = Context(spark, tables_dir).gb
+    values = _values(gb)
+    return report.averages(values, _points(gb, values), empty, gb.points_row)
 
 
 def report_fail_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,8 +492,9 @@ def gradebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assignment_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignments per performance band and measure."""
-    values = _values(Context(spark, tables_dir).gb)
-    return report.band_counts(report.averages(values, report.points(values)))
+    gb = Context(spark, tables_dir).gb
+    values = _values(gb)
+    return report.band_counts(report.averages(values, _points(gb, values), "zero", gb.points_row))
 
 
 def section_fail_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

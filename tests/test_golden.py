@@ -177,3 +177,26 @@ def test_strict_clock_parsing_raises(spark, tables):
     with pytest.raises(Exception, match="not a clock time"):
         viewing.view_seconds(bad, on_error="raise").collect()
     assert viewing.view_seconds(bad).first().valid_times is False
+
+
+def test_points_row_zero_matches_metadata_layout(spark, tables):
+    from lectern.operators import insights, report
+    from lectern.operators.gradebook import Gradebooks
+    from lectern.sources.tables import Tables
+
+    t = Tables(spark, tables)
+    files = t.gradebook_files.filter("gradebook_id = 100")
+    rows = t.gradebook_rows.filter("gradebook_id = 100")
+    # The same export without its metadata record: points first, then students.
+    shifted = rows.filter("row_no >= 1").selectExpr("gradebook_id", "row_no - 1 AS row_no", "fields")
+    with_meta = Gradebooks(files, rows)
+    without = Gradebooks(files, shifted, points_row=0)
+
+    def means(gb):
+        return {r.col_ord: (r.incl_missing, r.excl_missing) for r in insights.assignment_means(gb.scores).collect()}
+
+    assert means(with_meta) == means(without)
+    a = {(r.position, r.col_ord): (r.value, r.text, r.band) for r in report.gradebook_report(with_meta).collect()}
+    b = {(r.position, r.col_ord): (r.value, r.text, r.band) for r in report.gradebook_report(without).collect()}
+    assert a == b
+    assert {r.student for r in without.students.collect()} == {r.student for r in with_meta.students.collect()}
