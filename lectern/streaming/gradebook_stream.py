@@ -80,7 +80,7 @@ class GradebookIngestStream:
         return existing.select(F.col("course_id").cast("long"), *CELL_TABLE_COLUMNS[1:])
 
 
-def gradebook_ingest_stream(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
+def gradebook_ingest_stream(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     """Replays the gradebook manifests as arrivals and returns the ingested cell table.
 
     The final table equals the batch ingestion of the same files, row for row.

@@ -51,16 +51,18 @@ class MediaSummaryStream:
             raise
 
     def process_batch(self, manifests: DataFrame, batch_id: int) -> None:
-        manifests = manifests.dropDuplicates(["log_id"])
-        state = self._state()
+        batch = manifests.dropDuplicates(["log_id"])
         if not batch_done(self.spark, self.state, batch_id):
+            state = self._state()
+            fresh = batch
             if state is not None:
                 seen = state.filter(F.col("kind") == "file").select("log_id")
-                manifests = manifests.join(seen, "log_id", "left_anti")
-            views = viewing.view_seconds(viewing.ingest_view_records(manifests, self.view_rows))
-            self._append_delta(manifests, views, batch_id)
-        courses = manifests.select("course_id").distinct()
-        self._rebuild(courses)
+                fresh = batch.join(seen, "log_id", "left_anti")
+            views = viewing.view_seconds(viewing.ingest_view_records(fresh, self.view_rows))
+            self._append_delta(fresh, views, batch_id)
+        # Courses come from the whole batch, not from the files found new, so
+        # a replayed batch still rebuilds what it touched.
+        self._rebuild(batch.select("course_id").distinct())
 
     def _append_delta(self, manifests: DataFrame, views: DataFrame, batch_id: int) -> None:
         partial = media.partial_metrics(views).select(
@@ -123,7 +125,7 @@ def _summary_schema() -> str:
     return f"course_id bigint, position int, row_kind string, media_title string, {metrics}"
 
 
-def media_summary_stream(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
+def media_summary_stream(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     """Replays the viewing-log manifests as arrivals and returns the streamed summary.
 
     The final table equals the batch media summary over the same files.
