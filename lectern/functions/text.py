@@ -47,10 +47,15 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """The cell text, or NULL when it is missing or a blank token."""
+def blank_to_null(c: Column | str, blank_tokens: list[str] | None = None) -> Column:
+    """The cell text, or NULL when it is missing or a blank token.
+
+    ``blank_tokens`` replaces the default token list, e.g. ``[""]`` for
+    exports where ``NA`` is a real name.
+    """
     c = as_column(c)
-    return F.when(c.isin(BLANK_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    tokens = BLANK_TOKENS if blank_tokens is None else list(blank_tokens)
+    return F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -64,16 +69,17 @@ def plain_number(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER_PATTERN), t.try_cast("double"))
 
 
-def cell(fields: Column | str, index: Column | int) -> Column:
+def cell(fields: Column | str, index: Column | int, blank_tokens: list[str] | None = None) -> Column:
     """The blank-normalised cell at a 0-based position of a record.
 
     A record shorter than its header yields NULL for the missing cells.
     """
     idx = F.lit(index) if isinstance(index, int) else index
-    return blank_to_null(F.get(as_column(fields), idx))
+    return blank_to_null(F.get(as_column(fields), idx), blank_tokens)
 
 
-def cell_under(fields: Column | str, header: Column | str, name: str) -> Column:
+def cell_under(fields: Column | str, header: Column | str, name: str,
+               blank_tokens: list[str] | None = None) -> Column:
     """The cell under the first header entry equal to ``name``; NULL when absent."""
     pos = F.array_position(as_column(header), F.lit(name))
-    return F.when(pos > 0, cell(fields, (pos - 1).cast("int")))
+    return F.when(pos > 0, cell(fields, (pos - 1).cast("int"), blank_tokens))

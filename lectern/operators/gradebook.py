@@ -54,7 +54,8 @@ def is_role_column(header: Column | str) -> Column:
     return F.coalesce(c.isin(ROLE_COLUMNS), F.lit(False))
 
 
-def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFrame:
+def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame,
+                      blank_tokens: list[str] | None = None) -> DataFrame:
     """Distinct records joined to their file: one row per (gradebook_id, row_no).
 
     Re-delivered copies are identical, so any one is kept. Records without a
@@ -71,13 +72,13 @@ def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame) ->
     )
     return rows.join(files, "gradebook_id").select(
         "*",
-        cell("fields", 0).alias("first_cell"),
-        cell_under("fields", "header", SECTION_COLUMN).alias("section"),
-        cell_under("fields", "header", FINAL_GRADE_COLUMN).alias("final_grade"),
+        cell("fields", 0, blank_tokens).alias("first_cell"),
+        cell_under("fields", "header", SECTION_COLUMN, blank_tokens).alias("section"),
+        cell_under("fields", "header", FINAL_GRADE_COLUMN, blank_tokens).alias("final_grade"),
     )
 
 
-def explode_cells(records: DataFrame) -> DataFrame:
+def explode_cells(records: DataFrame, blank_tokens: list[str] | None = None) -> DataFrame:
     """One row per record and header position, with the blank-normalised cell.
 
     The record's section and its gradebook's role flags ride along, so later
@@ -86,7 +87,7 @@ def explode_cells(records: DataFrame) -> DataFrame:
     # Pair each header entry with its cell before exploding, so a generated
     # row carries one cell rather than a copy of the whole record.
     pairs = F.transform(
-        "header", lambda h, i: F.struct(h.alias("header"), cell("fields", i).alias("raw"))
+        "header", lambda h, i: F.struct(h.alias("header"), cell("fields", i, blank_tokens).alias("raw"))
     )
     return records.select(
         "course_id", "gradebook_id", "exported_at", "row_no", "first_cell", "section", "has_section",
@@ -98,9 +99,10 @@ def explode_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def ingest_cells(gradebook_files: DataFrame, gradebook_rows: DataFrame) -> DataFrame:
+def ingest_cells(gradebook_files: DataFrame, gradebook_rows: DataFrame,
+                 blank_tokens: list[str] | None = None) -> DataFrame:
     """The long cell table of every export (before cleaning)."""
-    return explode_cells(gradebook_records(gradebook_files, gradebook_rows))
+    return explode_cells(gradebook_records(gradebook_files, gradebook_rows, blank_tokens), blank_tokens)
 
 
 def drop_test_students(cells: DataFrame) -> DataFrame:
@@ -153,6 +155,7 @@ class Gradebooks:
         gradebook_rows: DataFrame,
         materialize: bool = False,
         points_row: int = POINTS_ROW,
+        blank_tokens: list[str] | None = None,
     ):
         """``points_row`` is the record holding points possible (1 when a
         metadata record comes first, 0 for exports without one); students
@@ -160,16 +163,17 @@ class Gradebooks:
         (records, filtered cells, column profile) once to the checkpoint
         folder, so reports that combine many derived tables read them instead
         of recomputing the cleaning for every branch; it also cuts their
-        lineage.
+        lineage. ``blank_tokens`` replaces the default list of texts read as
+        blank cells.
         """
         self.points_row = points_row
         self.first_student_row = points_row + 1
         self.files = gradebook_files
         self.rows = gradebook_rows
-        self.records = gradebook_records(gradebook_files, gradebook_rows)
+        self.records = gradebook_records(gradebook_files, gradebook_rows, blank_tokens)
         if materialize:
             self.records = self.records.checkpoint()
-        self.cells = explode_cells(self.records)
+        self.cells = explode_cells(self.records, blank_tokens)
         self.filtered_cells = drop_identity_columns(drop_test_students(self.cells))
         if materialize:
             self.filtered_cells = self.filtered_cells.checkpoint()

@@ -62,11 +62,12 @@ def valid_view_files(view_log_files: DataFrame) -> DataFrame:
     return files.withColumn("file_seq", F.row_number().over(seq))
 
 
-def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> DataFrame:
+def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
+                        blank_tokens: list[str] | None = None) -> DataFrame:
     """One typed record per distinct (log_id, line_no) of a valid file.
 
-    Text cells are mapped by header name; blank cells become NULL, other texts
-    are kept exactly. Records of invalid or unknown files are left out.
+    Text cells are mapped by header name; blank cells (the default tokens, or
+    ``blank_tokens``) become NULL, other texts are kept exactly. Records of invalid or unknown files are left out.
     Records are shuffled once, on (log_id, line_no), so one large file spreads
     over many tasks; the manifest join is broadcast at run time when small.
     """
@@ -83,7 +84,7 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame) -> Data
         "file_seq",
         "exported_at",
         "received_at",
-        *[cell("fields", F.col(f"pos_{n}") - 1).alias(n) for n in VIEW_TEXT_COLUMNS],
+        *[cell("fields", F.col(f"pos_{n}") - 1, blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
     # Copies of a record are identical, so a distinct over all columns removes
     # them; the partitioning above already groups them.

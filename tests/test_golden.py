@@ -200,3 +200,21 @@ def test_points_row_zero_matches_metadata_layout(spark, tables):
     b = {(r.position, r.col_ord): (r.value, r.text, r.band) for r in report.gradebook_report(without).collect()}
     assert a == b
     assert {r.student for r in without.students.collect()} == {r.student for r in with_meta.students.collect()}
+
+
+def test_blank_tokens_option(spark, tables):
+    from lectern.operators import viewing
+    from lectern.operators.gradebook import Gradebooks
+    from lectern.sources.tables import Tables
+
+    t = Tables(spark, tables)
+    # A made-up viewer literally named "NA" alongside a blank-looking cell.
+    extra = spark.createDataFrame([(1, 100, ["Intro", "0", "NA", "0", "0"])], "log_id long, line_no long, fields array<string>")
+    rows = t.view_rows.unionByName(extra)
+    default = viewing.ingest_view_records(t.view_log_files, rows).filter("line_no = 100").first()
+    assert default.user_name is None
+    strict = viewing.ingest_view_records(t.view_log_files, rows, blank_tokens=[""]).filter("line_no = 100").first()
+    assert strict.user_name == "NA"
+    gb = Gradebooks(t.gradebook_files, t.gradebook_rows, blank_tokens=[""])
+    assert {r.student for r in gb.students.filter("gradebook_id = 100").collect()} == {
+        "Ames, A", "Boyd, B", "Cruz, C", "Diaz, D", "Eng, E"}
