@@ -92,22 +92,32 @@ def rank_assignments(means: DataFrame) -> DataFrame:
     return means.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def correlations(scores: DataFrame, assignments: DataFrame, students: DataFrame) -> DataFrame:
+def correlations(scores: DataFrame, assignments: DataFrame) -> DataFrame:
     """Pearson correlation between every ordered pair of assignment columns.
 
     Only non-null, non-zero percentages count. Per student record the
     completed cells are paired with each other (one triangle, bounded by the
     file's width); the moment sums are then combined per column pair with
     partial aggregation and mirrored. Every pair of a gradebook with two or
-    more columns and a student appears, with n = 0 and NULL r when no student
-    completed both. r is NULL for fewer than two pairs or a constant side.
+    more columns appears, with n = 0 and NULL r when no student completed
+    both; r is NULL for fewer than two pairs or a constant side. A column
+    only counts as an assignment when a student scored in it, so every such
+    gradebook has a student record.
     """
     done = scores.filter(F.col("pct").isNotNull() & (F.col("pct") != 0)).select(
         "gradebook_id", "row_no", "col_ord", "pct"
     )
-    a = done.select("gradebook_id", "row_no", F.col("col_ord").alias("col_a"), F.col("pct").alias("x"))
-    b = done.select("gradebook_id", "row_no", F.col("col_ord").alias("col_b"), F.col("pct").alias("y"))
-    pairs = a.join(b, ["gradebook_id", "row_no"]).filter(F.col("col_a") <= F.col("col_b"))
+    a, b = done.alias("a"), done.alias("b")
+    pairs = a.join(
+        b,
+        (F.col("a.gradebook_id") == F.col("b.gradebook_id"))
+        & (F.col("a.row_no") == F.col("b.row_no"))
+        & (F.col("a.col_ord") <= F.col("b.col_ord")),
+    ).select(
+        F.col("a.gradebook_id").alias("gradebook_id"),
+        F.col("a.col_ord").alias("col_a"), F.col("b.col_ord").alias("col_b"),
+        F.col("a.pct").alias("x"), F.col("b.pct").alias("y"),
+    )
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     stats = pairs.groupBy("gradebook_id", "col_a", "col_b").agg(
         F.count("*").alias("n"),
@@ -121,17 +131,21 @@ def correlations(scores: DataFrame, assignments: DataFrame, students: DataFrame)
         F.col("col_a") == F.col("col_b"), F.lit(1.0)
     ).otherwise(F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
     stats = stats.withColumn("r", r)
-    mirrored = stats.filter(F.col("col_a") < F.col("col_b")).select(
-        "gradebook_id", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r"
+    forward = F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b"))
+    backward = F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b"))
+    both_ways = F.explode(
+        F.when(F.col("col_a") < F.col("col_b"), F.array(forward, backward)).otherwise(F.array(forward))
     )
-    all_stats = stats.unionByName(mirrored)
-
-    with_students = students.select("gradebook_id").distinct()
-    cols = assignments.select("gradebook_id", "col_ord").join(with_students, "gradebook_id", "left_semi")
-    wide_enough = cols.groupBy("gradebook_id").agg(F.count("*").alias("k")).filter(F.col("k") >= 2)
-    cols = cols.join(wide_enough.select("gradebook_id"), "gradebook_id", "left_semi")
-    grid = cols.select("gradebook_id", F.col("col_ord").alias("col_a")).join(
-        cols.select("gradebook_id", F.col("col_ord").alias("col_b")), "gradebook_id"
+    all_stats = stats.select("gradebook_id", "n", "r", both_ways.alias("p")).select(
+        "gradebook_id", F.col("p.a").alias("col_a"), F.col("p.b").alias("col_b"), "n", "r"
+    )
+    # The grid of all column pairs comes from each gradebook's column list
+    # (bounded by its header), not from a self-join of the column table.
+    per_book = assignments.groupBy("gradebook_id").agg(F.collect_list("col_ord").alias("cols")).filter(
+        F.size("cols") >= 2
+    )
+    grid = per_book.select("gradebook_id", F.explode("cols").alias("col_a"), "cols").select(
+        "gradebook_id", "col_a", F.explode("cols").alias("col_b")
     )
     return grid.join(all_stats, ["gradebook_id", "col_a", "col_b"], "left").select(
         "gradebook_id", "col_a", "col_b",
@@ -366,10 +380,9 @@ def dashboard_means(gb: Gradebooks, section: str | None, categories: Sequence[st
     cover the columns kept by the category filter over the students kept by
     the section filter (NULL when none is kept).
     """
-    with_students = gb.students.select("gradebook_id").distinct()
-    cols = filter_categories(gb.assignments, categories).select("gradebook_id", "col_ord").join(
-        with_students, "gradebook_id", "left_semi"
-    )
+    # Assignment columns exist only where a student scored, so every kept
+    # column's gradebook has a student record.
+    cols = filter_categories(gb.assignments, categories).select("gradebook_id", "col_ord")
     means = assignment_means(filter_section(gb.scores, section))
     ranked = rank_assignments(cols.join(means, ["gradebook_id", "col_ord"], "left"))
     k = kpis(gb, section, categories).select("gradebook_id", "students", "f_exact")

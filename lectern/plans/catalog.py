@@ -371,7 +371,7 @@ def assignment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of percents for every pair of assignments."""
     gb = Context(spark, tables_dir).gb
-    return insights.correlations(gb.scores, gb.assignments, gb.students)
+    return insights.correlations(gb.scores, gb.assignments)
 
 
 def status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

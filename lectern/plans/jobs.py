@@ -153,11 +153,10 @@ def run_gradebook_dashboard(
     scores = insights.filter_section(gb.scores, section).join(
         cols.select("gradebook_id", "col_ord"), ["gradebook_id", "col_ord"], "left_semi"
     )
-    students = gb.students.filter(insights.section_matches(section))
     outputs = {
         "kpis": insights.kpis(gb, section, categories),
         "means": insights.dashboard_means(gb, section, categories),
-        "correlations": insights.correlations(scores, cols, students),
+        "correlations": insights.correlations(scores, cols),
         "status": insights.status_matrix(scores, cols),
     }
     for name, df in outputs.items():
