@@ -842,6 +842,60 @@ FROM asg a JOIN ex ON a.gradebook_id = ex.gradebook_id
 WHERE NOT EXISTS (SELECT 1 FROM asg p WHERE p.gradebook_id = ex.previous_gradebook_id AND p.assignment = a.assignment)
 """
 
+GRADEBOOK_REPORT = f"""
+WITH {GRADEBOOK_CTE}{REPORT_CTE},
+pos AS (
+  SELECT gradebook_id, row_no, row_number() OVER (PARTITION BY gradebook_id ORDER BY row_no) + 1 AS position
+  FROM st),
+nst AS (SELECT gradebook_id, count(*) AS n FROM st GROUP BY gradebook_id),
+books AS (SELECT DISTINCT c.gradebook_id, coalesce(nst.n, 0) AS n
+          FROM clean c LEFT JOIN nst ON c.gradebook_id = nst.gradebook_id),
+roles AS (SELECT * FROM clean WHERE coalesce(header_name IN ('Section', 'Final Grade'), false) AND row_no >= 1),
+av AS (
+  SELECT p.gradebook_id, p.col_ord,
+         CASE WHEN p.points <> 0 THEN avg(r.value) / p.points END AS average,
+         CASE WHEN p.points <> 0 THEN avg(r.value) FILTER (WHERE r.value > 0) / p.points END AS avg_nonzero
+  FROM pts p LEFT JOIN rc r ON r.gradebook_id = p.gradebook_id AND r.col_ord = p.col_ord AND r.row_no >= 2
+  GROUP BY p.gradebook_id, p.col_ord, p.points),
+fg AS (
+  SELECT gradebook_id, min(col_ord) AS col_ord FROM clean WHERE header_name = 'Final Grade' GROUP BY gradebook_id),
+fr AS (
+  SELECT gradebook_id, count(*) AS students, count(*) FILTER (WHERE upper(final_grade) = 'F') AS f_count
+  FROM st WHERE has_final_grade GROUP BY gradebook_id),
+hdr AS (SELECT DISTINCT gradebook_id, col_ord, header_name FROM clean)
+SELECT p.gradebook_id, 1 AS position, 'Points Possible' AS row_title, p.col_ord, a.assignment AS header,
+       p.points AS value, p.points_text AS text, NULL AS band
+FROM pts p JOIN asg a ON p.gradebook_id = a.gradebook_id AND p.col_ord = a.col_ord
+UNION ALL
+SELECT gradebook_id, 1, 'Points Possible', col_ord, header_name, NULL, raw, NULL FROM roles WHERE row_no = 1
+UNION ALL
+SELECT r.gradebook_id, pos.position, NULL, r.col_ord, a.assignment, r.value,
+       CASE WHEN r.value IS NULL THEN r.filled END, NULL
+FROM rc r JOIN pos ON r.gradebook_id = pos.gradebook_id AND r.row_no = pos.row_no
+JOIN asg a ON r.gradebook_id = a.gradebook_id AND r.col_ord = a.col_ord
+UNION ALL
+SELECT r.gradebook_id, pos.position, NULL, r.col_ord, r.header_name, NULL, r.raw, NULL
+FROM roles r JOIN pos ON r.gradebook_id = pos.gradebook_id AND r.row_no = pos.row_no
+UNION ALL
+SELECT av.gradebook_id, b.n + 2, 'Average', av.col_ord, h.header_name, av.average, NULL,
+       CASE WHEN round(average, 12) > 0.9 THEN 'green' WHEN round(average, 12) >= 0.8 THEN 'yellow'
+            WHEN round(average, 12) < 0.8 THEN 'red' END
+FROM av JOIN books b ON av.gradebook_id = b.gradebook_id
+JOIN hdr h ON av.gradebook_id = h.gradebook_id AND av.col_ord = h.col_ord
+UNION ALL
+SELECT av.gradebook_id, b.n + 3, 'Average Excluding Zeros', av.col_ord, h.header_name, av.avg_nonzero, NULL,
+       CASE WHEN round(avg_nonzero, 12) > 0.9 THEN 'green' WHEN round(avg_nonzero, 12) >= 0.8 THEN 'yellow'
+            WHEN round(avg_nonzero, 12) < 0.8 THEN 'red' END
+FROM av JOIN books b ON av.gradebook_id = b.gradebook_id
+JOIN hdr h ON av.gradebook_id = h.gradebook_id AND av.col_ord = h.col_ord
+UNION ALL
+SELECT fr.gradebook_id, fr.students + 4, 'Count of F', fg.col_ord, 'Final Grade', fr.f_count, NULL, NULL
+FROM fr JOIN fg ON fr.gradebook_id = fg.gradebook_id
+UNION ALL
+SELECT fr.gradebook_id, fr.students + 5, 'Percent of F', fg.col_ord, 'Final Grade', fr.f_count / fr.students, NULL, NULL
+FROM fr JOIN fg ON fr.gradebook_id = fg.gradebook_id
+"""
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "view_log_header_audit": VIEW_LOG_HEADER_AUDIT,
@@ -905,4 +959,5 @@ REFERENCE_SQL = {
     "section_fail_rates": SECTION_FAIL_RATES,
     "final_grade_distribution": FINAL_GRADE_DISTRIBUTION,
     "assignment_additions": ASSIGNMENT_ADDITIONS,
+    "gradebook_report": GRADEBOOK_REPORT,
 }
