@@ -20,7 +20,6 @@ from lectern.operators.gradebook import (
     drop_test_students,
     ingest_cells,
 )
-from lectern.session import work_root
 from lectern.sources.tables import Tables
 
 # Filter choices used when a report is run without explicit parameters.
@@ -46,11 +45,6 @@ class Context:
             self._gb = Gradebooks(self.tables.gradebook_files, self.tables.gradebook_rows)
         return self._gb
 
-    def materialized_gb(self) -> Gradebooks:
-        """Gradebooks whose shared bases are checkpointed, for reports with many branches."""
-        work_root(self.spark)
-        return Gradebooks(self.tables.gradebook_files, self.tables.gradebook_rows, materialize=True)
-
     @property
     def records(self) -> DataFrame:
         return viewing.ingest_view_records(self.tables.view_log_files, self.tables.view_rows)
