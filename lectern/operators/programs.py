@@ -6,7 +6,7 @@ gradebook, term summaries and a merged current standing per student.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import cell_under, plain_number, strip_ws
@@ -200,3 +200,26 @@ def latest_standing(candidates: DataFrame) -> DataFrame:
             "w.final_grade", "w.gradebook_id", "w.exported_at", "w.row_no",
         )
     )
+
+
+def score_history(candidates: DataFrame) -> DataFrame:
+    """Each student's current score and grade in every export of the course.
+
+    One row per (course_id, student_id, gradebook_id); within an export the
+    record with the smallest row_no counts. ``export_seq`` numbers the exports
+    holding the student by (exported_at, gradebook_id) and ``score_change``
+    is the difference from the previous one (NULL for the first or when
+    either score is missing). The window per student spans only that
+    student's exports.
+    """
+    payload = F.struct("student", "section", "current_score", "final_grade")
+    per_export = candidates.groupBy("course_id", "student_id", "gradebook_id", "exported_at").agg(
+        F.min_by(payload, "row_no").alias("p")
+    )
+    order = Window.partitionBy("course_id", "student_id").orderBy("exported_at", "gradebook_id")
+    return per_export.select(
+        "course_id", "student_id", "gradebook_id", "exported_at",
+        F.row_number().over(order).cast("int").alias("export_seq"),
+        "p.student", "p.current_score", "p.final_grade",
+        (F.col("p.current_score") - F.lag("p.current_score").over(order)).alias("score_change"),
+    )

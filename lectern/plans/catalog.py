@@ -512,3 +512,9 @@ def assignment_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignment columns each export adds over the course's previous export."""
     ctx = Context(spark, tables_dir)
     return insights.assignment_additions(ctx.gb.assignments, ctx.tables.gradebook_files)
+
+
+def student_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's current score and grade across the exports of their course."""
+    ctx = Context(spark, tables_dir)
+    return programs.score_history(programs.standing_candidates(ctx.gb.records))

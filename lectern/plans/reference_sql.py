@@ -896,6 +896,24 @@ SELECT fr.gradebook_id, fr.students + 5, 'Percent of F', fg.col_ord, 'Final Grad
 FROM fr JOIN fg ON fr.gradebook_id = fg.gradebook_id
 """
 
+STUDENT_SCORE_HISTORY = f"""
+WITH {GRADEBOOK_CTE},
+cand AS (
+  SELECT course_id, {_strip(_blank('fields[list_position(header, ' + "'ID'" + ')]'))} AS student_id,
+         first_cell AS student,
+         {_plain(_blank('fields[list_position(header, ' + "'Current Score'" + ')]'))} AS current_score,
+         {_blank('fields[p_fg]')} AS final_grade, gradebook_id, exported_at, row_no
+  FROM grec WHERE row_no >= 2 AND {_NOT_TEST}),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY course_id, student_id, gradebook_id ORDER BY row_no) AS k
+  FROM cand WHERE student_id IS NOT NULL AND student_id <> ''),
+one AS (SELECT * FROM firsts WHERE k = 1)
+SELECT course_id, student_id, gradebook_id, exported_at,
+       CAST(row_number() OVER w AS INTEGER) AS export_seq, student, current_score, final_grade,
+       current_score - lag(current_score) OVER w AS score_change
+FROM one WINDOW w AS (PARTITION BY course_id, student_id ORDER BY exported_at, gradebook_id)
+"""
+
 # Reference SQL by report name.
 REFERENCE_SQL = {
     "view_log_header_audit": VIEW_LOG_HEADER_AUDIT,
@@ -960,4 +978,5 @@ REFERENCE_SQL = {
     "final_grade_distribution": FINAL_GRADE_DISTRIBUTION,
     "assignment_additions": ASSIGNMENT_ADDITIONS,
     "gradebook_report": GRADEBOOK_REPORT,
+    "student_score_history": STUDENT_SCORE_HISTORY,
 }
