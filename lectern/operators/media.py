@@ -36,11 +36,6 @@ def summary_input(views: DataFrame) -> DataFrame:
     return views.filter(F.col("valid_times") & F.col("media_name").isNotNull())
 
 
-def first_duration() -> F.Column:
-    """Aggregate: the duration of a title's first record in course order."""
-    return F.min_by("duration_s", record_order_key())
-
-
 def record_order_key() -> F.Column:
     """A long that orders a course's records: file sequence, then line number.
 
@@ -250,20 +245,56 @@ def top_viewed(summary: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def duration_values(views: DataFrame) -> DataFrame:
+    """Per (course, title, duration): its records and its earliest record key.
+
+    Folding to one row per duration value first keeps the per-title steps
+    free of distinct aggregates and spreads a hot title over many tasks.
+    """
+    return (
+        summary_input(views)
+        .withColumn("order_key", record_order_key())
+        .groupBy("course_id", "media_name", "duration_s")
+        .agg(F.count("*").alias("records"), F.min("order_key").alias("first_key"))
+    )
+
+
+def first_durations(views: DataFrame) -> DataFrame:
+    """Per title: the duration on its first record and how many durations it shows."""
+    return duration_values(views).groupBy("course_id", "media_name").agg(
+        F.min_by("duration_s", "first_key").alias("video_duration_s"),
+        F.count("*").alias("distinct_durations"),
+    )
+
+
 def duration_conflicts(views: DataFrame) -> DataFrame:
     """Per title with two or more durations: each duration, its records, and the reported one."""
-    base = summary_input(views)
-    per_value = base.groupBy("course_id", "media_name", "duration_s").agg(F.count("*").alias("records"))
-    per_title = base.groupBy("course_id", "media_name").agg(
-        F.min_by("duration_s", record_order_key()).alias("reported"),
-        F.count_distinct("duration_s").alias("distinct_durations"),
-    ).filter(F.col("distinct_durations") >= 2)
-    return per_value.join(per_title, ["course_id", "media_name"]).select(
+    title = Window.partitionBy("course_id", "media_name")
+    values = duration_values(views).select(
+        "*",
+        F.count("*").over(title).alias("distinct_durations"),
+        F.min("first_key").over(title).alias("title_first_key"),
+    )
+    return values.filter(F.col("distinct_durations") >= 2).select(
         "course_id",
         F.col("media_name").alias("media_title"),
         "duration_s",
         "records",
-        (F.col("duration_s") == F.col("reported")).alias("is_reported"),
+        (F.col("first_key") == F.col("title_first_key")).alias("is_reported"),
+    )
+
+
+def unique_viewers(views: DataFrame) -> DataFrame:
+    """Per title: distinct non-null viewer names (exact text) and records.
+
+    Records fold per (course, title, viewer) first, so each viewer reaches
+    the per-title step as one row.
+    """
+    per_viewer = summary_input(views).groupBy("course_id", "media_name", "user_name").agg(
+        F.count("*").alias("records")
+    )
+    return per_viewer.groupBy("course_id", "media_name").agg(
+        F.count("user_name").alias("unique_viewers"), F.sum("records").alias("records")
     )
 
 

@@ -138,9 +138,11 @@ def repeat_lines(records: DataFrame) -> DataFrame:
     Grouping treats NULLs as equal. Such lines are real repeats in the export,
     unlike re-deliveries of one line, which ingestion already removed.
     """
+    # Records are already one per (log_id, line_no), so counting rows counts
+    # distinct line numbers.
     return (
         records.groupBy("log_id", *VIEW_TEXT_COLUMNS)
-        .agg(F.count_distinct("line_no").alias("lines"), F.min("line_no").alias("first_line"))
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
         .filter(F.col("lines") >= 2)
     )
 

@@ -110,20 +110,14 @@ def media_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_first_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's reported duration and how many durations its records show."""
-    v = media.summary_input(Context(spark, tables_dir).views)
-    return v.groupBy("course_id", "media_name").agg(
-        media.first_duration().alias("video_duration_s"),
-        F.count_distinct("duration_s").alias("distinct_durations"),
-    ).select("course_id", F.col("media_name").alias("media_title"), "video_duration_s", "distinct_durations")
+    out = media.first_durations(Context(spark, tables_dir).views)
+    return out.select("course_id", F.col("media_name").alias("media_title"), "video_duration_s", "distinct_durations")
 
 
 def media_unique_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct viewers (exact names) and records per video."""
-    v = media.summary_input(Context(spark, tables_dir).views)
-    return v.groupBy("course_id", F.col("media_name").alias("media_title")).agg(
-        F.count_distinct("user_name").alias("unique_viewers"),
-        F.count("*").alias("records"),
-    )
+    out = media.unique_viewers(Context(spark, tables_dir).views)
+    return out.select("course_id", F.col("media_name").alias("media_title"), "unique_viewers", "records")
 
 
 def media_view_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
