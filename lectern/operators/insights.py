@@ -51,20 +51,22 @@ def filter_categories(assignments: DataFrame, categories: Sequence[str] | None)
 def kpis(gb: Gradebooks, section: str | None, categories: Sequence[str] | None) -> DataFrame:
     """Students, assignments, distinct final grades and exact ``F`` count per gradebook.
 
-    Counted after the section and category filters, in one aggregate over the
-    roster. A blank final grade counts as one distinct value. Grade figures
-    are NULL without a Final Grade column.
+    Counted after the section and category filters. A blank final grade
+    counts as one distinct value. Grade figures are NULL without a Final
+    Grade column.
     """
     kept = section_matches(section)
-    fg = F.col("final_grade")
-    per_gb = gb.students.groupBy("gradebook_id").agg(
+    # Fold the roster per (gradebook, final grade) first: a NULL grade forms
+    # its own group, so distinct grades is a count of groups with students.
+    per_grade = gb.students.groupBy("gradebook_id", "final_grade").agg(
         F.bool_or("has_final_grade").alias("has_final_grade"),
-        F.count_if(kept).alias("students"),
-        (
-            F.count_distinct(F.when(kept, fg))
-            + F.max(F.when(kept & fg.isNull(), F.lit(1)).otherwise(F.lit(0)))
-        ).alias("distinct_grades"),
-        F.count_if(kept & (fg == F.lit("F"))).alias("f_exact"),
+        F.count_if(kept).alias("kept"),
+    )
+    per_gb = per_grade.groupBy("gradebook_id").agg(
+        F.bool_or("has_final_grade").alias("has_final_grade"),
+        F.sum("kept").alias("students"),
+        F.count_if(F.col("kept") > 0).alias("distinct_grades"),
+        F.sum(F.when(F.col("final_grade") == F.lit("F"), F.col("kept")).otherwise(F.lit(0))).alias("f_exact"),
     )
     n_assign = filter_categories(gb.assignments, categories).groupBy("gradebook_id").agg(
         F.count("*").alias("assignments")
