@@ -979,4 +979,7 @@ REFERENCE_SQL = {
     "assignment_additions": ASSIGNMENT_ADDITIONS,
     "gradebook_report": GRADEBOOK_REPORT,
     "student_score_history": STUDENT_SCORE_HISTORY,
+    # Streams end equal to the batch reports over the same files.
+    "media_summary_stream": MEDIA_SUMMARY,
+    "gradebook_ingest_stream": GRADEBOOK_INGEST,
 }

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from lectern.plans import catalog
+from lectern.streaming import gradebook_stream, media_stream
 from lectern.plans.reference_sql import REFERENCE_SQL
 from lectern.sources.tables import TABLE_NAMES, table_path
 
@@ -24,7 +25,11 @@ def duckdb_rows(tables_dir: str, sql: str):
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_matches_reference_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
-    fn = getattr(catalog, f"{name}_cells", None) or getattr(catalog, name)
+    streams = {
+        "media_summary_stream": media_stream.media_summary_stream,
+        "gradebook_ingest_stream": gradebook_stream.gradebook_ingest_stream,
+    }
+    fn = streams.get(name) or getattr(catalog, f"{name}_cells", None) or getattr(catalog, name)
     df = fn(spark, tables_dir)
     got = spark_rows(df)
     want = duckdb_rows(tables_dir, REFERENCE_SQL[name])
