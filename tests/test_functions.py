@@ -62,3 +62,19 @@ def test_plain_numbers(spark):
 def test_bands(spark):
     got = _eval(spark, [0.91, 0.9, 0.8, 0.79, None, 0.8999999999999999], performance_band, "x double")
     assert got == ["green", "yellow", "yellow", "red", None, "yellow"]
+
+
+def _python_natural_key(title: str):
+    import re
+
+    parts = re.split(r"([0-9]+)", title)
+    return [int(p) if i % 2 else p.lower() for i, p in enumerate(parts)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="aAbB 0129.-", min_size=1, max_size=8), min_size=2, max_size=25))
+def test_natural_order_matches_brute_force(spark, titles):
+    df = spark.createDataFrame([(t,) for t in titles], "x string")
+    got = [r.x for r in df.orderBy(natural_sort_key("x"), "x").collect()]
+    want = sorted(titles, key=lambda t: (_python_natural_key(t), t.encode("utf-8")))
+    assert got == want
