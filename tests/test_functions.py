@@ -78,3 +78,23 @@ def test_natural_order_matches_brute_force(spark, titles):
     got = [r.x for r in df.orderBy(natural_sort_key("x"), "x").collect()]
     want = sorted(titles, key=lambda t: (_python_natural_key(t), t.encode("utf-8")))
     assert got == want
+
+
+def _python_clock(text):
+    import re
+
+    if text is None:
+        return 0
+    if not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]{1,9}[ \t\n\r\f\v]*(:[ \t\n\r\f\v]*[+-]?[0-9]{1,9}[ \t\n\r\f\v]*){0,2}", text):
+        return None
+    total = 0
+    for part in text.split(":"):
+        total = total * 60 + int(part)
+    return total
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0159: +-.", min_size=0, max_size=12)), min_size=1, max_size=30))
+def test_clock_seconds_matches_brute_force(spark, texts):
+    got = _eval(spark, texts, clock_seconds)
+    assert got == [_python_clock(t) for t in texts]
