@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lectern.llm import byte_bpe, line_dedup, line_quality, simhash_index, source_mix
+from lectern.llm import byte_bpe, line_dedup, line_quality, pseudonyms, simhash_index, source_mix, token_counts, vector_graph
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+UNIGRAM_PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +41,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return source_mix.mix_sources(table(spark, folder, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece vocabulary."""
+    pieces = token_counts.read_pieces(spark, f"{os.environ['TOKENIZER_DIR']}/{UNIGRAM_PIECES}")
+    return table(spark, folder, "documents").select("doc_id", token_counts.token_count(F.col("text"), pieces).alias("n_tokens"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return vector_graph.near_vectors(table(spark, folder, "embeddings"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with pseudonyms, under the key in $PSEUDONYM_KEY or else a key for trials."""
+    key = os.environ.get("PSEUDONYM_KEY", "trial key")
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
