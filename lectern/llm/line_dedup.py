@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.llm.lineage import cut_lineage
 from lectern.llm.text import WHITESPACE, ascii_lower
 
 MIN_CHARS = 40
@@ -44,18 +45,18 @@ def keep_bitmaps(
     dropped runs of lines in turn, beginning with a kept run that may be empty.
     Lines after the last run are kept.
     """
-    line = (
+    line = cut_lineage(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .select("doc_id", "text_hash", "pos", F.btrim("line", F.lit(WHITESPACE)).alias("line"))
         .where(F.char_length("line") >= min_chars)
         .select("doc_id", "text_hash", "pos", ascii_lower(F.col("line")).alias("key"))
         .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"))
-        .repartitionByRange("h1", "h2", "doc_id")
     )
     in_document = Window.partitionBy("h1", "h2", "doc_id").orderBy("pos")
-    shared = (
-        line.withColumn("occurrence", F.row_number().over(in_document))
+    shared = cut_lineage(
+        line.repartitionByRange("h1", "h2", "doc_id")
+        .withColumn("occurrence", F.row_number().over(in_document))
         .where("occurrence = 1")
         .groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
