@@ -15,6 +15,7 @@ than 0 and 1, labels without a document and documents without a label teach noth
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -108,25 +109,35 @@ def marginals(odds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps:
 def fit(texts: list[str | None], labels: list[int], rounds: int = 120, rate: float = 0.1) -> LineModel:
     """The field that makes the labels likeliest, by gradient ascent with Adam's step sizes."""
     order = sorted(range(len(texts)), key=lambda i: -(texts[i] or "").count("\n"))
-    parsed = [lines_and_words(texts[i]) for i in order]
-    seen = Counter(word for _, lines in parsed for word in {w for line in lines for w in line})
+    seen = Counter(word for text in texts for word in set((text or "").lower().split()))
     known = [w for w, n in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if n >= MIN_WORD_DOCUMENTS][:MAX_WORDS]
     number = {w: i for i, w in enumerate(known)}
-
-    lengths = np.array([len(lines) for lines, _ in parsed], dtype=np.int64)
+    del seen
+
+    # Words become numbers text by text; all of them as texts would fill the memory.
+    counts, shapes, sizes, hits, word_numbers = [], [np.zeros((0, 3 * SHAPES))], array("i"), array("i"), array("i")
+    for i in order:
+        lines, words = lines_and_words(texts[i])
+        counts.append(len(lines))
+        shapes.append(shape_matrix(lines, words))
+        for line in words:
+            found = [number[w] for w in line if w in number]
+            sizes.append(len(line))
+            hits.append(len(found))
+            word_numbers.extend(found)
+    lengths = np.array(counts, dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
     label = np.repeat(np.array([labels[i] for i in order], dtype=float), lengths)
-    shapes = np.vstack([shape_matrix(*p) for p in parsed]) if parsed else np.zeros((0, 3 * SHAPES))
-    lines = [words for _, document in parsed for words in document]
-    word_of = np.array([number[w] for words in lines for w in words if w in number], dtype=np.int64)
-    line_of = np.repeat(np.arange(len(lines)), [sum(w in number for w in words) for words in lines])
-    share = 1 / np.maximum(1, [len(words) for words in lines])[line_of]
+    shapes = np.vstack(shapes)
+    word_of = np.array(word_numbers, dtype=np.int32)
+    line_of = np.repeat(np.arange(len(label), dtype=np.int32), np.array(hits, dtype=np.int64))
+    share = 1 / np.maximum(1, np.array(sizes))[line_of]
 
     constant = np.array([(1 - label).sum() - (1 - label[starts]).sum(), label.sum() - label[starts].sum()])
     weights = np.zeros(len(known) + 3 * SHAPES + 4)
     decay = np.where(np.arange(len(weights)) < len(known), WORD_DECAY, SHAPE_DECAY)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for t in range(1, rounds + 1 if parsed else 0):
+    for t in range(1, rounds + 1 if texts else 0):
         words, shape, steps = np.split(weights, [len(known), len(known) + 3 * SHAPES])
         odds = shapes @ shape + np.bincount(line_of, words[word_of] * share, len(label))
         good, expected = marginals(odds, starts, lengths, steps.reshape(2, 2))
