@@ -19,6 +19,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -33,6 +34,8 @@ PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 SURE_END = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N}])(?=\s)")
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
+#: Rows whose results are handed over at a time, as those of a whole batch could fill the memory.
+ROWS_AT_ONCE = 128
 
 
 @lru_cache(maxsize=2)
@@ -53,28 +56,38 @@ def stitch(overlap: str) -> int | None:
     return next((end for end in ends if end < len(overlap) and SURE_END.match(overlap, end)), None)
 
 
+def slices(batches: Iterator) -> Iterator:
+    for batch in batches:
+        yield from (batch.iloc[i : i + ROWS_AT_ONCE] for i in range(0, len(batch), ROWS_AT_ONCE))
+
+
+def encode_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """The ids in four bytes each, as a list of numbers takes nine times as much."""
+    return np.array(encoding.encode_ordinary(text or ""), dtype=np.int32)
+
+
 def encoded_chunk(
     encoding: tiktoken.Encoding, text: str, first: bool, last: bool, chunk_chars: int, overlap_chars: int
-) -> tuple[list[int] | None, str | None, bool]:
+) -> tuple[np.ndarray | None, str | None, bool]:
     """A chunk's ids, or its text where a neighbour belongs to the same piece, and whether a piece starts in it."""
     start = 0 if first else stitch(text[:overlap_chars])
     end = None if last else stitch(text[chunk_chars : chunk_chars + overlap_chars])
     if start is not None and (last or end is not None):
-        return encoding.encode_ordinary(text[start:] if last else text[start : chunk_chars + end]), None, True
+        return encode_ids(encoding, text[start:] if last else text[start : chunk_chars + end]), None, True
     return None, text[start or 0 :] if last else text[start or 0 : chunk_chars + (end or 0)], start is not None
 
 
-def joined_ids(encoding: tiktoken.Encoding, parts: list) -> list[int]:
+def joined_ids(encoding: tiktoken.Encoding, parts: list) -> np.ndarray:
     """A document's ids from its chunks' parts in order."""
-    ids: list[int] = []
-    text = ""
+    ids, text = [], ""
     for part in parts:
         if part["starts"]:
-            ids += encoding.encode_ordinary(text)
+            ids.append(encode_ids(encoding, text))
             text = ""
-        ids.extend([] if part["ids"] is None else part["ids"])
+        if part["ids"] is not None:
+            ids.append(part["ids"])
         text += part["text"] or ""
-    return ids + encoding.encode_ordinary(text)
+    return np.concatenate([*ids, encode_ids(encoding, text)]).astype(np.int32)
 
 
 def encode_texts(text: Column, rank_file: bytes) -> Column:
@@ -83,8 +96,8 @@ def encode_texts(text: Column, rank_file: bytes) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tokenizer(rank_file)
-        for texts in batches:
-            yield pd.Series([encoding.encode_ordinary(t or "") for t in texts])
+        for texts in slices(batches):
+            yield pd.Series([encode_ids(encoding, t) for t in texts])
 
     return encode(text)
 
@@ -95,7 +108,7 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tokenizer(rank_file)
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.Series([encoding.decode_bytes(x.tolist()) for x in batch])
 
     return decode(ids)
@@ -118,7 +131,7 @@ def encode_documents(
 
     def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tokenizer(rank_file)
-        for b in batches:
+        for b in slices(batches):
             parts = [
                 encoded_chunk(encoding, text, n == 0, n == last, size, overlap_chars)
                 for text, n, last, size in zip(b["chunk"], b["n"], b["last"], b["size"])
@@ -148,14 +161,15 @@ def encode_documents(
     @F.pandas_udf("array<int>")
     def join_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tokenizer(rank_file)
-        for batch in batches:
-            yield pd.Series([joined_ids(encoding, parts) for parts in batch])
+        for batch in slices(batches):
+            yield pd.Series([None if parts is None else joined_ids(encoding, parts) for parts in batch])
 
     part = F.struct("n", "ids", "text", "starts")
     long = (
         encoded.groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("copies").cast("int").alias("copies"))
-        .select("doc_id", join_parts("parts").alias("token_ids"), "copies")
+        .withColumn("open", F.when(F.exists("parts", lambda x: x["text"].isNotNull()), F.col("parts")))
+        .select("doc_id", F.coalesce(join_parts("open"), F.flatten("parts.ids")).alias("token_ids"), "copies")
         .select("doc_id", "token_ids", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
         .select("doc_id", "token_ids")
     )
