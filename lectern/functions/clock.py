@@ -13,7 +13,7 @@ from lectern.functions.text import as_column
 
 # One to three colon-separated parts, each an optional sign and 1-9 ASCII
 # digits, with optional whitespace around the part.
-CLOCK_PATTERN = r"^\s*[+-]?[0-9]{1,9}\s*(:\s*[+-]?[0-9]{1,9}\s*){0,2}$"
+CLOCK_PATTERN = r"^\s*[+-]?[0-9]{1,9}\s*(:\s*[+-]?[0-9]{1,9}\s*){0,2}\z"
 
 
 def clock_is_valid(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def clock_seconds(c: Column | str) -> Column:
     parts = F.split(c, ":")
 
     def part(i: int) -> Column:
-        return F.regexp_replace(F.get(parts, F.lit(i)), r"\s", "").cast("long")
+        return F.regexp_replace(F.get(parts, F.lit(i)), r"\s", "").try_cast("long")
 
     n = F.size(parts)
     folded = (

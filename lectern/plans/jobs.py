@@ -28,8 +28,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    writer = df.write.mode(mode).partitionBy("course_id")
+def _write(
+    df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", by: Sequence[str] = ("course_id",)
+) -> None:
+    """Writes a partitioned dataset; overwriting leaves no partition of an earlier run."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -63,8 +66,8 @@ def ingest_view_logs(spark: SparkSession, tables_dir: str, records_dir: str, qua
     """
     t = Tables(spark, tables_dir)
     files = _new_files(spark, t.view_log_files, "log_id", records_dir)
-    audit = viewing.header_audit(files)
-    _write(audit.filter(~F.col("valid")), quarantine_dir, mode="append")
+    invalid = viewing.header_audit(files).filter(~F.col("valid"))
+    _write(_new_files(spark, invalid, "log_id", quarantine_dir), quarantine_dir, mode="append")
     records = viewing.ingest_view_records(files, t.view_rows).drop("file_seq")
     _write(records, records_dir, mode="append")
 
@@ -103,12 +106,13 @@ def write_gradebook_clean(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def write_gradebook_report(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
-    """One cleaned report per gradebook export, partitioned by course."""
+    """One cleaned report per gradebook export, each in a folder of its own under its course."""
     t = Tables(spark, tables_dir)
     gb = Gradebooks(t.gradebook_files, t.gradebook_rows)
     courses = t.gradebook_files.select("gradebook_id", "course_id")
     out = report.gradebook_report(gb).join(courses, "gradebook_id")
-    _write(out.repartition("course_id").sortWithinPartitions("gradebook_id", "position", "col_ord"), out_dir, fmt=fmt)
+    ordered = out.repartition("course_id", "gradebook_id").sortWithinPartitions("gradebook_id", "position", "col_ord")
+    _write(ordered, out_dir, fmt=fmt, by=("course_id", "gradebook_id"))
 
 
 def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, gradebook_id: int, out_path: str) -> None:
