@@ -37,18 +37,13 @@ def summary_input(views: DataFrame) -> DataFrame:
 
 
 def record_order_key() -> F.Column:
-    """A long that orders a course's records: file sequence, then line number.
+    """A number that orders a course's records: file sequence, then line number.
 
-    Packs ``file_seq`` (below 2**23 files per course) and ``line_no`` (below
-    2**40 lines per file) so first-record lookups stay hash aggregates; values
-    outside those bounds stop the job rather than mis-order.
+    One decimal holds every ``file_seq`` and every 64-bit ``line_no``, so
+    first-record lookups stay hash aggregates.
     """
-    seq = F.col("file_seq").cast("long")
-    line = F.col("line_no")
-    ok = (seq >= 1) & (seq < F.lit(1 << 23)) & (line >= 0) & (line < F.lit(1 << 40))
-    return F.when(ok, F.shiftleft(seq, 40) + line).otherwise(
-        F.raise_error(F.lit("file_seq or line_no outside the packed order key range"))
-    )
+    per_file = F.lit(str(10**20)).cast("decimal(21,0)")
+    return F.col("file_seq").cast("decimal(10,0)") * per_file + F.col("line_no").cast("decimal(20,0)")
 
 
 def media_metrics(views: DataFrame) -> DataFrame:

@@ -68,15 +68,12 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
 
     Text cells are mapped by header name; blank cells (the default tokens, or
     ``blank_tokens``) become NULL, other texts are kept exactly. Records of invalid or unknown files are left out.
-    Records are shuffled once, on (log_id, line_no), so one large file spreads
-    over many tasks; the manifest join is broadcast at run time when small.
+    Records meet the manifest first and are then shuffled once, on (log_id,
+    line_no), with only the five texts left. When the manifest is too large to
+    broadcast, Spark can split the join's tasks of one very large file.
     """
     files = valid_view_files(view_log_files)
-    # Hash-partition raw records on their key first: copies meet in one task,
-    # the distinct below needs no second shuffle, and the per-cell work runs
-    # spread over all partitions rather than in the scan's few tasks.
-    rows = view_rows.select("log_id", "line_no", "fields").repartition("log_id", "line_no")
-    joined = rows.join(files, "log_id")
+    joined = view_rows.select("log_id", "line_no", "fields").join(files, "log_id")
     typed = joined.select(
         "course_id",
         "log_id",
@@ -87,8 +84,8 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
         *[cell("fields", F.col(f"pos_{n}") - 1, blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
     # Copies of a record are identical, so a distinct over all columns removes
-    # them; the partitioning above already groups them.
-    return typed.distinct()
+    # them; partitioned by their key, they meet without a further shuffle.
+    return typed.repartition("log_id", "line_no").distinct()
 
 
 def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:

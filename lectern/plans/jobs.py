@@ -2,8 +2,8 @@
 
 Every job reads raw export tables (a tables folder) and writes Parquet (or
 CSV for spreadsheet users) partitioned by ``course_id``. Ingestion jobs are
-incremental: a rerun after a stop adds only files not yet in the target, so a
-job killed half-way can simply be started again.
+incremental: a run takes in only files that no complete run has, and what a
+stopped run left behind is never read, so it can simply be started again.
 """
 
 from __future__ import annotations
@@ -16,18 +16,10 @@ from pyspark.sql import functions as F
 from lectern.operators import insights, media, programs, report, viewing
 from lectern.operators.gradebook import Gradebooks, ingest_cells
 from lectern.plans.catalog import DEFAULT_CATEGORIES, DEFAULT_SECTION
+from lectern.sources.runs import RunTable
 from lectern.sources.tables import Tables
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _write(
     df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", by: Sequence[str] = ("course_id",)
 ) -> None:
@@ -39,37 +31,64 @@ def _write(
         writer.parquet(path)
 
 
-def _new_files(spark: SparkSession, manifest: DataFrame, key: str, target: str) -> DataFrame:
-    """Manifest rows whose file id is not yet in the target table."""
-    done = _read_or_none(spark, target)
-    if done is None:
-        return manifest
-    return manifest.join(done.select(key).distinct(), key, "left_anti")
+CELLS_SCHEMA = (
+    "course_id bigint, gradebook_id bigint, exported_at timestamp, row_no bigint, col_ord int, "
+    "header string, raw string, first_cell string"
+)
+RECORDS_SCHEMA = "course_id bigint, log_id bigint, line_no bigint, exported_at timestamp, received_at timestamp, " + ", ".join(
+    f"{name} string" for name in viewing.VIEW_TEXT_COLUMNS
+)
+AUDIT_SCHEMA = "log_id bigint, course_id bigint, file_name string, missing_columns array<string>, valid boolean"
+
 
+def _with_records(files: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Files of which records are there; the others wait for a later run."""
+    return files.join(rows.select(key), key, "left_semi")
 
-def ingest_gradebooks(spark: SparkSession, tables_dir: str, cells_dir: str) -> None:
-    """Appends the long cells of gradebook exports not yet in ``cells_dir``."""
+
+def ingest_gradebooks(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Adds the long cells of gradebook exports not yet in ``out_dir``.
+
+    Each run adds ``cells`` and then ``files``, the ids it took in; a run that was
+    stopped counts for nothing. Read the result with :func:`ingested_cells`.
+    """
     t = Tables(spark, tables_dir)
-    files = _new_files(spark, t.gradebook_files, "gradebook_id", cells_dir)
-    cells = ingest_cells(files, t.gradebook_rows).select(
-        "course_id", "gradebook_id", "exported_at", "row_no", "col_ord", "header", "raw", "first_cell"
-    )
-    _write(cells, cells_dir, mode="append")
+    runs = RunTable(spark, out_dir)
+    new = t.gradebook_files.join(runs.read("files", "gradebook_id bigint"), "gradebook_id", "left_anti")
+    cells = ingest_cells(new, t.gradebook_rows).select(*spark.createDataFrame([], CELLS_SCHEMA).columns)
+    done = _with_records(new, t.gradebook_rows, "gradebook_id").select("gradebook_id")
+    runs.add({"cells": cells, "files": done})
+
 
+def ingested_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cells that :func:`ingest_gradebooks` has stored so far."""
+    return RunTable(spark, out_dir).read("cells", CELLS_SCHEMA)
 
-def ingest_view_logs(spark: SparkSession, tables_dir: str, records_dir: str, quarantine_dir: str) -> None:
-    """Appends typed records of new valid viewing logs; quarantines invalid files.
 
-    Invalid files are listed with their missing columns in ``quarantine_dir``;
-    their records never reach ``records_dir``. ``file_seq`` is not stored, as
-    late files renumber a course; readers derive it from the manifest.
+def ingest_view_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Adds the typed records of viewing logs not yet in ``out_dir``.
+
+    Each run adds ``records`` and then ``files``, the header audit of the files it took
+    in; invalid ones are quarantined there with their missing columns. ``file_seq`` is
+    not stored, as late files renumber a course; readers derive it from the manifest.
     """
     t = Tables(spark, tables_dir)
-    files = _new_files(spark, t.view_log_files, "log_id", records_dir)
-    invalid = viewing.header_audit(files).filter(~F.col("valid"))
-    _write(_new_files(spark, invalid, "log_id", quarantine_dir), quarantine_dir, mode="append")
-    records = viewing.ingest_view_records(files, t.view_rows).drop("file_seq")
-    _write(records, records_dir, mode="append")
+    runs = RunTable(spark, out_dir)
+    new = t.view_log_files.join(runs.read("files", "log_id bigint"), "log_id", "left_anti")
+    records = viewing.ingest_view_records(new, t.view_rows).drop("file_seq")
+    audit = viewing.header_audit(new)
+    done = _with_records(audit.filter("valid"), t.view_rows, "log_id").unionByName(audit.filter("not valid"))
+    runs.add({"records": records, "files": done})
+
+
+def ingested_views(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed records that :func:`ingest_view_logs` has stored so far."""
+    return RunTable(spark, out_dir).read("records", RECORDS_SCHEMA)
+
+
+def quarantined_view_logs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Viewing logs kept out for lack of required columns, each once."""
+    return RunTable(spark, out_dir).read("files", AUDIT_SCHEMA).filter(~F.col("valid")).drop("valid")
 
 
 def write_media_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

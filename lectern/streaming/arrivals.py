@@ -1,11 +1,10 @@
-"""Landing folders and arrival replay for the streaming jobs.
-
-In production the export platform drops each file's records into the rows
-store and then publishes a one-row manifest into a landing folder; the
-streaming jobs read that folder with ``readStream`` and fetch the records of
-newly landed files. :func:`replay_arrivals` fills a landing folder from a
-manifest table in ``received_at`` order, to backfill history or rehearse a
-restart.
+"""Exports that land while a job runs: manifests and records, in any order.
+
+An export arrives in two landing folders, its manifest in one and its records in the
+other. Either may come first, late, in parts or twice. :class:`ExportStream` reads both
+as streams and hands each record on exactly once, as soon as its file is known; until
+then the record waits in the job's own tables. :func:`replay_arrivals` fills the landing
+folders from export tables in ``received_at`` order, to backfill history.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lectern.session import work_root
+from lectern.sources.runs import RunTable
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -23,7 +24,94 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def arrival_bounds(manifest: DataFrame, slices: int) -> list:
+def schema_text(schema: StructType) -> str:
+    """A schema as text, every column nullable."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+class ExportStream:
+    """One continuous job over manifests (``key``) and their records (``key``, ``line``).
+
+    A micro-batch is stored as one run of ``runs``, which counts only once it is whole: a
+    replayed batch finds itself stored and adds nothing. Subclasses say what to store for
+    newly matched records (:meth:`results`) and what to refresh afterwards (:meth:`publish`).
+    """
+
+    key: str
+    line: str
+
+    def __init__(self, spark: SparkSession, root: str, file_schema: StructType, row_schema: StructType):
+        self.spark = spark
+        self.landed_files = f"{root}/landing/files"
+        self.landed_rows = f"{root}/landing/rows"
+        self.checkpoint = f"{root}/checkpoint"
+        self.runs = RunTable(spark, f"{root}/store")
+        self.file_schema, self.row_schema = file_schema, row_schema
+        self.keys_schema = f"course_id bigint, {self.key} bigint, {self.line} bigint"
+
+    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+        """The parts to store for records seen for the first time and their files."""
+        raise NotImplementedError
+
+    def publish(self, courses: DataFrame) -> None:
+        """Refreshes what depends on the stored parts of these courses."""
+
+    def known_files(self) -> DataFrame:
+        return self.runs.read("files", schema_text(self.file_schema))
+
+    def process_batch(self, landed: DataFrame, batch_id: int) -> None:
+        """Stores a batch of landed ``file`` and ``row`` structs, either of them null."""
+        files = landed.filter("file is not null").select("file.*")
+        rows = landed.filter("row is not null").select("row.*")
+        if not self.runs.has(f"batch{batch_id}"):
+            self._store(files, rows, f"batch{batch_id}")
+        ids = files.select(self.key).union(rows.select(self.key))
+        self.publish(self.known_files().join(ids, self.key, "left_semi").select("course_id").distinct())
+
+    def _store(self, files: DataFrame, rows: DataFrame, name: str) -> None:
+        key, record = self.key, [self.key, self.line]
+        stored = self.known_files()
+        new_files = files.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
+        known = stored.unionByName(new_files)
+        waiting = self.runs.read("waiting", schema_text(self.row_schema))
+        # A file is new only once, so the records that waited for it are released only once.
+        arrived = rows.unionByName(waiting.join(new_files.select(key), key, "left_semi"))
+        matched = arrived.join(known.select(key, "course_id"), key)
+        # Records of earlier batches are looked up among the keys of this batch's courses only.
+        seen = self.runs.read("keys", self.keys_schema).join(
+            matched.select("course_id").distinct(), "course_id", "left_semi"
+        )
+        fresh = matched.dropDuplicates(record).join(seen.select(*record), record, "left_anti")
+        batch_files = known.join(fresh.select(key), key, "left_semi")
+        self.runs.add(
+            {
+                **self.results(batch_files, fresh.drop("course_id")),
+                "keys": fresh.select("course_id", *record),
+                "waiting": rows.join(known.select(key), key, "left_anti"),
+                "files": new_files,
+            },
+            prefix=name,
+        )
+
+    def run(self) -> None:
+        """Processes everything landed so far, resuming from the saved progress."""
+
+        def landing(folder: str, schema: StructType) -> DataFrame:
+            return self.spark.readStream.schema(schema).parquet(f"{folder}/*")
+
+        files = landing(self.landed_files, self.file_schema).select(F.struct("*").alias("file"))
+        rows = landing(self.landed_rows, self.row_schema).select(F.struct("*").alias("row"))
+        query = (
+            files.unionByName(rows, allowMissingColumns=True)
+            .writeStream.foreachBatch(self.process_batch)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
+def arrival_bounds(manifest: DataFrame, slices: int) -> list[int]:
     """``received_at`` cut points splitting the manifest into about equal slices.
 
     Uses Spark's distributed quantile sketch; only the cut points reach the
@@ -36,48 +124,18 @@ def arrival_bounds(manifest: DataFrame, slices: int) -> list:
     return sorted({int(m) for m in micros})
 
 
-def replay_arrivals(manifest: DataFrame, landing_dir: str, slices: int = 8, start: int = 0, stop: int | None = None) -> int:
-    """Writes manifest slices into ``landing_dir`` in ``received_at`` order.
+def replay_arrivals(job: ExportStream, manifest: DataFrame, rows: DataFrame, slices: int = 4) -> None:
+    """Lands the exports in ``received_at`` order, slice by slice, and runs the job after each.
 
-    Slice k holds the files received between cut points k-1 and k; each slice
-    is one Parquet folder ``slice-<k>``, written after the previous one so
-    a file-stream reader sees them in order. ``start``/``stop`` replay only a
-    range of slices (to rehearse a stop and restart). Returns the number of
-    slices in the full replay.
+    Every slice resumes the job from its saved progress. Records without a file land first.
     """
     cuts = arrival_bounds(manifest, slices)
-    edges = [None, *cuts, None]
-    n = len(edges) - 1
-    t = F.unix_micros("received_at")
-    for k in range(start, n if stop is None else min(stop, n)):
-        lo, hi = edges[k], edges[k + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (t < F.lit(hi))
-        manifest.filter(cond).coalesce(1).write.mode("overwrite").parquet(f"{landing_dir}/slice-{k:05d}")
-    return n
-
-
-def landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Manifest rows as a stream, one landed slice per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing_dir}/*")
-    )
-
-
-def batch_done(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    """True when a micro-batch's output is already in a table tagged by batch.
-
-    Row-group statistics on ``batch_id`` let Parquet skip most of the table.
-    """
-    try:
-        df = spark.read.parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-    return not df.filter(F.col("batch_id") == batch_id).limit(1).isEmpty()
+    slice_of = F.lit(0)
+    for cut in cuts:
+        slice_of = slice_of + (F.unix_micros("received_at") >= cut).cast("int")
+    numbered = manifest.withColumn("slice", slice_of)
+    row_slices = rows.join(numbered.select(job.key, "slice"), job.key, "left").withColumn("slice", F.coalesce("slice", F.lit(0)))
+    for k in range(len(cuts) + 1):
+        numbered.filter(F.col("slice") == k).select(*manifest.columns).write.parquet(f"{job.landed_files}/slice-{k}")
+        row_slices.filter(F.col("slice") == k).select(*rows.columns).write.parquet(f"{job.landed_rows}/slice-{k}")
+        job.run()

@@ -1,93 +1,35 @@
-"""Gradebook exports ingested continuously into the long cell table.
-
-Each micro-batch takes the newly landed gradebook manifests, drops files
-already in the table (a file announced twice), fetches their records from the
-rows store, removes re-delivered copies, explodes them into cells and appends
-them to the cell table partitioned by ``course_id``, tagged with the batch id.
-A replayed batch finds its id in the table and writes nothing, so restarts
-neither lose nor double cells.
-"""
+"""Gradebook exports ingested continuously into the long cell table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lectern.operators.gradebook import ingest_cells
+from lectern.plans.jobs import CELLS_SCHEMA
 from lectern.sources.tables import Tables
-from lectern.streaming.arrivals import batch_done, landing_stream, replay_arrivals, run_folder
-
-CELL_TABLE_COLUMNS = ["course_id", "gradebook_id", "exported_at", "row_no", "col_ord", "header", "raw", "first_cell"]
-
-
-class GradebookIngestStream:
-    """Paths and batch logic of one continuous gradebook ingestion."""
+from lectern.streaming.arrivals import ExportStream, replay_arrivals, run_folder
 
-    def __init__(self, spark: SparkSession, gradebook_rows: DataFrame, root: str):
-        self.spark = spark
-        self.rows = gradebook_rows
-        self.root = root
-        self.landing = f"{root}/landing"
-        self.cells = f"{root}/cells"
-        self.checkpoint = f"{root}/checkpoint"
 
-    def _existing(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.cells)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+class GradebookIngestStream(ExportStream):
+    """Appends the cells of every record once, partitioned by course."""
 
-    def process_batch(self, manifests: DataFrame, batch_id: int) -> None:
-        if batch_done(self.spark, self.cells, batch_id):
-            return
-        manifests = manifests.dropDuplicates(["gradebook_id"])
-        existing = self._existing()
-        if existing is not None:
-            courses = manifests.select(F.col("course_id").cast("long").alias("course_id")).distinct()
-            seen = (
-                existing.withColumn("course_id", F.col("course_id").cast("long"))
-                .join(courses, "course_id", "left_semi")
-                .select("gradebook_id")
-                .distinct()
-            )
-            manifests = manifests.join(seen, "gradebook_id", "left_anti")
-        cells = ingest_cells(manifests, self.rows).select(*CELL_TABLE_COLUMNS)
-        cells.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            "course_id"
-        ).parquet(self.cells)
+    key, line = "gradebook_id", "row_no"
 
-    def run(self, manifest_schema, files_per_batch: int = 1) -> None:
-        """Processes everything landed so far, resuming from the checkpoint."""
-        query = (
-            landing_stream(self.spark, self.landing, manifest_schema, files_per_batch)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+        columns = self.spark.createDataFrame([], CELLS_SCHEMA).columns
+        return {"cells": ingest_cells(files, rows).select(*columns)}
 
     def result(self) -> DataFrame:
-        existing = self._existing()
-        if existing is None:
-            return self.spark.createDataFrame(
-                [],
-                "course_id bigint, gradebook_id bigint, exported_at timestamp, row_no bigint, col_ord int, "
-                "header string, raw string, first_cell string",
-            )
-        return existing.select(F.col("course_id").cast("long"), *CELL_TABLE_COLUMNS[1:])
+        return self.runs.read("cells", CELLS_SCHEMA)
 
 
 def gradebook_ingest_stream(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    """Replays the gradebook manifests as arrivals and returns the ingested cell table.
+    """Replays the gradebook exports as arrivals and returns the ingested cell table.
 
-    The final table equals the batch ingestion of the same files, row for row.
+    The final table equals the batch ingestion of the same exports, row for row.
     """
-    tables = Tables(spark, tables_dir)
-    job = GradebookIngestStream(spark, tables.gradebook_rows, run_folder(spark, "gradebook_ingest_stream"))
-    manifest = tables.gradebook_files
-    replay_arrivals(manifest, job.landing, slices)
-    job.run(manifest.schema)
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "gradebook_ingest_stream")
+    job = GradebookIngestStream(spark, root, t.gradebook_files.schema, t.gradebook_rows.schema)
+    replay_arrivals(job, t.gradebook_files, t.gradebook_rows, slices)
     return job.result()

@@ -1,138 +1,69 @@
-"""The media summary kept current while viewing-log files arrive.
-
-Files land late, out of export order, and a file may be announced twice.
-Each micro-batch:
-
-1. takes the newly landed manifests, keeps valid files not yet ingested, and
-   fetches their records from the rows store (re-delivered copies removed);
-2. appends one delta per batch to the state table, tagged with the batch id:
-   per-title partial sums (mergeable, see
-   :func:`lectern.operators.media.partial_metrics`), the batch's distinct
-   (title, viewer) pairs and the ingested file ids;
-3. rebuilds the summary of the courses the batch touched from their state
-   and overwrites just those course partitions of the summary table.
-
-A replayed batch finds its own batch id in the state table and only redoes
-step 3, so a stop at any point never double counts. Order of arrival does
-not matter: the first record of a title is a minimum over (exported_at,
-log_id, line_no) and every other figure is a sum or a distinct count.
+"""The media summary kept current while viewing logs arrive.
+
+Each micro-batch stores what its new records add: per-title partial sums (see
+:func:`lectern.operators.media.partial_metrics`) and distinct (title, viewer) pairs.
+It then rebuilds the summary of the courses it touched and overwrites just those
+partitions. The order of arrival does not matter: the first record of a title is a
+minimum over (exported_at, log_id, line_no) and every other figure is a sum or a
+distinct count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lectern.operators import media, viewing
 from lectern.sources.tables import Tables
-from lectern.streaming.arrivals import batch_done, landing_stream, replay_arrivals, run_folder
-
-SUMMARY_COLUMNS = ["course_id", "position", "row_kind", "media_title", *media.METRIC_COLUMNS]
-
+from lectern.streaming.arrivals import ExportStream, replay_arrivals, run_folder
 
-class MediaSummaryStream:
-    """Paths and batch logic of one incremental media summary."""
+SUMMARY_SCHEMA = "course_id bigint, position int, row_kind string, media_title string, " + ", ".join(
+    f"{m} double" for m in media.METRIC_COLUMNS
+)
+PARTIALS_SCHEMA = (
+    "course_id bigint, media_name string, "
+    "first struct<exported_at: timestamp, log_id: bigint, line_no: bigint, duration_s: bigint>, "
+    "records bigint, ratio_n bigint, ratio_sum double, total_sum bigint, duration_sum bigint, avg_sum bigint"
+)
+VIEWERS_SCHEMA = "course_id bigint, media_name string, user_name string"
 
-    def __init__(self, spark: SparkSession, view_rows: DataFrame, root: str):
-        self.spark = spark
-        self.view_rows = view_rows
-        self.root = root
-        self.landing = f"{root}/landing"
-        self.state = f"{root}/state"
-        self.summary = f"{root}/summary"
-        self.checkpoint = f"{root}/checkpoint"
 
-    def _state(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.state)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+class MediaSummaryStream(ExportStream):
+    """Stores partial sums and viewers per batch and publishes the summary per course."""
 
-    def process_batch(self, manifests: DataFrame, batch_id: int) -> None:
-        batch = manifests.dropDuplicates(["log_id"])
-        if not batch_done(self.spark, self.state, batch_id):
-            state = self._state()
-            fresh = batch
-            if state is not None:
-                seen = state.filter(F.col("kind") == "file").select("log_id")
-                fresh = batch.join(seen, "log_id", "left_anti")
-            views = viewing.view_seconds(viewing.ingest_view_records(fresh, self.view_rows))
-            self._append_delta(fresh, views, batch_id)
-        # Courses come from the whole batch, not from the files found new, so
-        # a replayed batch still rebuilds what it touched.
-        self._rebuild(batch.select("course_id").distinct())
+    key, line = "log_id", "line_no"
 
-    def _append_delta(self, manifests: DataFrame, views: DataFrame, batch_id: int) -> None:
-        partial = media.partial_metrics(views).select(
-            F.lit("title").alias("kind"), "course_id", "media_name", F.lit(None).cast("string").alias("user_name"),
-            F.lit(None).cast("long").alias("log_id"), "first", "records", "ratio_n", "ratio_sum",
-            "total_sum", "duration_sum", "avg_sum",
-        )
-        empty_partial = [F.lit(None).cast(f.dataType).alias(f.name) for f in partial.schema.fields
-                         if f.name in ("first", "records", "ratio_n", "ratio_sum", "total_sum", "duration_sum", "avg_sum")]
-        viewers = (
-            media.summary_input(views).filter(F.col("user_name").isNotNull())
-            .select("course_id", "media_name", "user_name").distinct()
-            .select(F.lit("viewer").alias("kind"), "course_id", "media_name", "user_name",
-                    F.lit(None).cast("long").alias("log_id"), *empty_partial)
-        )
-        files = manifests.select(
-            F.lit("file").alias("kind"), "course_id", F.lit(None).cast("string").alias("media_name"),
-            F.lit(None).cast("string").alias("user_name"), "log_id", *empty_partial,
-        )
-        delta = partial.unionByName(viewers).unionByName(files).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        delta.write.mode("append").partitionBy("course_id").parquet(self.state)
+    def __init__(self, spark: SparkSession, root: str, file_schema, row_schema):
+        super().__init__(spark, root, file_schema, row_schema)
+        self.summary = f"{root}/summary"
 
-    def _rebuild(self, courses: DataFrame) -> None:
-        state = self._state()
-        if state is None:
-            return
-        mine = state.join(courses, "course_id", "left_semi")
-        partials = media.merge_partials(mine.filter(F.col("kind") == "title"))
-        viewers = mine.filter(F.col("kind") == "viewer").select("course_id", "media_name", "user_name")
-        summary = media.summary_from_metrics(media.metrics_from_partials(partials, viewers))
-        summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").option(
+    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+        views = viewing.view_seconds(viewing.ingest_view_records(files, rows))
+        viewers = media.summary_input(views).filter("user_name is not null")
+        return {
+            "partials": media.partial_metrics(views),
+            "viewers": viewers.select("course_id", "media_name", "user_name").distinct(),
+        }
+
+    def publish(self, courses: DataFrame) -> None:
+        partials = self.runs.read("partials", PARTIALS_SCHEMA).join(courses, "course_id", "left_semi")
+        viewers = self.runs.read("viewers", VIEWERS_SCHEMA).join(courses, "course_id", "left_semi")
+        metrics = media.metrics_from_partials(media.merge_partials(partials), viewers)
+        media.summary_from_metrics(metrics).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("course_id").parquet(self.summary)
 
-    def run(self, manifest_schema, files_per_batch: int = 1) -> None:
-        """Processes everything landed so far, resuming from the checkpoint."""
-        query = (
-            landing_stream(self.spark, self.landing, manifest_schema, files_per_batch)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
     def result(self) -> DataFrame:
-        try:
-            out = self.spark.read.parquet(self.summary)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], _summary_schema())
-            raise
-        return out.select(
-            F.col("course_id").cast("long"), "position", "row_kind", "media_title", *media.METRIC_COLUMNS
-        )
-
-
-def _summary_schema() -> str:
-    metrics = ", ".join(f"{m} double" for m in media.METRIC_COLUMNS)
-    return f"course_id bigint, position int, row_kind string, media_title string, {metrics}"
+        found = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.summary)
+        return found.select(*self.spark.createDataFrame([], SUMMARY_SCHEMA).columns)
 
 
 def media_summary_stream(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    """Replays the viewing-log manifests as arrivals and returns the streamed summary.
+    """Replays the viewing logs as arrivals and returns the streamed summary.
 
-    The final table equals the batch media summary over the same files.
+    The final table equals the batch media summary over the same logs.
     """
-    tables = Tables(spark, tables_dir)
-    job = MediaSummaryStream(spark, tables.view_rows, run_folder(spark, "media_summary_stream"))
-    manifest = tables.view_log_files
-    replay_arrivals(manifest, job.landing, slices)
-    job.run(manifest.schema)
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "media_summary_stream")
+    job = MediaSummaryStream(spark, root, t.view_log_files.schema, t.view_rows.schema)
+    replay_arrivals(job, t.view_log_files, t.view_rows, slices)
     return job.result()

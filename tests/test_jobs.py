@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -40,23 +41,32 @@ def test_gradebook_ingest_resumes_without_duplicates(spark, odd_dir, halves):
     jobs.ingest_gradebooks(spark, halves["early"], out)
     jobs.ingest_gradebooks(spark, odd_dir, out)
     jobs.ingest_gradebooks(spark, odd_dir, out)
-    got = spark.read.parquet(out).withColumn("course_id", F.col("course_id").cast("long"))
     want = catalog.gradebook_ingest(spark, odd_dir)
-    same(want, got, want.columns, "incremental gradebook ingest")
+    same(want, jobs.ingested_cells(spark, out), want.columns, "incremental gradebook ingest")
 
 
-def test_view_ingest_resumes_and_quarantines(spark, odd_dir, halves):
-    root = tempfile.mkdtemp(prefix="lectern-views-")
-    jobs.ingest_view_logs(spark, halves["early"], f"{root}/records", f"{root}/quarantine")
-    jobs.ingest_view_logs(spark, odd_dir, f"{root}/records", f"{root}/quarantine")
-    jobs.ingest_view_logs(spark, odd_dir, f"{root}/records", f"{root}/quarantine")
-    got = spark.read.parquet(f"{root}/records").withColumn("course_id", F.col("course_id").cast("long"))
+def test_ingest_recovers_from_a_stop_while_writing(spark, odd_dir):
+    whole = tempfile.mkdtemp(prefix="lectern-cells-")
+    jobs.ingest_gradebooks(spark, odd_dir, whole)
+    # A stopped run has written cells, but not the list of files that completes it.
+    stopped = tempfile.mkdtemp(prefix="lectern-cells-")
+    shutil.copytree(f"{whole}/cells", f"{stopped}/cells")
+    assert jobs.ingested_cells(spark, stopped).isEmpty()
+    jobs.ingest_gradebooks(spark, odd_dir, stopped)
+    want = catalog.gradebook_ingest(spark, odd_dir)
+    same(want, jobs.ingested_cells(spark, stopped), want.columns, "ingest after a stop")
+
+
+def test_view_ingest_resumes_and_quarantines_each_file_once(spark, odd_dir, halves):
+    out = tempfile.mkdtemp(prefix="lectern-views-")
+    jobs.ingest_view_logs(spark, halves["early"], out)
+    jobs.ingest_view_logs(spark, odd_dir, out)
+    jobs.ingest_view_logs(spark, odd_dir, out)
     want = catalog.view_log_ingest(spark, odd_dir).drop("file_seq")
-    same(want, got, want.columns, "incremental view ingest")
-    bad = {r.log_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
-    audit = catalog.view_log_header_audit(spark, odd_dir)
-    assert bad == {r.log_id for r in audit.filter(~F.col("valid")).collect()}
-    assert bad
+    same(want, jobs.ingested_views(spark, out), want.columns, "incremental view ingest")
+    invalid = catalog.view_log_header_audit(spark, odd_dir).filter("not valid").drop("valid")
+    assert not invalid.isEmpty()
+    same(invalid, jobs.quarantined_view_logs(spark, out), invalid.columns, "quarantine")
 
 
 def test_media_summary_job_writes_audit_rejects_and_summary(spark, odd_dir):

@@ -1,4 +1,4 @@
-"""Streaming jobs end equal to the batch reports, across restarts and replays."""
+"""Streaming jobs end equal to the batch reports, whatever the order of arrival."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lectern.plans import catalog
 from lectern.sources.tables import Tables
-from lectern.streaming.arrivals import replay_arrivals
 from lectern.streaming.gradebook_stream import GradebookIngestStream, gradebook_ingest_stream
 from lectern.streaming.media_stream import MediaSummaryStream, media_summary_stream
 
@@ -20,47 +19,53 @@ def same(want, got, label):
     assert_same_rows(rows_of(spark_rows(want), want.columns), rows_of(spark_rows(got), want.columns), label)
 
 
-@pytest.fixture(scope="module")
-def small(odd_dir):
-    return odd_dir
-
-
-def test_media_stream_equals_batch(spark, small):
-    same(catalog.media_summary(spark, small), media_summary_stream(spark, small, slices=4), "media stream")
-
-
-def test_media_stream_restart_and_replayed_batch(spark, small):
-    tables = Tables(spark, small)
-    job = MediaSummaryStream(spark, tables.view_rows, tempfile.mkdtemp(prefix="lectern-ms-"))
-    manifest = tables.view_log_files
-    n = replay_arrivals(manifest, job.landing, slices=5, stop=2)
-    job.run(manifest.schema)
-    replay_arrivals(manifest, job.landing, slices=5, start=2)
-    job.run(manifest.schema)
-    assert n == 5
-    # A batch delivered again (same id) after a crash must not count twice.
-    job.process_batch(spark.read.parquet(f"{job.landing}/slice-00001"), 1)
-    same(catalog.media_summary(spark, small), job.result(), "media stream after restart")
-
-
-def test_media_stream_file_announced_twice(spark, small):
-    tables = Tables(spark, small)
-    job = MediaSummaryStream(spark, tables.view_rows, tempfile.mkdtemp(prefix="lectern-ms-"))
-    manifest = tables.view_log_files
-    job.process_batch(manifest, 0)
-    job.process_batch(manifest.filter(F.col("log_id") % 2 == 0), 1)
-    same(catalog.media_summary(spark, small), job.result(), "media stream with repeated files")
-
-
-def test_gradebook_stream_equals_batch_after_restart(spark, small):
-    same(catalog.gradebook_ingest(spark, small), gradebook_ingest_stream(spark, small, slices=3), "gradebook stream")
-    tables = Tables(spark, small)
-    job = GradebookIngestStream(spark, tables.gradebook_rows, tempfile.mkdtemp(prefix="lectern-gs-"))
-    manifest = tables.gradebook_files
-    replay_arrivals(manifest, job.landing, slices=4, stop=1)
-    job.run(manifest.schema)
-    replay_arrivals(manifest, job.landing, slices=4, start=1)
-    job.run(manifest.schema)
-    job.process_batch(spark.read.parquet(f"{job.landing}/slice-00000"), 0)
-    job.process_batch(manifest, 99)
-    same(catalog.gradebook_ingest(spark, small), job.result(), "gradebook stream after restart")
+def media_job(spark, tables):
+    root = tempfile.mkdtemp(prefix="lectern-ms-")
+    return MediaSummaryStream(spark, root, tables.view_log_files.schema, tables.view_rows.schema)
+
+
+def gradebook_job(spark, tables):
+    root = tempfile.mkdtemp(prefix="lectern-gs-")
+    return GradebookIngestStream(spark, root, tables.gradebook_files.schema, tables.gradebook_rows.schema)
+
+
+def test_replayed_arrivals_equal_batch(spark, odd_dir):
+    same(catalog.media_summary(spark, odd_dir), media_summary_stream(spark, odd_dir, slices=3), "media stream")
+    same(catalog.gradebook_ingest(spark, odd_dir), gradebook_ingest_stream(spark, odd_dir, slices=3), "gradebook stream")
+
+
+@pytest.mark.parametrize("manifest_first", [True, False])
+@pytest.mark.parametrize("make, files, rows, line, batch", [
+    (media_job, "view_log_files", "view_rows", "line_no", catalog.media_summary),
+    (gradebook_job, "gradebook_files", "gradebook_rows", "row_no", catalog.gradebook_ingest),
+])
+def test_exports_landing_in_parts_while_the_job_runs(spark, odd_dir, make, files, rows, line, batch, manifest_first):
+    tables = Tables(spark, odd_dir)
+    job = make(spark, tables)
+    manifest, records = getattr(tables, files), getattr(tables, rows)
+    odd_lines = F.col(line) % 2 == 1
+    landings = [
+        (manifest, job.landed_files),
+        (records.filter(odd_lines), job.landed_rows),
+        (records.filter(~odd_lines), job.landed_rows),
+        (records.filter(F.col(line) < 4), job.landed_rows),  # delivered again
+        (manifest, job.landed_files),  # announced again
+    ]
+    if not manifest_first:
+        landings = landings[1:]
+    for k, (df, folder) in enumerate(landings):
+        df.write.parquet(f"{folder}/part-{k}")
+        job.run()
+    same(batch(spark, odd_dir), job.result(), f"{files} in parts")
+
+
+def test_batch_delivered_again_after_a_stop_counts_once(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    job = gradebook_job(spark, tables)
+    landed = tables.gradebook_files.select(F.struct("*").alias("file")).unionByName(
+        tables.gradebook_rows.select(F.struct("*").alias("row")), allowMissingColumns=True
+    )
+    job.process_batch(landed, 0)
+    job.process_batch(landed, 0)
+    job.process_batch(landed, 1)
+    same(catalog.gradebook_ingest(spark, odd_dir), job.result(), "repeated batch")
