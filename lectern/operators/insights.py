@@ -156,6 +156,26 @@ def correlations(scores: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+def discrimination(scores: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per assignment, the correlation of its percentages with the same students' other work.
+
+    Only completed work counts (percentages neither null nor zero). A student's other work
+    is the plain mean over their other completed columns.
+    """
+    record = Window.partitionBy("gradebook_id", "row_no")
+    others = F.try_divide(F.sum("pct").over(record) - F.col("pct"), F.count("*").over(record) - 1)
+    pairs = (
+        scores.filter(F.col("pct") != 0)
+        .select("gradebook_id", "row_no", "col_ord", F.col("pct").alias("x"),
+                F.round(others, 9).alias("y"))
+        .filter("y is not null")
+    )
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y"))))
+    stats = pairs.groupBy("gradebook_id", "col_ord").agg(F.count("*").alias("n"), r.alias("r"))
+    return assignments.select("gradebook_id", "col_ord").join(stats, ["gradebook_id", "col_ord"], "left").na.fill(0, ["n"])
+
+
 def status_matrix(scores: DataFrame, assignments: DataFrame) -> DataFrame:
     """1 for missing work, 0.5 for excused, 0 for submitted (a zero is submitted)."""
     status = (

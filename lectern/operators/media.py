@@ -222,6 +222,24 @@ def report_export(summary: DataFrame) -> DataFrame:
     )
 
 
+def display_table(summary: DataFrame) -> DataFrame:
+    """The summary as a dashboard shows it: all four times as clock text."""
+    times = {"video_duration": "video_duration_s", "total_view_time": "total_view_time_s",
+             "avg_view_time": "avg_view_time_s", "avg_total_view_time": "avg_total_view_time_s"}
+    shown = {name: clock_text(seconds).alias(name) for name, seconds in times.items()}
+    return summary.select(
+        "course_id", "position", "row_kind", "media_title", shown.pop("video_duration"),
+        "unique_viewers", "avg_view_pct", "total_view_pct", *shown.values(),
+    )
+
+
+def weekly_summary(views: DataFrame) -> DataFrame:
+    """The media summary made afresh for each course and week of export (from Monday, UTC)."""
+    week = F.trunc(F.to_date("exported_at"), "week").alias("week_start")
+    per_week = media_summary(views.withColumn("course_id", F.struct("course_id", week)))
+    return per_week.select("course_id.*", *[c for c in per_week.columns if c != "course_id"])
+
+
 def top_viewed(summary: DataFrame, k: int = 5) -> DataFrame:
     """The k titles per course with most unique viewers, ties by natural position.
 

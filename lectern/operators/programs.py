@@ -163,23 +163,26 @@ def engagement_scorecard(courses: DataFrame, totals: DataFrame, summary: DataFra
     )
 
 
-def standing_candidates(records: DataFrame, first_student_row: int = FIRST_STUDENT_ROW) -> DataFrame:
-    """Student records carrying an ID, with the fields the standing keeps.
+def identified_students(records: DataFrame, first_student_row: int = FIRST_STUDENT_ROW) -> DataFrame:
+    """Student records carrying an ID, which is added as ``student_id``.
 
     ``records`` are distinct gradebook records joined to their files.
     """
-    sid = strip_ws(cell_under("fields", "header", "ID"))
     return (
         records.filter((F.col("row_no") >= first_student_row) & ~is_test_student("first_cell"))
-        .withColumn("student_id", sid)
+        .withColumn("student_id", strip_ws(cell_under("fields", "header", "ID")))
         .filter(F.col("student_id").isNotNull() & (F.col("student_id") != ""))
-        .select(
-            "course_id", "student_id",
-            F.col("first_cell").alias("student"),
-            "section",
-            plain_number(cell_under("fields", "header", "Current Score")).alias("current_score"),
-            "final_grade", "gradebook_id", "exported_at", "row_no",
-        )
+    )
+
+
+def standing_candidates(records: DataFrame, first_student_row: int = FIRST_STUDENT_ROW) -> DataFrame:
+    """Identified student records with the fields the standing keeps."""
+    return identified_students(records, first_student_row).select(
+        "course_id", "student_id",
+        F.col("first_cell").alias("student"),
+        "section",
+        plain_number(cell_under("fields", "header", "Current Score")).alias("current_score"),
+        "final_grade", "gradebook_id", "exported_at", "row_no",
     )
 
 

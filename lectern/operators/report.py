@@ -238,6 +238,36 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
     )
 
 
+def sheets(gb: Gradebooks) -> DataFrame:
+    """Every gradebook's report as a sheet: a row per position, a list element per column.
+
+    ``values``, ``texts`` and ``bands`` follow the cleaned columns in file order; the row at
+    position 0 holds the headers. Lists keep columns of equal name apart.
+    """
+    columns = (
+        gb.profile.filter("kept")
+        .groupBy("gradebook_id")
+        .agg(F.array_sort(F.collect_list(F.struct("col_ord", "header"))).alias("columns"))
+        .join(gb.files.select("gradebook_id", "course_id"), "gradebook_id")
+    )
+    content = F.struct("col_ord", F.struct("value", "text", "band"))
+    rows = (
+        gradebook_report(gb)
+        .groupBy("gradebook_id", "position")
+        .agg(F.max("row_title").alias("row_title"), F.map_from_entries(F.collect_list(content)).alias("cells"))
+        .join(columns, "gradebook_id")
+        .withColumn("cells", F.transform("columns", lambda c: F.try_element_at("cells", c["col_ord"])))
+        .select("course_id", "gradebook_id", "position", "row_title", F.col("cells.value").alias("values"),
+                F.col("cells.text").alias("texts"), F.col("cells.band").alias("bands"))
+    )
+    nothing = F.transform("columns", lambda c: F.lit(None).cast("string"))
+    headers = columns.select(
+        "course_id", "gradebook_id", F.lit(0).alias("position"), F.lit("Row Titles").alias("row_title"),
+        nothing.cast("array<double>").alias("values"), F.col("columns.header").alias("texts"), nothing.alias("bands"),
+    )
+    return headers.unionByName(rows)
+
+
 def wide_layout(report_rows: DataFrame, headers: list[str]) -> DataFrame:
     """One gradebook's report as the spreadsheet shows it: a row per position.
 

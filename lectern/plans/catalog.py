@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.operators import insights, media, programs, report, viewing
+from lectern.operators import audience, insights, media, programs, report, revisions, viewing
 from lectern.operators.gradebook import (
     Gradebooks,
     drop_empty_columns,
@@ -20,7 +20,7 @@ from lectern.operators.gradebook import (
     drop_test_students,
     ingest_cells,
 )
-from lectern.sources.tables import Tables
+from lectern.sources.tables import Tables, read_table
 
 # Filter choices used when a report is run without explicit parameters.
 DEFAULT_SECTION = "North"
@@ -512,3 +512,57 @@ def student_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's current score and grade across the exports of their course."""
     ctx = Context(spark, tables_dir)
     return programs.score_history(programs.standing_candidates(ctx.gb.records))
+
+
+def assignment_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assignment, how well its scores separate strong from weak students."""
+    gb = Context(spark, tables_dir).gb
+    return insights.discrimination(gb.scores, gb.assignments)
+
+
+def gradebook_report_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gradebook report in sheet layout, a row per position."""
+    return report.sheets(Context(spark, tables_dir).gb)
+
+
+def gradebook_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regrades, new scores, section moves and grade changes between successive exports."""
+    gb = Context(spark, tables_dir).gb
+    return revisions.cell_changes(gb.records, gb.files)
+
+
+# ---------------------------------------------------------------- further viewing views
+
+
+def media_summary_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The media summary with all four times as clock text."""
+    return media.display_table(Context(spark, tables_dir).summary)
+
+
+def media_summary_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The media summary per course and week of export."""
+    return media.weekly_summary(Context(spark, tables_dir).views)
+
+
+def media_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos split over titles that differ only in letter case or spacing."""
+    return audience.title_variants(Context(spark, tables_dir).views)
+
+
+def viewer_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in a course's sequence of videos the viewers stop watching."""
+    return audience.viewer_dropoff(Context(spark, tables_dir).views)
+
+
+def student_engagement_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current student's viewing time beside their score and final grade."""
+    ctx = Context(spark, tables_dir)
+    standing = programs.latest_standing(programs.standing_candidates(ctx.gb.records))
+    return audience.student_outcomes(ctx.views, read_table(spark, tables_dir, "roster"), standing)
+
+
+def unmatched_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers that can't be matched to a student, with the reason and their watch time."""
+    ctx = Context(spark, tables_dir)
+    standing = programs.latest_standing(programs.standing_candidates(ctx.gb.records))
+    return audience.unmatched_viewers(programs.viewer_engagement(ctx.views), read_table(spark, tables_dir, "roster"), standing)
