@@ -314,7 +314,7 @@ def unique_viewers(views: DataFrame) -> DataFrame:
 def view_ratio_histogram(views: DataFrame) -> DataFrame:
     """Records per tenth of the duration watched; ratios of 1 or more share bucket 10."""
     base = summary_input(views).filter(F.col("view_ratio").isNotNull())
-    bucket = F.when(F.col("view_ratio") >= 1, F.lit(10)).otherwise(F.floor(F.col("view_ratio") * 10)).cast("int")
+    bucket = F.when(F.col("view_ratio") >= 1, F.lit(10)).otherwise(F.floor(F.col("view_ratio") * 10)).cast("long")
     counts = base.groupBy("course_id", "media_name", bucket.alias("bucket")).agg(F.count("*").alias("records"))
     w = Window.partitionBy("course_id", "media_name")
     return counts.select(
