@@ -7,9 +7,8 @@ are numbered in file order. ``multiLine`` keeps quoted line breaks inside a
 cell, which also keeps each file in one task, so records keep their order.
 
 The result has the shape of the ``*_files`` / ``*_rows`` tables, so every
-report runs on freshly landed CSV files as well. One difference: the CSV
-reader cannot tell a record cut short from one ending in empty cells, so
-records read this way are never counted as truncated.
+report runs on freshly landed CSV files as well. Files may be of any width, and
+each record keeps its own number of cells, so truncated records stay visible.
 """
 
 from __future__ import annotations
@@ -18,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Widest record accepted; a file using the last slot stops the read, so
-# nothing is cut silently.
-DEFAULT_MAX_COLUMNS = 512
+# Holds a record's own text when it has more or fewer cells than the schema.
+_TEXT = "_text"
 
 
-def _read_positional(spark: SparkSession, paths: str | list[str], max_columns: int) -> DataFrame:
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
+def _read_cells(spark: SparkSession, paths: str | list[str], width: int) -> DataFrame:
+    """The records' first ``width`` cells as c0, c1, ..., and ``_cells_n``, their true number of cells."""
+    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType([*cells, T.StructField(_TEXT, T.StringType())]))
+        .option("columnNameOfCorruptRecord", _TEXT)
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
@@ -34,24 +34,21 @@ def _read_positional(spark: SparkSession, paths: str | list[str], max_columns: i
         .option("encoding", "UTF-8")
         .csv(paths)
     )
-    cells = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
-    last = F.col(f"c{max_columns - 1}")
-    guarded = F.when(last.isNull(), cells).otherwise(
-        F.raise_error(F.lit(f"a record has {max_columns} or more cells; raise max_columns"))
-    )
-    # Position of the record's last non-empty cell.
-    used = F.aggregate(
-        F.sequence(F.lit(1), F.lit(max_columns)),
-        F.lit(0),
-        lambda acc, i: F.when(F.get(cells, i - 1).isNotNull(), i).otherwise(acc),
-    )
-    return raw.select(
+    # Commas within quotes separate nothing; a doubled quote only closes and opens again.
+    commas = F.regexp_count(F.regexp_replace(_TEXT, '"[^"]*"', ""), F.lit(","))
+    return raw.withColumn("_cells_n", F.coalesce(commas + 1, F.lit(width)))
+
+
+def _read_positional(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per record with all its cells; a first pass finds the widest record."""
+    widest = _read_cells(spark, paths, 1).agg(F.max("_cells_n").alias("n"), F.count("c0")).first()["n"] or 1
+    cells = F.array(*[F.coalesce(f"c{i}", F.lit("")) for i in range(widest)])
+    return _read_cells(spark, paths, widest).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("_seq"),
-        guarded.alias("_cells"),
-        used.alias("_used"),
+        F.slice(cells, F.lit(1), F.col("_cells_n")).alias("fields"),
     )
 
 
@@ -62,7 +59,6 @@ def read_csv_exports(
     line_name: str,
     first_line: int,
     course_of: Column | None = None,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
     """(manifest, records) for CSV export files.
 
@@ -71,23 +67,11 @@ def read_csv_exports(
     modification time. Records are numbered from ``first_line`` after the
     header, in file order.
     """
-    raw = _read_positional(spark, paths, max_columns)
+    raw = _read_positional(spark, paths)
     order = Window.partitionBy("file_path").orderBy("_seq")
-    per_file = Window.partitionBy("file_path")
     numbered = raw.withColumn("_k", F.row_number().over(order) - 1).withColumn(
         id_name, F.xxhash64("file_path")
     )
-    # Spark's CSV reader returns empty cells and cells past a record's end
-    # alike as NULL, so records are padded to the header's width with empty
-    # cells (both are blank); a header keeps its own length.
-    width = F.max(F.when(F.col("_k") == 0, F.col("_used"))).over(per_file)
-    numbered = numbered.withColumn(
-        "fields",
-        F.transform(
-            F.slice("_cells", 1, F.when(F.col("_k") == 0, F.col("_used")).otherwise(F.greatest(width, F.col("_used")))),
-            lambda x: F.coalesce(x, F.lit("")),
-        ),
-    )
     course = course_of if course_of is not None else F.lit(None).cast("long")
     manifest = numbered.filter(F.col("_k") == 0).select(
         id_name,
@@ -103,13 +87,11 @@ def read_csv_exports(
     return manifest, records
 
 
-def read_gradebook_csvs(spark: SparkSession, paths: str | list[str], course_of: Column | None = None,
-                        max_columns: int = DEFAULT_MAX_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def read_gradebook_csvs(spark: SparkSession, paths: str | list[str], course_of: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Gradebook CSV files as (gradebook_files, gradebook_rows); rows count from 0."""
-    return read_csv_exports(spark, paths, "gradebook_id", "row_no", 0, course_of, max_columns)
+    return read_csv_exports(spark, paths, "gradebook_id", "row_no", 0, course_of)
 
 
-def read_view_log_csvs(spark: SparkSession, paths: str | list[str], course_of: Column | None = None,
-                       max_columns: int = DEFAULT_MAX_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def read_view_log_csvs(spark: SparkSession, paths: str | list[str], course_of: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Viewing-log CSV files as (view_log_files, view_rows); lines count from 1."""
-    return read_csv_exports(spark, paths, "log_id", "line_no", 1, course_of, max_columns)
+    return read_csv_exports(spark, paths, "log_id", "line_no", 1, course_of)

@@ -50,3 +50,15 @@ def test_gradebook_round_trip(spark):
     assert got == [["" if v is None else v for v in r] for r in G1_ROWS]
     means = {r.col_ord: r.incl_missing for r in assignment_means(Gradebooks(files, rows).scores).collect()}
     assert means[5] == 56 and means[6] == 58
+
+
+def test_wide_files_keep_every_cell_blank_or_not(spark):
+    folder = tempfile.mkdtemp(prefix="lectern-csv-")
+    header = ["a", "b", "c", "", "e, \"f\"", *[""] * 600, "last", ""]
+    lines = [["1", "", "3", "", "two\nlines", *[""] * 600, "x", ""], ["cut", "short"], ["9"] * 700]
+    write_csv(folder, "wide.csv", header, lines)
+    write_csv(folder, "narrow.csv", ["a", ""], [["1", "2"]])
+    files, rows = read_gradebook_csvs(spark, folder)
+    assert {r.file_name: r.header for r in files.collect()} == {"wide.csv": header, "narrow.csv": ["a", ""]}
+    wide = rows.join(files.filter("file_name = 'wide.csv'"), "gradebook_id", "left_semi")
+    assert [r.fields for r in wide.orderBy("row_no").collect()] == lines
