@@ -26,7 +26,6 @@ from lectern.sources.tables import Tables
 
 # Clusters per gradebook (fewer when a gradebook has fewer students).
 DEFAULT_K = 3
-DEFAULT_ITERATIONS = 10
 
 
 def profile_cells(gb: Gradebooks, gradebooks: DataFrame) -> DataFrame:
@@ -80,21 +79,31 @@ def update(cells: DataFrame, members: DataFrame, centroids: DataFrame) -> DataFr
     return fresh.unionByName(kept)
 
 
-def kmeans(cells: DataFrame, k: int = DEFAULT_K, iterations: int = DEFAULT_ITERATIONS) -> tuple[DataFrame, DataFrame]:
-    """Runs Lloyd's iterations for every gradebook at once; returns (members, centroids)."""
+def kmeans(cells: DataFrame, k: int = DEFAULT_K) -> tuple[DataFrame, DataFrame]:
+    """Runs Lloyd's iterations for every gradebook at once; returns (members, centroids).
+
+    Ends when no student changes cluster. Each change brings students nearer to their
+    centroids; where only rounding still moves them, the sum no longer falls, which ends it too.
+    """
     centroids = initial_centroids(cells, k).checkpoint()
     members = assign(cells, centroids).checkpoint()
-    for _ in range(iterations):
+    spread = float("inf")
+    while True:
         centroids = update(cells, members, centroids).checkpoint()
+        before = members.select("gradebook_id", "row_no", F.col("cluster").alias("was"))
         members = assign(cells, centroids).checkpoint()
-    return members, centroids
+        now = members.join(before, ["gradebook_id", "row_no"]).agg(
+            F.count_if(F.col("cluster") != F.col("was")).alias("moved"), F.sum("d2").alias("spread")
+        ).first()
+        if not now["moved"] or now["spread"] >= spread * (1 - 1e-12):
+            return members, centroids
+        spread = now["spread"]
 
 
-def cluster_students(gb: Gradebooks, gradebooks: DataFrame, k: int = DEFAULT_K,
-                     iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+def cluster_students(gb: Gradebooks, gradebooks: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Cluster label, distance and cluster summary per student of the given gradebooks."""
     cells = profile_cells(gb, gradebooks).checkpoint()
-    members, centroids = kmeans(cells, k, iterations)
+    members, centroids = kmeans(cells, k)
     cmean = centroids.groupBy("gradebook_id", "cluster").agg(F.avg("c").alias("cluster_mean_pct"))
     order = Window.partitionBy("gradebook_id").orderBy("cluster_mean_pct", "cluster")
     relabel = cmean.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.clock import clock_is_valid, clock_seconds
-from lectern.functions.text import cell
+from lectern.functions.text import blank_to_null
 
 # The columns a viewing log must have, in report order.
 REQUIRED_VIEW_COLUMNS = ["Media Name", "Duration", "User Name", "Total View Time", "Average View Time"]
@@ -73,19 +73,19 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
     broadcast, Spark can split the join's tasks of one very large file.
     """
     files = valid_view_files(view_log_files)
-    joined = view_rows.select("log_id", "line_no", "fields").join(files, "log_id")
-    typed = joined.select(
+    picked = view_rows.select("log_id", "line_no", "fields").join(files, "log_id").select(
         "course_id",
         "log_id",
         "line_no",
         "file_seq",
         "exported_at",
         "received_at",
-        *[cell("fields", F.col(f"pos_{n}") - 1, blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
+        *[F.get("fields", F.col(f"pos_{n}") - 1).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
     # Copies of a record are identical, so a distinct over all columns removes
     # them; partitioned by their key, they meet without a further shuffle.
-    return typed.repartition("log_id", "line_no").distinct()
+    records = picked.repartition("log_id", "line_no").distinct()
+    return records.withColumns({n: blank_to_null(n, blank_tokens) for n in VIEW_TEXT_COLUMNS})
 
 
 def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:

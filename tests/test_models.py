@@ -20,7 +20,7 @@ def test_fail_risk_beats_chance_on_held_out_courses(spark):
     assert scored.count() == scored.select("gradebook_id", "row_no").distinct().count()
 
 
-def _lloyd(points: dict[int, np.ndarray], k: int, iterations: int):
+def _lloyd(points: dict[int, np.ndarray], k: int):
     ids = sorted(points)
     means = {i: points[i].mean() for i in ids}
     order = sorted(ids, key=lambda i: (means[i], i))
@@ -37,7 +37,9 @@ def _lloyd(points: dict[int, np.ndarray], k: int, iterations: int):
         return out
 
     members = assign()
-    for _ in range(iterations):
+    before = None
+    while members != before:
+        before = members
         for c in list(cents):
             group = [points[i] for i in ids if members[i] == c]
             if group:
@@ -57,9 +59,9 @@ def test_kmeans_matches_brute_force(spark):
             v = np.round(centre + rng.normal(0, 8, n_cols), 3)
             pts[r] = v
             rows += [(gid, r, c, float(v[c])) for c in range(n_cols)]
-        expected[gid] = _lloyd(pts, 3, 5)
+        expected[gid] = _lloyd(pts, 3)
     cells = spark.createDataFrame(rows, "gradebook_id long, row_no long, col_ord int, x double")
-    members, _ = score_clusters.kmeans(cells, 3, 5)
+    members, _ = score_clusters.kmeans(cells, 3)
     got = {(r.gradebook_id, r.row_no): r.cluster for r in members.collect()}
     for gid, m in expected.items():
         for r, c in m.items():

@@ -5,9 +5,13 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from lectern.operators.viewing import ingest_view_records
 from lectern.plans import catalog
 
+from fixtures import VIEW_HEADER
+
 QUERIES = [n for n, f in inspect.getmembers(catalog, inspect.isfunction)
            if f.__module__ == catalog.__name__ and not n.startswith("_")]
 
@@ -37,3 +41,31 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = physical_plan(catalog.gradebook_students(spark, sf001))
     assert "PushedFilters: [IsNotNull(gradebook_id)" in plan or "PushedFilters: [IsNotNull" in plan
+
+
+def test_join_tasks_of_one_large_viewing_log_are_split(spark):
+    # Nearly all of these made-up records belong to one log.
+    files = spark.range(50).select(
+        F.col("id").alias("log_id"), F.lit(1).alias("course_id"), F.current_timestamp().alias("exported_at"),
+        F.current_timestamp().alias("received_at"), F.array(*map(F.lit, VIEW_HEADER)).alias("header"),
+    )
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 50 == 0, F.col("id") % 47).otherwise(F.lit(7)).alias("log_id"), F.col("id").alias("line_no"),
+        F.array(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(n)), 256) for n in VIEW_HEADER]).alias("fields"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        records = ingest_view_records(files, rows)
+        assert len(records.collect()) == 200_000
+        assert "skew=true" in physical_plan(records)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
