@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 ROUNDS = 6
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+"
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+#: A country code or brackets mark any number as a phone number; without them, only codes from 200 up do.
+PHONES = [
+    r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}",
+    r"(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}",
+    r"1[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"1?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+]
+PHONE = rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SECURITY_NUMBER = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)"
@@ -110,12 +117,23 @@ def card(value: Column, key: Column) -> Column:
 
 
 def phone(value: Column, key: Column) -> Column:
-    """Area and exchange codes stay between 200 and 999; the country code stays."""
+    """The country code stays. Numbers whose area and exchange codes are both from 200 up, as real ones are, stay so."""
     digits = F.right(digits_of(value), F.lit(10))
     area, exchange, line = (F.substring(digits, *span).cast("long") for span in ((1, 3), (4, 3), (7, 4)))
-    new = permuted(((area - 200) * 800 + exchange - 200) * 10_000 + line, F.lit(640_000), F.lit(10_000), key)
+    real = (area >= 200) & (exchange >= 200)
+    place = (
+        F.when(real, (area - 200) * 800 + exchange - 200)
+        .when(area < 200, area * 1000 + exchange)
+        .otherwise(200_000 + (area - 200) * 200 + exchange)
+    )
+    new = permuted(place * 10_000 + line, F.when(real, 640_000).otherwise(360_000), F.lit(10_000), key)
     codes = whole(new, 10_000)
-    text = F.concat((whole(codes, 800) + 200).cast("string"), (codes % 800 + 200).cast("string"), padded(new % 10_000, 4))
+    new_codes = (
+        F.when(real, (whole(codes, 800) + 200) * 1000 + codes % 800 + 200)
+        .when(codes < 200_000, codes)
+        .otherwise((whole(codes - 200_000, 200) + 200) * 1000 + codes % 200)
+    )
+    text = F.concat(padded(new_codes, 6), padded(new % 10_000, 4))
     return refilled(value, F.concat(F.when(F.length(digits_of(value)) == 11, F.lit("1")).otherwise(F.lit("")), text))
 
 

@@ -1,6 +1,7 @@
 """Operators against brute-force versions, on small rows with nulls, ties and repeated rows."""
 
 import random
+import re
 
 import numpy as np
 
@@ -82,6 +83,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert days.distinct().count() == 73049
 
 
+def pseudonymous(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in pseudonyms.pseudonymise(docs, "a key").orderBy("doc_id").collect()]
+
+
+def test_marked_phone_numbers_may_have_any_codes(spark):
+    """All numbers are made up for the test."""
+    texts = ["+1 (017) 555-7713", "(017) 555-7713", "1-017-555-7713", "+10175557713", "+1 (212) 055-7713", "+1 (212) 555-7713", "212-555-7713"]
+    new = pseudonymous(spark, texts)
+    assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts]
+    numbers = [re.sub(r"\D", "", t)[-10:] for t in new]
+    assert len(set(numbers[:4])) == 1 and numbers[5] == numbers[6] and len(set(numbers)) == 3
+    assert not set(numbers) & {re.sub(r"\D", "", t)[-10:] for t in texts}
+    assert pseudonymous(spark, ["017-555-7713"]) == ["017-555-7713"]
+    codes = [f"+1 ({area:03}) {exchange:03}-0000" for area in range(0, 1000, 9) for exchange in range(0, 1000, 9)]
+    assert len(set(pseudonymous(spark, codes))) == len(codes)
+
+
 def test_blocks_of_a_transcript_decode_like_one_pass():
     rng = np.random.default_rng(0)
     model = transcripts.TurnModel(np.log(rng.dirichlet(np.ones(6), 7)), np.log(rng.dirichlet(np.ones(transcripts.SYMBOLS), 6)))
