@@ -33,8 +33,15 @@ PHONE = rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SECURITY_NUMBER = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, SECURITY_NUMBER, DATE, CARD])
+OTHERS = "|".join([EMAIL, PHONE, ADDRESS, SECURITY_NUMBER, DATE])
+#: A row of digit groups that may hold card numbers among other numbers; very long rows are taken in pieces.
+GROUP = r"\d++(?!-?[^\W\d])"
+CARDS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP}){{0,999}}+"
+#: How a card number may begin a row, likeliest first: unbroken, or so many digits in groups of three or more.
+CARD_LAYOUTS = [r"^\d{13,19}(?!\d)[ -]?"] + [
+    rf"^(?=\d{{4}})\d(?:(?:[ -](?=\d{{3}}))?\d){{{digits - 1}}}(?!\d)[ -]?" for digits in (16, 15, 14, 19, 13, 18, 17)
+]
+PERSONAL = f"{OTHERS}|{CARDS}"
 #: Days from 1900-01-01 to 2099-12-31: 73,049, which is 17 x 4,297.
 FIRST_DAY, DAY_LIMITS = "1900-01-01", (17, 4297)
 
@@ -104,6 +111,12 @@ def check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def is_card(value: Column) -> Column:
+    digits = digits_of(value)
+    body = F.left(digits, F.length(digits) - 1)
+    return F.length(digits).between(13, 19) & (check_digit(body) == F.right(digits, F.lit(1)))
+
+
 def card(value: Column, key: Column) -> Column:
     """The first digit, which names the kind of issuer, stays; the check digit follows the others."""
     digits = digits_of(value)
@@ -112,8 +125,29 @@ def card(value: Column, key: Column) -> Column:
     high = F.pow(F.lit(10), inner - whole(inner, 2)).cast("long")
     number = F.substr(digits, F.lit(2), inner).cast("long")
     body = F.concat(F.left(digits, F.lit(1)), padded(permuted(number, high, low, key), inner))
-    valid = check_digit(F.left(digits, inner + 1)) == F.right(digits, F.lit(1))
-    return F.when(valid, refilled(value, F.concat(body, check_digit(body)))).otherwise(value)
+    return F.when(is_card(value), refilled(value, F.concat(body, check_digit(body)))).otherwise(value)
+
+
+def cards(row: Column, key: Column) -> Column:
+    """A row of digit groups with its card numbers replaced; an expiry date or security code beside them stays.
+
+    Where no card number stands among the groups, the whole row may be one in unusual groups.
+    """
+
+    def step(now: Column, _: Column) -> Column:
+        starts = F.array(*[F.regexp_extract(now["rest"], layout, 0) for layout in CARD_LAYOUTS])
+        group = F.regexp_extract(now["rest"], r"^\d+[ -]?", 0)
+        taken = F.coalesce(F.get(F.filter(starts, is_card), F.lit(0)), group)
+
+        def after(x: Column) -> Column:
+            rest = F.substr(now["rest"], F.length(x) + 1)
+            return F.struct(F.concat(now["text"], card(x, key)).alias("text"), rest.alias("rest"))
+
+        return F.get(F.transform(F.array(taken), after), F.lit(0))
+
+    groups = F.regexp_extract_all(row, F.lit(r"\d+"), F.lit(0))
+    new = F.aggregate(groups, F.struct(F.lit("").alias("text"), row.alias("rest")), step, lambda now: now["text"])
+    return F.get(F.transform(F.array(new), lambda x: F.when(x == row, card(row, key)).otherwise(x)), F.lit(0))
 
 
 def phone(value: Column, key: Column) -> Column:
@@ -177,7 +211,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.contains("/"), date(value, key, "MM/dd/yyyy"))
         .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), date(value, key, "dd.MM.yyyy"))
         .when(value.rlike(rf"^{PHONE}$"), phone(value, key))
-        .otherwise(card(value, key))
+        .otherwise(cards(value, key))
     )
 
 

@@ -101,6 +101,24 @@ def test_marked_phone_numbers_may_have_any_codes(spark):
     assert len(set(pseudonymous(spark, codes))) == len(codes)
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    """All numbers are made up for the test."""
+    number = "4111111111111111"
+    (new,) = pseudonymous(spark, [number])
+    spaced, new_spaced = (" ".join(n[i : i + 4] for i in range(0, 16, 4)) for n in (number, new))
+    around = ["{} 12/25", "{} 123", "{} 1225", "{} 12-a", "12 {}", "7 {} 123", "{} {}", "{} 3rd", "{} 555 12", "{} on 10"]
+    for old_card, new_card in ((number, new), (spaced, new_spaced)):
+        assert pseudonymous(spark, [t.format(old_card, old_card) for t in around]) == [t.format(new_card, new_card) for t in around]
+    amex, mail, day, odd, pairs = pseudonymous(
+        spark, ["3782 822463 10005 1234", f"{spaced} 77@example.com", f"{spaced} 2024-02-29", "41111111 11111111", "41 11 11 11 11 11 11 11"]
+    )
+    assert amex.endswith(" 1234") and "822463" not in amex and mail.startswith(new_spaced) and mail.endswith(".invalid")
+    assert day.startswith(new_spaced) and "2024-02-29" not in day
+    assert odd.replace(" ", "") == pairs.replace(" ", "") == new
+    numbers = " ".join(["12"] * 5000)
+    assert pseudonymous(spark, [numbers, "1" * 5000]) == [numbers, "1" * 5000]
+
+
 def test_blocks_of_a_transcript_decode_like_one_pass():
     rng = np.random.default_rng(0)
     model = transcripts.TurnModel(np.log(rng.dirichlet(np.ones(6), 7)), np.log(rng.dirichlet(np.ones(transcripts.SYMBOLS), 6)))
