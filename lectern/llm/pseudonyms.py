@@ -10,7 +10,8 @@ which. E-mail addresses have no such limit; a keyed hash takes the place of the
 and the domain.
 
 What only looks like one of these stays as it is: card numbers with a wrong check
-digit, addresses with a part over 255, days that no calendar has.
+digit, addresses with a part over 255, days that no calendar has. A date with slashes is
+read as month/day/year, and as day/month/year where the first gives no day.
 
 Defined results: a null text stays null. Texts without personal data stay as they are.
 """
@@ -32,7 +33,7 @@ PHONES = [
 PHONE = rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SECURITY_NUMBER = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?:(?=T\d\d)|(?![\w/-]|\.\d))"
 OTHERS = "|".join([EMAIL, PHONE, ADDRESS, SECURITY_NUMBER, DATE])
 #: A row of digit groups that may hold card numbers among other numbers; very long rows are taken in pieces.
 GROUP = r"\d++(?!-?[^\W\d])"
@@ -191,9 +192,31 @@ def address(value: Column, key: Column) -> Column:
 
 
 def date(value: Column, key: Column, pattern: str) -> Column:
-    day = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
-    new = permuted(F.datediff(day, F.lit(FIRST_DAY).cast("date")), F.lit(DAY_LIMITS[0]), F.lit(DAY_LIMITS[1]), key)
-    return F.coalesce(F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), pattern), value)
+    """Null where ``value`` is no day in this pattern.
+
+    Days up to the 12th stay up to it and later ones after it, so a date that can only be
+    day/month/year still can only be that, and never equals another's month/day/year.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def late(number: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, number.cast("int"))) > 12
+
+    def moved(number: Column) -> Column:
+        return permuted(number, F.lit(DAY_LIMITS[0]), F.lit(DAY_LIMITS[1]), key)
+
+    def step(now: Column, _: Column) -> Column:
+        fits = late(now["number"]) == now["late"]
+        return F.struct(F.when(fits, now["number"]).otherwise(moved(now["number"])).alias("number"), now["late"].alias("late"))
+
+    def walked(number: Column) -> Column:
+        """Permuted until on the same side of the 12th again, which takes two or three turns as a rule."""
+        start = F.struct(moved(number).alias("number"), late(number).alias("late"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(100)), start, step, lambda now: now["number"])
+
+    number = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first).cast("long")
+    new = F.get(F.transform(F.array(number), lambda n: F.when(n.isNotNull(), walked(n))), F.lit(0))
+    return F.date_format(F.date_add(first, new.cast("int")), pattern)
 
 
 def email(value: Column, key: Column) -> Column:
@@ -207,9 +230,9 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.when(value.contains("@"), email(value, key))
         .when(value.rlike(rf"^{ADDRESS}$"), address(value, key))
         .when(value.rlike(rf"^{SECURITY_NUMBER}$"), security_number(value, key))
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date(value, key, "yyyy-MM-dd"))
-        .when(value.contains("/"), date(value, key, "MM/dd/yyyy"))
-        .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), date(value, key, "dd.MM.yyyy"))
+        .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.coalesce(date(value, key, "yyyy-MM-dd"), value))
+        .when(value.contains("/"), F.coalesce(date(value, key, "MM/dd/yyyy"), date(value, key, "dd/MM/yyyy"), value))
+        .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), F.coalesce(date(value, key, "dd.MM.yyyy"), value))
         .when(value.rlike(rf"^{PHONE}$"), phone(value, key))
         .otherwise(cards(value, key))
     )

@@ -119,6 +119,18 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
     assert pseudonymous(spark, [numbers, "1" * 5000]) == [numbers, "1" * 5000]
 
 
+def test_dates_are_read_in_either_order_and_before_a_time(spark):
+    iso, stamp, month_first, day_first, dotted, *rest = pseudonymous(
+        spark, ["2024-12-31", "2024-12-31T10:15:00Z", "12/31/2024", "31/12/2024", "31.12.2024", "30/02/2024", "13/13/2024", "2023-02-30T10:15"]
+    )
+    year, month, day = iso.split("-")
+    assert iso != "2024-12-31" and stamp == f"{iso}T10:15:00Z" and dotted == f"{day}.{month}.{year}"
+    assert (month_first, day_first) == (f"{month}/{day}/{year}", f"{day}/{month}/{year}")
+    assert rest == ["30/02/2024", "13/13/2024", "2023-02-30T10:15"]
+    days = [f"{a:02}/{b:02}/2001" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    assert len(set(pseudonymous(spark, days))) == len(days)
+
+
 def test_blocks_of_a_transcript_decode_like_one_pass():
     rng = np.random.default_rng(0)
     model = transcripts.TurnModel(np.log(rng.dirichlet(np.ones(6), 7)), np.log(rng.dirichlet(np.ones(transcripts.SYMBOLS), 6)))
