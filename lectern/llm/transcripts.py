@@ -5,7 +5,9 @@ text. Lines are seen by their speaker marker ("Q:", "**Assistant**:"), by whethe
 open a part, end in a question mark, and by their length. Hidden behind each line are a
 role and whether a turn begins or goes on. The likeliest roles are found by Viterbi's
 algorithm over the whole transcript, so that lines without a marker get theirs from
-what stands around them. Turns are then rendered alike, without their markers.
+what stands around them. Turns are then rendered alike, without their markers. A word
+before a colon is taken for a marker to remove only if it's a usual speaker name or
+opens several lines of the transcript; "Note:" in a single line is text.
 
 Best paths compose: for a block of parts it's enough to know the best score from each
 state before it to each state at its end. So the blocks of a long transcript are
@@ -19,7 +21,8 @@ turn ends with its part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +40,7 @@ SPEAKERS = {
 }
 KIND = {name: kind for kind, role in enumerate(ROLES, 1) for name in SPEAKERS[role].split()}
 OTHER_SPEAKER = len(ROLES) + 1
-MARKER = regex.compile(r"\s*[#*>\[(<|]*\s*(\p{L}[\p{L}\p{N}_]{0,15})\s*[\])*>|]*\s*:[*]*\s*")
+MARKER = regex.compile(r"\s*[#*>\[(<|]*\s*(\p{L}[\p{L}\p{N}_]{0,15})\s*[\])*>|]*\s*:(?!//)[*]*\s*")
 SYMBOLS = (OTHER_SPEAKER + 1) * 2 * 2 * 3
 #: Two states for each role: a turn begins, a turn goes on. One more stands before the transcript.
 STATES, BEFORE = 2 * len(ROLES), 2 * len(ROLES)
@@ -64,6 +67,12 @@ def symbols(text: str | None) -> list[int]:
     return out
 
 
+def other_names(texts: list[str]) -> Counter[str]:
+    """How many lines open with each name that is no usual speaker's."""
+    markers = (MARKER.match(line) for text in texts for line in text.split("\n"))
+    return Counter(name for marker in markers if marker and (name := marker[1].lower()) not in KIND)
+
+
 def fit(turns: DataFrame, id_col: str = "conv_id", part_col: str = "turn", role_col: str = "role", text_col: str = "text", max_turns: int = MAX_TURNS) -> TurnModel:
     """A model from transcripts whose parts are turns of a known role; takes ``max_turns`` of them at most."""
     rows = (
@@ -124,11 +133,19 @@ def best_path(model: TurnModel, seen: list[int], before: int, last: int) -> list
     return path[::-1]
 
 
-def rendered(text: str | None, states: list[int]) -> Iterator[tuple[str, str]]:
-    """The role and text of each turn of a part; a marker goes where a turn begins."""
+def without_marker(line: str, names: Collection[str]) -> str:
+    marker = MARKER.match(line)
+    return line[marker.end() :] if marker and ((name := marker[1].lower()) in KIND or name in names) else line
+
+
+def rendered(text: str | None, states: list[int], names: Collection[str] = ()) -> Iterator[tuple[str, str]]:
+    """The role and text of each turn of a part; a marker goes where a turn begins.
+
+    ``names`` are the transcript's own speakers, besides the usual ones.
+    """
     turn: list[str] = []
     for line, state, after in zip((text or "").split("\n"), states, [*states[1:], 0]):
-        turn.append(line if turn or state % 2 else MARKER.sub("", line, count=1) if MARKER.match(line) else line)
+        turn.append(line if turn or state % 2 else without_marker(line, names))
         if after % 2 == 0:
             role = ROLES[state // 2]
             yield role, f"<|{role}|>\n" + "\n".join(turn)
@@ -147,40 +164,47 @@ def recover_turns(parts: DataFrame, model: TurnModel, id_col: str = "conv_id", p
     def seen_in(items: list) -> list[int]:
         return [symbol for x in items for symbol in symbols(x["text"])]
 
-    @F.pandas_udf("array<double>")
-    def scores(items: pd.Series) -> pd.Series:
-        return pd.Series([block_scores(model, seen_in(x)).ravel() for x in items])
+    @F.pandas_udf("struct<scores: array<double>, names: array<struct<name: string, lines: long>>>")
+    def summary(items: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({
+            "scores": [block_scores(model, seen_in(x)).ravel() for x in items],
+            "names": [[{"name": name, "lines": n} for name, n in other_names([part["text"] for part in x]).items()] for x in items],
+        })
 
-    @F.pandas_udf("array<struct<block: long, before: int, last: int>>")
+    @F.pandas_udf("array<struct<block: long, before: int, last: int, names: array<string>>>")
     def ends(chains: pd.Series) -> pd.Series:
         def of(chain: list) -> list[dict]:
             found = block_ends([np.reshape(x["scores"], (STATES + 1, STATES)) for x in chain])
-            return [{"block": x["block"], "before": a, "last": b} for x, (a, b) in zip(chain, found)]
+            lines: Counter[str] = Counter()
+            for x in chain:
+                lines.update({name["name"]: name["lines"] for name in x["names"]})
+            own = [[name["name"] for name in x["names"] if lines[name["name"]] > 1] for x in chain]
+            return [{"block": x["block"], "before": a, "last": b, "names": names} for x, (a, b), names in zip(chain, found, own)]
 
         return pd.Series([of(chain) for chain in chains])
 
     @F.pandas_udf("array<struct<part: long, turn: int, role: string, text: string>>")
-    def turns(items: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
-        def of(block: list, a: int, b: int) -> list[dict]:
-            path, out = iter(best_path(model, seen_in(block), a, b)), []
+    def turns(items: pd.Series, before: pd.Series, last: pd.Series, names: pd.Series) -> pd.Series:
+        def of(block: list, a: int, b: int, own: Collection[str]) -> list[dict]:
+            path, speakers, out = iter(best_path(model, seen_in(block), a, b)), set(own), []
             for x in block:
                 states = [next(path) for _ in x["text"].split("\n")]
-                out += [{"part": x["part"], "turn": n, "role": r, "text": t} for n, (r, t) in enumerate(rendered(x["text"], states))]
+                out += [{"part": x["part"], "turn": n, "role": r, "text": t} for n, (r, t) in enumerate(rendered(x["text"], states, speakers))]
             return out
 
-        return pd.Series([of(*x) for x in zip(items, before, last)])
+        return pd.Series([of(*x) for x in zip(items, before, last, names)])
 
-    chain = F.sort_array(F.collect_list(F.struct("block", "scores")))
+    chain = F.sort_array(F.collect_list(F.struct("block", "found.scores", "found.names")))
     known = (
-        blocks.select("id", "block", scores("items").alias("scores"))
+        blocks.select("id", "block", summary("items").alias("found"))
         .groupBy("id")
         .agg(chain.alias("chain"))
         .select(F.col("id").alias("known_id"), F.explode(ends("chain")).alias("end"))
-        .select("known_id", F.col("end.block").alias("known_block"), "end.before", "end.last")
+        .select("known_id", F.col("end.block").alias("known_block"), "end.before", "end.last", "end.names")
     )
     same = F.col("id").eqNullSafe(F.col("known_id")) & (F.col("block") == F.col("known_block"))
     return (
         blocks.join(known, same)
-        .select(F.col("id").alias("transcript_id"), F.explode(turns("items", "before", "last")).alias("found"))
+        .select(F.col("id").alias("transcript_id"), F.explode(turns("items", "before", "last", "names")).alias("found"))
         .select("transcript_id", "found.*")
     )

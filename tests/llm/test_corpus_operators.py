@@ -142,6 +142,17 @@ def test_blocks_of_a_transcript_decode_like_one_pass():
     assert joined == transcripts.best_path(model, seen, *whole)
 
 
+def test_only_speaker_names_are_removed(spark):
+    """The chat turns are made up for the test."""
+    texts = ["User: hello", "Note: back up first", "https://example.com", "Ada: yes", "**Assistant**: fine", *["go on"] * 70, "https://example.org", "Ada: no"]
+    model = transcripts.TurnModel(np.zeros((7, 6)), np.zeros((6, transcripts.SYMBOLS)))
+    rows = [("a", i, t) for i, t in enumerate(texts)] + [("b", 0, "Ada: once")]
+    found = transcripts.recover_turns(spark.createDataFrame(rows, "conv_id string, turn long, text string"), model)
+    text = {(r.transcript_id, r.part): r.text.split("\n", 1)[1] for r in found.collect()}
+    assert [text["a", i] for i in (0, 1, 2, 3, 4, 75, 76)] == ["hello", texts[1], texts[2], "yes", "fine", texts[75], "no"]
+    assert text["b", 0] == "Ada: once"
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 8))
