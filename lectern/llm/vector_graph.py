@@ -8,7 +8,7 @@ blocks.
 
 A query's beam is widened while its worst hit is still close enough to link. The
 beam that all queries start with is widened until an audit passes: for some vectors of
-the shard, the hits are held against a comparison with the whole shard. The cosine of
+the shard, each one's hits are held against a comparison with the whole shard. The cosine of
 every hit is computed anew in double precision, and hits below the threshold go.
 
 Each shard and block passes on link counts, and only those links that join parts not
@@ -154,12 +154,20 @@ class SmallWorldGraph:
             beam *= 4
 
     def audited_beam(self, least: float, beam: int = 16) -> int:
-        """The narrowest beam, doubled from ``beam``, that finds what comparing with every vector finds."""
+        """The narrowest beam, doubled from ``beam``, that finds what comparing with every vector finds.
+
+        Recall is averaged over vectors, not hits, so a large group of near copies can't hide
+        what others miss. Vectors that hit only themselves are averaged apart for the same reason.
+        """
         sample = self.vectors[:: max(1, len(self.vectors) // AUDITED)]
-        true = int((sample @ self.vectors.T >= least).sum())
+        true = (sample @ self.vectors.T >= least).sum(axis=1)
+        linked = true > 1
         while beam < len(self.vectors):
-            found = sum(len(rows) for rows, _ in self.close_to(sample, least, beam))
-            if found >= AUDIT_RECALL * true:
+            found = np.zeros(len(sample), dtype=np.int64)
+            for rows, _ in self.close_to(sample, least, beam):
+                found += np.bincount(rows, minlength=len(sample))
+            recall = (found - linked) / np.maximum(true - linked, 1)  # a hit on itself is no link
+            if all(recall[part].mean() >= AUDIT_RECALL for part in (linked, ~linked) if part.any()):
                 return beam
             beam *= 2
         return beam

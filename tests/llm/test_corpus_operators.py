@@ -165,3 +165,18 @@ def test_near_vectors_match_all_pairs(spark):
         links = sum(j != i and label[i] == label[j] and unit[i] @ unit[j] >= 0.98 for j in unit) if i in unit else 0
         assert found[i].n_links == links, i
     assert found[200].component_id == found[0].component_id and found[203].kept
+
+
+def test_a_large_group_does_not_hide_missed_links():
+    rng = np.random.default_rng(7)
+    group = rng.normal(size=(1, 32)) + rng.normal(scale=0.01, size=(300, 32))
+    pairs = np.repeat(rng.normal(size=(150, 32)), 2, axis=0) + rng.normal(scale=0.01, size=(300, 32))
+
+    class MissesPairs(vector_graph.SmallWorldGraph):
+        def close_to(self, queries, least, beam):
+            """All hits, but from outside the group only those on the query itself while the beam is narrow."""
+            row, found = np.nonzero(queries @ self.vectors.T >= least)
+            kept = (beam >= 64) | (found < 300) | (queries[row] == self.vectors[found]).all(axis=1)
+            yield row[kept], found[kept]
+
+    assert MissesPairs(vector_graph.unit(np.vstack([group, pairs]))).audited_beam(0.98) == 64
