@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from lectern.session import work_root
@@ -11,3 +13,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared checkpoint folder and read from there."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows as a compressed table in the shared checkpoint folder, for large results."""
+    path = f"{work_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,10 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import byte_bpe, line_dedup, line_quality, pseudonyms, simhash_index, source_mix, token_counts, vector_graph
+from lectern.llm import (
+    byte_bpe,
+    collocations,
+    line_dedup,
+    line_quality,
+    piece_bpe,
+    pseudonyms,
+    simhash_index,
+    source_mix,
+    target_sampling,
+    token_counts,
+    vector_graph,
+)
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-UNIGRAM_PIECES = "piece_bpe_32k.model"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,7 +57,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under the 32,000-piece vocabulary."""
-    pieces = token_counts.read_pieces(spark, f"{os.environ['TOKENIZER_DIR']}/{UNIGRAM_PIECES}")
+    pieces = token_counts.read_pieces(spark, f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
     return table(spark, folder, "documents").select("doc_id", token_counts.token_count(F.col("text"), pieces).alias("n_tokens"))
 
 
@@ -57,3 +69,18 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with pseudonyms, under the key in $PSEUDONYM_KEY or else a key for trials."""
     key = os.environ.get("PSEUDONYM_KEY", "trial key")
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 2,000 phrases of two to four words in every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the benchmark's distribution."""
+    return target_sampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    model = piece_bpe.read_model(spark, f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    return piece_bpe.token_report(table(spark, folder, "documents"), model)
