@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Characters of text whose words are looked up together, and characters of words that are remembered.
 BLOCK_CHARS = 1 << 20
-REMEMBERED_CHARS = 1 << 25
+REMEMBERED_CHARS = 1 << 22
 #: Rows whose results are handed over at a time, as those of a whole batch could fill the memory.
 ROWS_AT_ONCE = 512
 NO_RANK = np.iinfo(np.int32).max
@@ -158,11 +158,16 @@ class MergeTable:
         return at[kept], new[kept]
 
 
+@lru_cache(maxsize=2)
+def processor(model_file: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model_file)
+
+
 class PieceEncoder:
     """Encodes texts and remembers the ids of their words."""
 
     def __init__(self, model_file: bytes):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+        self.model = processor(model_file)
         self.table = MergeTable(self.model)
         self._forget()
 
@@ -251,7 +256,7 @@ def decode_ids(ids: Column, model_file: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder(model_file).model
+        model = processor(model_file)
         for batch in _slices(batches):
             yield pd.Series([None if x is None else model.decode(x.tolist()) if len(x) else "" for x in batch], dtype=object)
 
