@@ -25,7 +25,8 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ TOP = 2000
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
+#: Parts in which a language's phrases are ranked before they are ranked together.
+PARTS = 64
 #: Bytes of text in a block of the relation, and size of the table of frequent phrases.
 BLOCK_BYTES = 1 << 22
 FILTER_BITS = 1 << 26
@@ -50,7 +53,7 @@ BLANKED = bytes.maketrans(PIECE_ENDS + b"\t", b"." * len(PIECE_ENDS) + b" ")
 BLOCK = "lang string, gaps array<int>, codes array<int>, phrases array<string>, counts array<long>"
 
 
-def block_row(lang: str, places: np.ndarray, codes: np.ndarray, phrases: list[str]) -> dict:
+def block_row(lang: str, places: np.ndarray, codes: np.ndarray, phrases: list[str] | pa.Array) -> dict:
     counts = np.bincount(codes, minlength=len(phrases))
     return {"lang": lang, "gaps": np.diff(places, prepend=-1).astype(np.int32), "codes": codes.astype(np.int32), "phrases": phrases, "counts": counts}
 
@@ -76,16 +79,13 @@ def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from (pd.DataFrame([word_block(*item)]) for item in waiting.items())
 
 
-def phrase_bits(lang: str, phrases: list[str], bits: int) -> np.ndarray:
-    """Each phrase's place in the table of frequent ones."""
-    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-    hashes = (xxhash.xxh64_intdigest(p.encode("utf-8", "replace"), seed) for p in phrases)
-    return (np.fromiter(hashes, dtype=np.uint64, count=len(phrases)) & np.uint64(bits - 1)).astype(np.int64)
+def place_in_table(lang: Column, phrase: Column, bits: int) -> Column:
+    return F.xxhash64(lang, phrase).bitwiseAND(F.lit(bits - 1)).cast("int")
 
 
 def frequent_table(frequent: DataFrame, bits: int) -> np.ndarray:
     """A table of ``bits`` bits with those of all frequent phrases set."""
-    place = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(bits - 1)) + 1
+    place = place_in_table(F.col("lang"), F.col("phrase"), bits) + 1
     parts = (
         frequent.select(place.alias("place"))
         .groupBy(F.bitmap_bucket_number("place").alias("part"))
@@ -99,27 +99,35 @@ def frequent_table(frequent: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def longer_block(row: dict, table: np.ndarray) -> dict:
-    """The occurrences of phrases one word longer, whose parts without the last and the first word are both frequent."""
-    phrases, codes, places = row["phrases"], np.asarray(row["codes"]), np.cumsum(row["gaps"], dtype=np.int64) - 1
-    place = phrase_bits(row["lang"], phrases, 8 * len(table))
-    frequent = (table[place >> 3] >> (place & 7)) & 1 > 0
+def longer_block(gaps: np.ndarray, codes: np.ndarray, phrases: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Places, codes and phrases one word longer, whose parts without the last and the first word are both frequent."""
+    left = phrases.take(pa.array(np.flatnonzero(frequent)))
+    lasts = pa.array([p.rsplit(" ", 1)[-1] for p in left.to_pylist()], "string")
     kept = frequent[codes]
-    codes, places = codes[kept].astype(np.int64), places[kept]
+    codes, places = (np.cumsum(frequent) - 1)[codes[kept]], np.cumsum(gaps, dtype=np.int64)[kept] - 1
     next_to = np.flatnonzero(np.diff(places) == 1)
-    pairs, new_codes = np.unique(codes[next_to] * len(phrases) + codes[next_to + 1], return_inverse=True)
-    firsts, lasts = np.divmod(pairs, max(1, len(phrases)))
-    new = [f"{phrases[a]} {phrases[b].rsplit(' ', 1)[-1]}" for a, b in zip(firsts.tolist(), lasts.tolist())]
-    return block_row(row["lang"], places[next_to], new_codes, new)
+    pairs, new_codes = np.unique(codes[next_to] * len(left) + codes[next_to + 1], return_inverse=True)
+    heads, tails = np.divmod(pairs, max(1, len(left)))
+    return places[next_to], new_codes, pc.binary_join_element_wise(left.take(pa.array(heads)), lasts.take(pa.array(tails)), " ")
 
 
 def longer_phrases(blocks: DataFrame, table: np.ndarray) -> DataFrame:
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The merge-join of frequent phrases with those at the next position, block by block."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_dict("records"):
-                yield pd.DataFrame([longer_block(row, table)])
+            for lang, gaps, codes, phrases, place in zip(*batch.columns):
+                place = place.values.to_numpy()
+                frequent = (table[place >> 3] >> (place & 7)) & 1 > 0
+                found = longer_block(gaps.values.to_numpy(), codes.values.to_numpy(), phrases.values, frequent)
+                row = block_row(lang.as_py(), *found)
+                values = [pa.array(row[name]) for name in ("gaps", "codes", "phrases", "counts")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["lang"]]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in values)], list(row)
+                )
 
-    return blocks.mapInPandas(extend, BLOCK)
+    places = F.transform("phrases", lambda p: place_in_table(F.col("lang"), p, 8 * len(table)))
+    return blocks.select("lang", "gaps", "codes", "phrases", places.alias("places")).mapInArrow(extend, BLOCK)
 
 
 def frequent_phrases(blocks: DataFrame, min_count: int) -> DataFrame:
@@ -188,12 +196,17 @@ def collocations(
 
     candidates = reduce(DataFrame.union, found[1:])
     covered = F.coalesce(100 * F.col("longer").cast("decimal(20,0)") >= COVERED_PERCENT * F.col("a").cast("decimal(20,0)"), F.lit(False))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # The best of each part of a language first, so that a large one isn't ranked in one task.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    in_language = Window.partitionBy("lang").orderBy(*order)
     return (
         best_scores(candidates, reduce(DataFrame.union, found))
         .join(covered_phrases(candidates), ["lang", "phrase"], "left")
         .where(~covered)
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("rank", F.row_number().over(in_part))
+        .where(F.col("rank") <= top)
+        .withColumn("rank", F.row_number().over(in_language))
         .where(F.col("rank") <= top)
         .join(totals, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
