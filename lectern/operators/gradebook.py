@@ -12,7 +12,9 @@ the wide records by header position; only the per-cell work explodes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.naming import assignment_category, assignment_label, short_label
@@ -37,6 +39,9 @@ SECTION_COLUMN = "Section"
 FINAL_GRADE_COLUMN = "Final Grade"
 ROLE_COLUMNS = [SECTION_COLUMN, FINAL_GRADE_COLUMN]
 
+# Records of a gradebook that are numbered by one task.
+RECORD_BLOCK = 1 << 16
+
 # Record numbers after the header, by default: 0 metadata, 1 points
 # possible, 2 and up students.
 POINTS_ROW = 1
@@ -78,11 +83,11 @@ def gradebook_records(gradebook_files: DataFrame, gradebook_rows: DataFrame,
     )
 
 
-def explode_cells(records: DataFrame, blank_tokens: list[str] | None = None) -> DataFrame:
+def explode_cells(records: DataFrame, blank_tokens: list[str] | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """One row per record and header position, with the blank-normalised cell.
 
     The record's section and its gradebook's role flags ride along, so later
-    filters by section need no join back to the roster.
+    filters by section need no join back to the roster; so do the ``carried`` columns.
     """
     # Pair each header entry with its cell before exploding, so a generated
     # row carries one cell rather than a copy of the whole record.
@@ -90,12 +95,12 @@ def explode_cells(records: DataFrame, blank_tokens: list[str] | None = None) ->
         "header", lambda h, i: F.struct(h.alias("header"), cell("fields", i, blank_tokens).alias("raw"))
     )
     return records.select(
-        "course_id", "gradebook_id", "exported_at", "row_no", "first_cell", "section", "has_section",
+        "course_id", "gradebook_id", "exported_at", "row_no", "first_cell", "section", "has_section", *carried,
         F.posexplode(pairs).alias("col_ord", "cell"),
     ).select(
         "course_id", "gradebook_id", "exported_at", "row_no",
         F.col("col_ord").cast("int"), F.col("cell.header").alias("header"), F.col("cell.raw").alias("raw"),
-        "first_cell", "section", "has_section",
+        "first_cell", "section", "has_section", *carried,
     )
 
 
@@ -138,6 +143,40 @@ def drop_empty_columns(cells: DataFrame, points_row: int = POINTS_ROW) -> DataFr
     return cells.join(kept, ["gradebook_id", "col_ord"], "left_semi")
 
 
+def number_records(records: DataFrame, points_row: int = POINTS_ROW, block: int = RECORD_BLOCK) -> DataFrame:
+    """Adds each record's ``place`` in its gradebook, from 1, with the gradebook's ``students`` and ``has_points_row``.
+
+    Records are ranked within blocks of neighbouring numbers, and the counts of the
+    blocks before are added, so a gradebook of any length is numbered by many tasks.
+    """
+    marked = records.withColumn("_block", F.floor(F.col("row_no") / block))
+    counts = marked.groupBy("gradebook_id", "_block").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("row_no") > points_row).alias("students"),
+        F.bool_or(F.col("row_no") == points_row).alias("has_points_row"),
+    )
+    book = Window.partitionBy("gradebook_id")
+    earlier = book.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "gradebook_id", "_block",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("students").over(book).alias("students"),
+        F.bool_or("has_points_row").over(book).alias("has_points_row"),
+    )
+    in_block = F.row_number().over(Window.partitionBy("gradebook_id", "_block").orderBy("row_no"))
+    return (
+        marked.withColumn("_rank", in_block)
+        .join(offsets, ["gradebook_id", "_block"])
+        .withColumn("place", F.col("_before") + F.col("_rank"))
+        .drop("_block", "_rank", "_before")
+    )
+
+
+def score_of(raw: Column | str) -> Column:
+    """A cell's score; ``85%`` reads as 85, anything but a plain number is NULL."""
+    return plain_number(F.regexp_replace(strip_ws(raw), "%", ""))
+
+
 def clean_cells(cells: DataFrame) -> DataFrame:
     """Test students, then identity columns, then empty columns removed."""
     return drop_empty_columns(drop_identity_columns(drop_test_students(cells)))
@@ -168,6 +207,7 @@ class Gradebooks:
         """
         self.points_row = points_row
         self.first_student_row = points_row + 1
+        self.blank_tokens = blank_tokens
         self.files = gradebook_files
         self.rows = gradebook_rows
         self.records = gradebook_records(gradebook_files, gradebook_rows, blank_tokens)
@@ -200,12 +240,44 @@ class Gradebooks:
         Section and final grade come from the first header entry of that name,
         NULL when the column is absent or the cell blank.
         """
-        return self.live_records.filter(F.col("row_no") >= self.first_student_row).select(
+        return self._roster(self.live_records)
+
+    @property
+    def graded_students(self) -> DataFrame:
+        """The students of gradebooks with a Final Grade column.
+
+        Cleaning always keeps that column, so no cell has to be read to know that the
+        gradebook stays.
+        """
+        return self._roster(self.records.filter(F.col("has_final_grade") & ~is_test_student("first_cell")))
+
+    def _roster(self, records: DataFrame) -> DataFrame:
+        return records.filter(F.col("row_no") >= self.first_student_row).select(
             "course_id", "gradebook_id", "exported_at", "row_no",
             F.col("first_cell").alias("student"),
             "section", "final_grade", "has_section", "has_final_grade",
         )
 
+    def completed_work(self, assignments: DataFrame) -> DataFrame:
+        """One row per student record: ``marks``, its non-zero percentages of these columns in order.
+
+        Taken from the whole records by header position, so no cells are exploded or
+        gathered again.
+        """
+        columns = assignments.groupBy("gradebook_id").agg(
+            F.array_sort(F.collect_list(F.struct("col_ord", "points"))).alias("columns")
+        )
+
+        def mark(column: Column) -> Column:
+            score = score_of(cell("fields", column["col_ord"], self.blank_tokens))
+            return F.struct(column["col_ord"].alias("col_ord"), (score / column["points"] * 100.0).alias("pct"))
+
+        students = self.records.filter((F.col("row_no") >= self.first_student_row) & ~is_test_student("first_cell"))
+        return students.join(columns, "gradebook_id").select(
+            "gradebook_id", "row_no", "section", "has_section",
+            F.filter(F.transform("columns", mark), lambda m: F.coalesce(m["pct"] != 0, F.lit(False))).alias("marks"),
+        )
+
     @property
     def assignments(self) -> DataFrame:
         """Assignment columns of cleaned gradebooks with points, category and labels.
@@ -234,7 +306,6 @@ class Gradebooks:
         anything that is not a plain number is missing, excused cells too.
         """
         t = strip_ws("raw")
-        score = plain_number(F.regexp_replace(t, "%", ""))
         # Assignment columns are a subset of the kept ones, so joining them to the
         # filtered cells also applies the empty-column rule.
         student_cells = self.filtered_cells.filter(F.col("row_no") >= self.first_student_row)
@@ -244,7 +315,7 @@ class Gradebooks:
             .select(
                 "course_id", "gradebook_id", "row_no", "col_ord", "first_cell", "section", "has_section",
                 "raw", "points",
-                score.alias("score"),
+                score_of("raw").alias("score"),
                 F.coalesce(F.upper(t).isin("EX", "EXCUSED"), F.lit(False)).alias("excused"),
             )
             .withColumn("pct", F.col("score") / F.col("points") * 100.0)

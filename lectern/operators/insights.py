@@ -94,40 +94,38 @@ def rank_assignments(means: DataFrame) -> DataFrame:
     return means.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def correlations(scores: DataFrame, assignments: DataFrame) -> DataFrame:
+def pearson(x: str, y: str) -> Column:
+    """Aggregate: the correlation of two columns, NULL below two rows or with a constant side."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(
+        (F.count("*") >= 2) & varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    )
+
+
+def correlations(work: DataFrame, assignments: DataFrame) -> DataFrame:
     """Pearson correlation between every ordered pair of assignment columns.
 
-    Only non-null, non-zero percentages count. Per student record the
-    completed cells are paired with each other (one triangle, bounded by the
-    file's width); the moment sums are then combined per column pair with
-    partial aggregation and mirrored. Every pair of a gradebook with two or
+    ``work`` holds each record's completed percentages (:meth:`Gradebooks.completed_work`).
+    They are paired within the record (one triangle, bounded by the file's width), and
+    every task folds its pairs into one matrix of sums per gradebook before these are
+    merged and mirrored. Every pair of a gradebook with two or
     more columns appears, with n = 0 and NULL r when no student completed
     both; r is NULL for fewer than two pairs or a constant side. A column
     only counts as an assignment when a student scored in it, so every such
     gradebook has a student record.
     """
-    done = scores.filter(F.col("pct").isNotNull() & (F.col("pct") != 0)).select(
-        "gradebook_id", "row_no", "col_ord", "pct"
-    )
-    a, b = done.alias("a"), done.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.gradebook_id") == F.col("b.gradebook_id"))
-        & (F.col("a.row_no") == F.col("b.row_no"))
-        & (F.col("a.col_ord") <= F.col("b.col_ord")),
-    ).select(
-        F.col("a.gradebook_id").alias("gradebook_id"),
-        F.col("a.col_ord").alias("col_a"), F.col("b.col_ord").alias("col_b"),
-        F.col("a.pct").alias("x"), F.col("b.pct").alias("y"),
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    stats = pairs.groupBy("gradebook_id", "col_a", "col_b").agg(
-        F.count("*").alias("n"),
-        F.when(
-            (F.count("*") >= 2) & varies,
-            F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")),
-        ).alias("r"),
-    )
+
+    def with_later(first: Column, i: Column) -> Column:
+        return F.transform(
+            F.slice("marks", i + 1, F.size("marks")),
+            lambda other: F.struct(
+                first["col_ord"].alias("col_a"), other["col_ord"].alias("col_b"),
+                first["pct"].alias("x"), other["pct"].alias("y"),
+            ),
+        )
+
+    pairs = work.select("gradebook_id", F.inline(F.flatten(F.transform("marks", with_later))))
+    stats = pairs.groupBy("gradebook_id", "col_a", "col_b").agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
     # least/greatest skip NULLs, so clamp only values that exist.
     r = F.when(F.col("r").isNull(), F.lit(None).cast("double")).when(
         F.col("col_a") == F.col("col_b"), F.lit(1.0)
@@ -156,23 +154,27 @@ def correlations(scores: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def discrimination(scores: DataFrame, assignments: DataFrame) -> DataFrame:
+def discrimination(work: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per assignment, the correlation of its percentages with the same students' other work.
 
-    Only completed work counts (percentages neither null nor zero). A student's other work
+    Only completed work counts (:meth:`Gradebooks.completed_work`). A student's other work
     is the plain mean over their other completed columns.
     """
-    record = Window.partitionBy("gradebook_id", "row_no")
-    others = F.try_divide(F.sum("pct").over(record) - F.col("pct"), F.count("*").over(record) - 1)
-    pairs = (
-        scores.filter(F.col("pct") != 0)
-        .select("gradebook_id", "row_no", "col_ord", F.col("pct").alias("x"),
-                F.round(others, 9).alias("y"))
-        .filter("y is not null")
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y"))))
-    stats = pairs.groupBy("gradebook_id", "col_ord").agg(F.count("*").alias("n"), r.alias("r"))
+    total = F.aggregate("marks", F.lit(0.0), lambda sum_, m: sum_ + m["pct"])
+    others = F.transform(
+        "marks",
+        lambda m: F.struct(
+            m["col_ord"].alias("col_ord"), m["pct"].alias("x"),
+            F.round((F.col("total") - m["pct"]) / (F.size("marks") - 1), 9).alias("y"),
+        ),
+    )
+    pairs = work.filter(F.size("marks") > 1).withColumn("total", total).select("gradebook_id", F.inline(others))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))
+    stats = (
+        pairs.groupBy("gradebook_id", "col_ord")
+        .agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
+        .withColumn("r", F.when(F.col("r").isNotNull(), r))
+    )
     return assignments.select("gradebook_id", "col_ord").join(stats, ["gradebook_id", "col_ord"], "left").na.fill(0, ["n"])
 
 

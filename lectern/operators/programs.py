@@ -113,7 +113,7 @@ def latest_gradebooks(gradebook_files: DataFrame) -> DataFrame:
 
 def term_fail_rates(terms: DataFrame, courses: DataFrame, gb: Gradebooks) -> DataFrame:
     """Fail share per term from each course's latest gradebook, when it has grades."""
-    rates = fail_rate(gb.students)
+    rates = fail_rate(gb.graded_students)
     latest = latest_gradebooks(gb.files).join(rates, "gradebook_id")
     per_term = (
         courses.select("course_id", "term_code")
@@ -142,7 +142,7 @@ def engagement_scorecard(courses: DataFrame, totals: DataFrame, summary: DataFra
     )
     latest = latest_gradebooks(gb.files)
     roster = gb.students.groupBy("gradebook_id").agg(F.count("*").alias("n"))
-    rates = fail_rate(gb.students).select("gradebook_id", "f_rate")
+    rates = fail_rate(gb.graded_students).select("gradebook_id", "f_rate")
     outcome = (
         latest.join(roster, "gradebook_id", "left")
         .join(rates, "gradebook_id", "left")

@@ -20,6 +20,10 @@ from lectern.operators.gradebook import (
     POINTS_ROW,
     ROLE_COLUMNS,
     Gradebooks,
+    drop_identity_columns,
+    explode_cells,
+    is_test_student,
+    number_records,
 )
 
 # Points-row text of a computed total whose points the report infers.
@@ -146,16 +150,20 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
     the two average rows (assignment columns only) and, when the gradebook
     has a Final Grade column and students, the F count and rate under it.
 
-    Built in one pass over the cleaned cells: a window per column carries the
-    points, averages and F count, a window per gradebook numbers the records,
-    and the last student cell of each column also emits that column's
-    summary rows.
+    Records are numbered before their cells are taken apart. One window per column then
+    carries the points, averages and F count, and the last student cell of each column
+    also emits that column's summary rows.
     """
     if empty not in ("zero", "skip"):
         raise ValueError("empty must be 'zero' or 'skip'")
     kinds = gb.profile.filter("kept").select("gradebook_id", "col_ord", F.col("has_score").alias("_scored"))
     points_row = gb.points_row
-    cells = gb.filtered_cells.filter(F.col("row_no") >= points_row).join(kinds, ["gradebook_id", "col_ord"])
+    records = gb.records.filter((F.col("row_no") >= points_row) & ~is_test_student("first_cell"))
+    numbered = number_records(records, points_row).withColumn(
+        "final_grade_col", F.array_position("header", FINAL_GRADE_COLUMN) - 1
+    )
+    carried = ["place", "students", "has_points_row", "final_grade_col"]
+    cells = drop_identity_columns(explode_cells(numbered, gb.blank_tokens, carried)).join(kinds, ["gradebook_id", "col_ord"])
     is_assignment = F.col("_scored") & ~F.coalesce(F.col("header").isin(ROLE_COLUMNS), F.lit(False))
     blank = F.col("raw").isNull() | (strip_ws("raw") == "")
     filled = F.when(blank, F.lit("0")).otherwise(F.col("raw"))
@@ -166,6 +174,10 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
         F.when(is_assignment, num).alias("value"),
         F.when(is_assignment, F.when(num.isNull(), filled)).otherwise(F.col("raw")).alias("text"),
         blank.alias("was_blank"),
+        # The points row is at position 1 even in gradebooks that lack it.
+        (F.col("place") + F.when(F.col("has_points_row"), 0).otherwise(1)).alias("position"),
+        F.col("students").alias("n"),
+        (F.col("col_ord") == F.col("final_grade_col")).alias("is_final_grade"),
     )
 
     column = Window.partitionBy("gradebook_id", "col_ord")
@@ -185,23 +197,6 @@ def gradebook_report(gb: Gradebooks, empty: str = "zero") -> DataFrame:
         F.count_if(student & F.coalesce(F.upper("raw") == "F", F.lit(False))).over(column).alias("f_count"),
     )
 
-    book = Window.partitionBy("gradebook_id")
-    by_row = book.orderBy("row_no")
-    cells = cells.select(
-        "*",
-        F.min("col_ord").over(book).alias("first_col"),
-        F.min(F.when(F.col("header") == FINAL_GRADE_COLUMN, F.col("col_ord"))).over(book).alias("fg_col"),
-        F.max((F.col("row_no") == points_row).cast("int")).over(book).alias("has_points_row"),
-    )
-    # Every record has a cell in each kept column, so the students are the
-    # student cells of the gradebook's first column.
-    cells = cells.select(
-        "*",
-        (F.dense_rank().over(by_row) + 1 - F.col("has_points_row")).alias("position"),
-        F.count_if(student & (F.col("col_ord") == F.col("first_col"))).over(book).alias("n"),
-        F.coalesce(F.col("col_ord") == F.col("fg_col"), F.lit(False)).alias("is_final_grade"),
-    )
-
     usable = F.col("points").isNotNull() & (F.col("points") != 0)
     average = F.when(usable, F.col("mean_value") / F.col("points"))
     nonzero = F.when(usable, F.col("mean_positive") / F.col("points"))

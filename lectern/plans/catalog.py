@@ -359,7 +359,7 @@ def assignment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of percents for every pair of assignments."""
     gb = Context(spark, tables_dir).gb
-    return insights.correlations(gb.scores, gb.assignments)
+    return insights.correlations(gb.completed_work(gb.assignments), gb.assignments)
 
 
 def status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +469,7 @@ def report_averages(spark: SparkSession, tables_dir: str, empty: str = "zero") -
 
 def report_fail_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of F grades per gradebook."""
-    out = report.fail_rate(Context(spark, tables_dir).gb.students)
+    out = report.fail_rate(Context(spark, tables_dir).gb.graded_students)
     return out.select("gradebook_id", "students", "f_count", "f_rate")
 
 
@@ -487,7 +487,7 @@ def assignment_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def section_fail_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fail counts and rates per section."""
-    st = Context(spark, tables_dir).gb.students.filter(F.col("has_section"))
+    st = Context(spark, tables_dir).gb.graded_students.filter(F.col("has_section"))
     return report.fail_rate(st, ("gradebook_id", "section")).select(
         "gradebook_id", "section", "students", "f_count", "f_rate"
     )
@@ -517,7 +517,7 @@ def student_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per assignment, how well its scores separate strong from weak students."""
     gb = Context(spark, tables_dir).gb
-    return insights.discrimination(gb.scores, gb.assignments)
+    return insights.discrimination(gb.completed_work(gb.assignments), gb.assignments)
 
 
 def gradebook_report_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,7 +179,7 @@ def run_gradebook_dashboard(
     outputs = {
         "kpis": insights.kpis(gb, section, categories),
         "means": insights.dashboard_means(gb, section, categories),
-        "correlations": insights.correlations(scores, cols),
+        "correlations": insights.correlations(insights.filter_section(gb.completed_work(cols), section), cols),
         "status": insights.status_matrix(scores, cols),
     }
     for name, df in outputs.items():
