@@ -3,8 +3,11 @@
 Gradebook and viewing-log exports are CSV files whose columns differ per
 file, so they are read positionally (no header binding): every record becomes
 an array of cell texts, the file's first record is its header, and the rest
-are numbered in file order. ``multiLine`` keeps quoted line breaks inside a
-cell, which also keeps each file in one task, so records keep their order.
+are numbered in file order.
+
+A large file is read by many tasks, each with a range of its lines. Lines are
+numbered within their range, and the counts of the ranges before are added. Only
+files with a line break inside a quoted cell are read in one piece each.
 
 The result has the shape of the ``*_files`` / ``*_rows`` tables, so every
 report runs on freshly landed CSV files as well. Files may be of any width, and
@@ -15,40 +18,76 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Holds a record's own text when it has more or fewer cells than the schema.
-_TEXT = "_text"
+# A cell is quoted only if it begins with a quote; a doubled quote stands for one.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_PLAIN = r'[^",][^,]*+'
+_CELL = rf'(?s),({_QUOTED}"?+[^,]*+|{_PLAIN}|)'
+# A line whose last cell is quoted and still open, so that its record goes on.
+_GOES_ON = rf'^(?:(?:{_QUOTED}"[^,]*+|{_PLAIN})?+,)*+{_QUOTED}$'
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def record_cells(text: Column) -> Column:
+    """The cells of a CSV record."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL), F.lit(1))
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.regexp_replace(cell, rf'(?s)^"((?:[^"]++|"")*+)"?+', "$1")
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    return F.transform(cells, unquoted)
+
+
+def _with_file(records: DataFrame, text: Column) -> DataFrame:
+    """Each record's text with its file, the start of the file range it was read with, and its order there."""
+    return records.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.ltrim(text, F.lit(_BYTE_ORDER_MARK)).alias("text"),
+    )
 
 
-def _read_cells(spark: SparkSession, paths: str | list[str], width: int) -> DataFrame:
-    """The records' first ``width`` cells as c0, c1, ..., and ``_cells_n``, their true number of cells."""
-    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
+def _whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The records of files that are read in one piece each, line breaks within cells included."""
+    # Any second cell makes a record too wide for the schema, which then hands over its text.
     raw = (
-        spark.read.schema(T.StructType([*cells, T.StructField(_TEXT, T.StringType())]))
-        .option("columnNameOfCorruptRecord", _TEXT)
+        spark.read.schema("first string, text string")
+        .option("columnNameOfCorruptRecord", "text")
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        .option("maxCharsPerColumn", -1)
         .option("encoding", "UTF-8")
         .csv(paths)
     )
-    # Commas within quotes separate nothing; a doubled quote only closes and opens again.
-    commas = F.regexp_count(F.regexp_replace(_TEXT, '"[^"]*"', ""), F.lit(","))
-    return raw.withColumn("_cells_n", F.coalesce(commas + 1, F.lit(width)))
-
-
-def _read_positional(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per record with all its cells; a first pass finds the widest record."""
-    widest = _read_cells(spark, paths, 1).agg(F.max("_cells_n").alias("n"), F.count("c0")).first()["n"] or 1
-    cells = F.array(*[F.coalesce(f"c{i}", F.lit("")) for i in range(widest)])
-    return _read_cells(spark, paths, widest).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.slice(cells, F.lit(1), F.col("_cells_n")).alias("fields"),
+    quoted = F.concat(F.lit('"'), F.replace("first", F.lit('"'), F.lit('""')), F.lit('"'))
+    return _with_file(raw, F.regexp_replace(F.coalesce("text", quoted, F.lit("")), r"[\r\n]+$", ""))
+
+
+def _read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every record's text and cells, and its number ``_k`` in the file, from 0."""
+    lines = _with_file(spark.read.text(paths).filter("value != ''"), F.col("value"))
+    going_on = lines.filter(F.col("text").rlike(_GOES_ON)).select("file_path").distinct()
+    in_one_piece = [r["file_path"] for r in going_on.collect()]  # names of files, as Spark lists them anyway
+    if in_one_piece:
+        chosen = F.col("file_path").isin(in_one_piece)
+        lines = lines.filter(~chosen).union(_whole_files(spark, paths).filter(chosen))
+
+    piece = ["file_path", "range_start"]
+    earlier = Window.partitionBy("file_path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy(piece).agg(F.count("*").alias("n")).select(
+        *piece, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy(piece).orderBy("_seq"))
+    return (
+        lines.withColumn("_place", place)
+        .join(before, piece)
+        .withColumn("_k", F.col("_before") + F.col("_place") - 1)
+        .withColumn("fields", record_cells(F.col("text")))
     )
 
 
@@ -67,11 +106,7 @@ def read_csv_exports(
     modification time. Records are numbered from ``first_line`` after the
     header, in file order.
     """
-    raw = _read_positional(spark, paths)
-    order = Window.partitionBy("file_path").orderBy("_seq")
-    numbered = raw.withColumn("_k", F.row_number().over(order) - 1).withColumn(
-        id_name, F.xxhash64("file_path")
-    )
+    numbered = _read_records(spark, paths).withColumn(id_name, F.xxhash64("file_path"))
     course = course_of if course_of is not None else F.lit(None).cast("long")
     manifest = numbered.filter(F.col("_k") == 0).select(
         id_name,

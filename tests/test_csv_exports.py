@@ -62,3 +62,31 @@ def test_wide_files_keep_every_cell_blank_or_not(spark):
     assert {r.file_name: r.header for r in files.collect()} == {"wide.csv": header, "narrow.csv": ["a", ""]}
     wide = rows.join(files.filter("file_name = 'wide.csv'"), "gradebook_id", "left_semi")
     assert [r.fields for r in wide.orderBy("row_no").collect()] == lines
+
+
+def test_quotes_inside_unquoted_cells_end_nothing(spark, tmp_path):
+    """Made-up records; only a cell that begins with a quote is quoted."""
+    (tmp_path / "a.csv").write_text('size,name,note\n5" pipe,6" pipe,end\n"5"" pipe, long","a",""\n,"",x"y"\n"open, to the end\n')
+    _, rows = read_gradebook_csvs(spark, str(tmp_path / "a.csv"))
+    assert [r.fields for r in rows.orderBy("row_no").collect()] == [
+        ['5" pipe', '6" pipe', "end"], ['5" pipe, long', "a", ""], ["", "", 'x"y"'], ["open, to the end\n"],
+    ]
+
+
+def test_a_large_file_is_numbered_alike_by_one_task_and_by_many(spark, tmp_path):
+    text = "a,b\n" + "".join(f'{i},"text, {i}"\n' for i in range(5000))
+    (tmp_path / "large.csv").write_text(text)
+    (tmp_path / "breaks.csv").write_text(text + '5000,"two\nlines"\n5001,last\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        files, rows = read_view_log_csvs(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 8
+        found = rows.join(files.select("log_id", "file_name"), "log_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [(i + 1, [str(i), f"text, {i}"]) for i in range(5000)]
+    assert sorted((r.line_no, r.fields) for r in found if r.file_name == "large.csv") == expected
+    assert sorted((r.line_no, r.fields) for r in found if r.file_name == "breaks.csv") == [
+        *expected, (5001, ["5000", "two\nlines"]), (5002, ["5001", "last"]),
+    ]
