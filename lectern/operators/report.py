@@ -261,24 +261,3 @@ def sheets(gb: Gradebooks) -> DataFrame:
         nothing.cast("array<double>").alias("values"), F.col("columns.header").alias("texts"), nothing.alias("bands"),
     )
     return headers.unionByName(rows)
-
-
-def wide_layout(report_rows: DataFrame, headers: list[str]) -> DataFrame:
-    """One gradebook's report as the spreadsheet shows it: a row per position.
-
-    ``report_rows`` are the long report rows of a single gradebook and
-    ``headers`` that gradebook's header in column order (from its manifest
-    row). Each cleaned column becomes a text column named after its header;
-    numbers are printed, other content kept as text. The pivot runs on column
-    positions (at most the file's width, listed once), so repeated header
-    names stay separate columns.
-    """
-    cols = sorted(r.col_ord for r in report_rows.select("col_ord").distinct().collect())
-    shown = F.coalesce(F.col("value").cast("string"), F.col("text"))
-    wide = report_rows.groupBy("position", "row_title").pivot("col_ord", cols).agg(F.first(shown))
-    named, seen = [], {}
-    for c in cols:
-        name = headers[c]
-        seen[name] = seen.get(name, 0) + 1
-        named.append(F.col(f"`{c}`").alias(name if seen[name] == 1 else f"{name} ({seen[name]})"))
-    return wide.select("position", F.col("row_title").alias("Row Titles"), *named)

@@ -2,7 +2,7 @@
 
 Every job reads raw export tables (a tables folder) and writes Parquet (or
 CSV for spreadsheet users) partitioned by ``course_id``. Ingestion jobs are
-incremental: a run takes in only files that no complete run has, and what a
+incremental: a run takes in only records that no complete run has, and what a
 stopped run left behind is never read, so it can simply be started again.
 """
 
@@ -17,6 +17,7 @@ from lectern.operators import insights, media, programs, report, viewing
 from lectern.operators.gradebook import Gradebooks, ingest_cells
 from lectern.plans.catalog import DEFAULT_CATEGORIES, DEFAULT_SECTION
 from lectern.sources.runs import RunTable
+from lectern.sources.sheet_files import write_sheets
 from lectern.sources.tables import Tables
 
 
@@ -41,44 +42,50 @@ RECORDS_SCHEMA = "course_id bigint, log_id bigint, line_no bigint, exported_at t
 AUDIT_SCHEMA = "log_id bigint, course_id bigint, file_name string, missing_columns array<string>, valid boolean"
 
 
-def _with_records(files: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Files of which records are there; the others wait for a later run."""
-    return files.join(rows.select(key), key, "left_semi")
+def _fresh_records(files: DataFrame, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of these files that no complete run holds, and their keys, each once.
+
+    Only keys are compared; what a record holds is read for the fresh ones.
+    """
+    record = stored.columns
+    keys = rows.select(*record).distinct().join(stored, record, "left_anti").join(files.select(record[0]), record[0], "left_semi")
+    return rows.join(keys, record, "left_semi"), keys
 
 
 def ingest_gradebooks(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Adds the long cells of gradebook exports not yet in ``out_dir``.
+    """Adds the long cells of gradebook records not yet in ``out_dir``.
 
-    Each run adds ``cells`` and then ``files``, the ids it took in; a run that was
-    stopped counts for nothing. Read the result with :func:`ingested_cells`.
+    Each run adds ``cells`` and then ``keys``, the records it took in; a run that was
+    stopped counts for nothing. A record that lands after others of its file is taken in
+    by the next run. Read the result with :func:`ingested_cells`.
     """
     t = Tables(spark, tables_dir)
-    runs = RunTable(spark, out_dir)
-    new = t.gradebook_files.join(runs.read("files", "gradebook_id bigint"), "gradebook_id", "left_anti")
-    cells = ingest_cells(new, t.gradebook_rows).select(*spark.createDataFrame([], CELLS_SCHEMA).columns)
-    done = _with_records(new, t.gradebook_rows, "gradebook_id").select("gradebook_id")
-    runs.add({"cells": cells, "files": done})
+    runs = RunTable(spark, out_dir, last_part="keys")
+    rows, keys = _fresh_records(t.gradebook_files, t.gradebook_rows, runs.read("keys", "gradebook_id bigint, row_no bigint"))
+    cells = ingest_cells(t.gradebook_files, rows).select(*spark.createDataFrame([], CELLS_SCHEMA).columns)
+    runs.add({"cells": cells, "keys": keys})
 
 
 def ingested_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cells that :func:`ingest_gradebooks` has stored so far."""
-    return RunTable(spark, out_dir).read("cells", CELLS_SCHEMA)
+    return RunTable(spark, out_dir, last_part="keys").read("cells", CELLS_SCHEMA)
 
 
 def ingest_view_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Adds the typed records of viewing logs not yet in ``out_dir``.
 
-    Each run adds ``records`` and then ``files``, the header audit of the files it took
-    in; invalid ones are quarantined there with their missing columns. ``file_seq`` is
-    not stored, as late files renumber a course; readers derive it from the manifest.
+    Each run adds ``records``, their ``keys`` and then ``files``, the header audit of the
+    files not met before; invalid ones are quarantined there with their missing columns.
+    ``file_seq`` is not stored, as late files renumber a course; readers derive it from
+    the manifest.
     """
     t = Tables(spark, tables_dir)
     runs = RunTable(spark, out_dir)
-    new = t.view_log_files.join(runs.read("files", "log_id bigint"), "log_id", "left_anti")
-    records = viewing.ingest_view_records(new, t.view_rows).drop("file_seq")
-    audit = viewing.header_audit(new)
-    done = _with_records(audit.filter("valid"), t.view_rows, "log_id").unionByName(audit.filter("not valid"))
-    runs.add({"records": records, "files": done})
+    audit = viewing.header_audit(t.view_log_files)
+    rows, keys = _fresh_records(audit.filter("valid"), t.view_rows, runs.read("keys", "log_id bigint, line_no bigint"))
+    records = viewing.ingest_view_records(t.view_log_files, rows).drop("file_seq")
+    new = audit.join(runs.read("files", "log_id bigint"), "log_id", "left_anti")
+    runs.add({"records": records, "keys": keys, "files": new})
 
 
 def ingested_views(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -134,16 +141,24 @@ def write_gradebook_report(spark: SparkSession, tables_dir: str, out_dir: str, f
     _write(ordered, out_dir, fmt=fmt, by=("course_id", "gradebook_id"))
 
 
-def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, gradebook_id: int, out_path: str) -> None:
-    """One gradebook's report in spreadsheet layout, as a single CSV file."""
+def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Every gradebook's report as a spreadsheet file, with a column per header of that gradebook.
+
+    Writes ``course_id=<id>/gradebook_id=<id>.csv`` below ``out_dir``, all in one job.
+    """
     t = Tables(spark, tables_dir)
-    files = t.gradebook_files.filter(F.col("gradebook_id") == gradebook_id)
-    header = files.select("header").first()
-    if header is None:
-        raise ValueError(f"no gradebook export with id {gradebook_id}")
-    gb = Gradebooks(files, t.gradebook_rows.filter(F.col("gradebook_id") == gradebook_id))
-    wide = report.wide_layout(report.gradebook_report(gb), list(header["header"]))
-    wide.orderBy("position").coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    sheets = report.sheets(Gradebooks(t.gradebook_files, t.gradebook_rows))
+    shown = F.zip_with("values", "texts", lambda value, text: F.coalesce(value.cast("string"), text))
+    number = F.when(F.col("position") == 0, F.lit("position")).otherwise(F.col("position").cast("string"))
+    write_sheets(
+        sheets.select(
+            F.format_string("course_id=%d", "course_id").alias("folder"),
+            F.format_string("gradebook_id=%d", "gradebook_id").alias("sheet"),
+            "position",
+            F.concat(F.array(number, F.col("row_title")), shown).alias("cells"),
+        ),
+        out_dir,
+    )
 
 
 def write_file_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

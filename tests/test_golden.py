@@ -152,8 +152,9 @@ def test_wide_report_layout(spark, tables):
     from lectern.plans import jobs
 
     out = os.path.join(tables, "wide")
-    jobs.write_gradebook_report_wide(spark, tables, 100, out)
-    df = spark.read.option("header", True).csv(out)
+    jobs.write_gradebook_report_wide(spark, tables, out)
+    (sheet,) = [os.path.join(folder, f) for folder, _, files in os.walk(out) for f in files if f == "gradebook_id=100.csv"]
+    df = spark.read.option("header", True).csv(sheet)
     assert df.columns == ["position", "Row Titles", "Section", "Quiz: One (101)", "HW-1 (102)",
                           "Final Project (103)", "Bonus (105)", "Current Score", "Final Grade"]
     rows = {int(r.position): r for r in df.collect()}

@@ -57,6 +57,21 @@ def test_ingest_recovers_from_a_stop_while_writing(spark, odd_dir):
     same(want, jobs.ingested_cells(spark, stopped), want.columns, "ingest after a stop")
 
 
+def test_records_that_land_after_their_file_was_taken_in_are_added(spark, odd_dir):
+    part = copy_tables(spark, odd_dir)
+    for name, key in (("gradebook_rows", "row_no"), ("view_rows", "line_no")):
+        half = read_table(spark, odd_dir, name).filter(F.col(key) % 2 == 0)
+        half.write.mode("overwrite").parquet(f"{part}/{name}.parquet")
+    cells, views = tempfile.mkdtemp(prefix="lectern-cells-"), tempfile.mkdtemp(prefix="lectern-views-")
+    for folder in (part, odd_dir, odd_dir):
+        jobs.ingest_gradebooks(spark, folder, cells)
+        jobs.ingest_view_logs(spark, folder, views)
+    want = catalog.gradebook_ingest(spark, odd_dir)
+    same(want, jobs.ingested_cells(spark, cells), want.columns, "late gradebook records")
+    want = catalog.view_log_ingest(spark, odd_dir).drop("file_seq")
+    same(want, jobs.ingested_views(spark, views), want.columns, "late viewing records")
+
+
 def test_view_ingest_resumes_and_quarantines_each_file_once(spark, odd_dir, halves):
     out = tempfile.mkdtemp(prefix="lectern-views-")
     jobs.ingest_view_logs(spark, halves["early"], out)
