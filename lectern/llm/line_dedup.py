@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.lineage import cut_lineage
-from lectern.llm.text import WHITESPACE, ascii_lower
+from lectern.llm.text import WHITESPACE, ascii_lower, quoted
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -94,7 +94,7 @@ def dropped_lines(keep_runs: Column) -> Column:
 
 def with_keep_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
     """The documents' own columns in a struct ``document``, with their ``keep_runs`` (null: all kept)."""
-    left = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    left = docs.select(F.struct(*[docs[quoted(c)] for c in docs.columns]).alias("document"))
     bitmaps = keep_bitmaps(docs, id_col, text_col, **limits)
     document = left["document"]
     same = document[id_col].eqNullSafe(bitmaps["doc_id"]) & (F.xxhash64(document[text_col]) == bitmaps["text_hash"])

@@ -21,27 +21,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.llm.text import quoted
+
 ROUNDS = 6
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+"
+#: The usual groups of a card number, which a number before it must not take for the end of a phone number.
+GROUPED_CARD = r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)"
 #: A country code or brackets mark any number as a phone number; without them, only codes from 200 up do.
 PHONES = [
     r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}",
     r"(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}",
     r"1[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}",
-    r"1?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+    rf"1?[2-9]\d\d[ .-][2-9]\d\d[ .-](?!{GROUPED_CARD})\d{{4}}",
 ]
 PHONE = rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SECURITY_NUMBER = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?:(?=T\d\d)|(?![\w/-]|\.\d))"
 OTHERS = "|".join([EMAIL, PHONE, ADDRESS, SECURITY_NUMBER, DATE])
-#: A row of digit groups that may hold card numbers among other numbers; very long rows are taken in pieces.
+#: A row of digit groups that may hold card numbers among other numbers.
 GROUP = r"\d++(?!-?[^\W\d])"
-CARDS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP}){{0,999}}+"
+CARDS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP})*+"
 #: How a card number may begin a row, likeliest first: unbroken, or so many digits in groups of three or more.
 CARD_LAYOUTS = [r"^\d{13,19}(?!\d)[ -]?"] + [
     rf"^(?=\d{{4}})\d(?:(?:[ -](?=\d{{3}}))?\d){{{digits - 1}}}(?!\d)[ -]?" for digits in (16, 15, 14, 19, 13, 18, 17)
 ]
+#: A row is searched in pieces of so many groups; what may still belong to a card number goes on to the next piece.
+PIECE = r"(?:\d++[ -]?){1,100}+"
+LONGEST_CARD = 19 + 5
 PERSONAL = f"{OTHERS}|{CARDS}"
 #: Days from 1900-01-01 to 2099-12-31: 73,049, which is 17 x 4,297.
 FIRST_DAY, DAY_LIMITS = "1900-01-01", (17, 4297)
@@ -135,7 +142,7 @@ def cards(row: Column, key: Column) -> Column:
     Where no card number stands among the groups, the whole row may be one in unusual groups.
     """
 
-    def step(now: Column, _: Column) -> Column:
+    def step(now: Column, may_go_on: Column) -> Column:
         starts = F.array(*[F.regexp_extract(now["rest"], layout, 0) for layout in CARD_LAYOUTS])
         group = F.regexp_extract(now["rest"], r"^\d+[ -]?", 0)
         taken = F.coalesce(F.get(F.filter(starts, is_card), F.lit(0)), group)
@@ -144,10 +151,18 @@ def cards(row: Column, key: Column) -> Column:
             rest = F.substr(now["rest"], F.length(x) + 1)
             return F.struct(F.concat(now["text"], card(x, key)).alias("text"), rest.alias("rest"))
 
-        return F.get(F.transform(F.array(taken), after), F.lit(0))
+        waits = may_go_on & (F.length(now["rest"]) <= LONGEST_CARD + 1)
+        return F.when(waits, now).otherwise(F.get(F.transform(F.array(taken), after), F.lit(0)))
+
+    def add_piece(now: Column, piece: Column) -> Column:
+        row = F.concat(now["rest"], piece["text"])
+        groups = F.transform(F.regexp_extract_all(row, F.lit(r"\d+"), F.lit(0)), lambda _: piece["may_go_on"])
+        found = F.aggregate(groups, F.struct(F.lit("").alias("text"), row.alias("rest")), step)
+        return F.get(F.transform(F.array(found), lambda x: F.struct(F.concat(now["text"], x["text"]).alias("text"), x["rest"].alias("rest"))), F.lit(0))
 
-    groups = F.regexp_extract_all(row, F.lit(r"\d+"), F.lit(0))
-    new = F.aggregate(groups, F.struct(F.lit("").alias("text"), row.alias("rest")), step, lambda now: now["text"])
+    texts = F.regexp_extract_all(row, F.lit(PIECE), F.lit(0))
+    pieces = F.transform(texts, lambda text, i: F.struct(text.alias("text"), (i < F.size(texts) - 1).alias("may_go_on")))
+    new = F.aggregate(pieces, F.struct(F.lit("").alias("text"), F.lit("").alias("rest")), add_piece, lambda now: now["text"])
     return F.get(F.transform(F.array(new), lambda x: F.when(x == row, card(row, key)).otherwise(x)), F.lit(0))
 
 
@@ -253,10 +268,14 @@ def replaced(text: Column, new_values: Column) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """The documents with pseudonyms in their texts.
 
-    The key is a secret; the same key gives the same pseudonyms.
+    The key is a secret; the same key gives the same pseudonyms. It is read from a table
+    of one row, so that no query plan or event log shows it. Repeated rows stay as many
+    rows; an empty table gives an empty result.
     """
-    text = F.col(text_col)
-    new = F.transform(found_values(text), lambda value: pseudonym(value, F.lit(key)))
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    rows = docs.select(F.struct(*[docs[quoted(c)] for c in docs.columns]).alias("document"), secret.alias("key"))
+    text = F.col("document")[text_col]
+    new = F.transform(found_values(text), lambda value: pseudonym(value, F.col("key")))
     may_hold = text.rlike("[0-9@]")  # much faster than the full pattern
     masked = F.when(may_hold, replaced(text, new)).otherwise(text)
-    return docs.select(*[masked.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return rows.select(*[(masked if c == text_col else F.col("document")[c]).alias(c) for c in docs.columns])

@@ -65,9 +65,11 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_graph.near_vectors(table(spark, folder, "embeddings"))
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents with pseudonyms, under the key in $PSEUDONYM_KEY or else a key for trials."""
-    key = os.environ.get("PSEUDONYM_KEY", "trial key")
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The documents with pseudonyms, under ``key`` or else the one in $PSEUDONYM_KEY."""
+    key = key or os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to a secret; without one, anybody could undo the pseudonyms")
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.components import connected_components
 from lectern.llm.lineage import cut_lineage
+from lectern.llm.text import quoted
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -169,7 +170,7 @@ def one_per_group(
     """
     _, components = _marked(docs, id_col, text_col, shingle_words, max_bits)
     kept = components.select(F.col("first").alias("row_key")).distinct()
-    row = docs.select(row_key(docs[id_col], docs[text_col]), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    row = docs.select(row_key(docs[id_col], docs[text_col]), F.struct(*[docs[quoted(c)] for c in docs.columns]).alias("document"))
     stay = row.join(kept, "row_key", "left_semi").groupBy("row_key").agg(F.first("document").alias("document"))
     return stay.select(*[F.col("document")[c].alias(c) for c in docs.columns])
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.lineage import cut_lineage
-from lectern.llm.text import word_count
+from lectern.llm.text import quoted, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
@@ -139,7 +139,7 @@ def mixed_documents(
         F.when(F.col("source_size") == 0, 1).otherwise(F.col("epochs")).cast("int").alias("epochs"),
         "cut",
     )
-    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    row = docs.select(F.struct(*[docs[quoted(c)] for c in docs.columns]).alias("document"))
     document = F.col("document")
     in_last = F.coalesce(draw(document[id_col], seed) <= F.col("cut"), F.lit(False)).cast("int")
     return (

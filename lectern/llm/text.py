@@ -24,3 +24,8 @@ def ascii_lower(value: Column) -> Column:
 def word_count(value: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(value, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it even with dots in it."""
+    return f"`{name.replace('`', '``')}`"

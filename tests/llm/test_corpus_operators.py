@@ -119,6 +119,24 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
     assert pseudonymous(spark, [numbers, "1" * 5000]) == [numbers, "1" * 5000]
 
 
+def test_card_numbers_are_found_anywhere_in_a_long_row(spark):
+    """All numbers are made up for the test."""
+    number = "4111 1111 1111 1111"
+    (new,) = pseudonymous(spark, [number])
+    places = [*range(94, 102), 998, 1500, 2996]
+    rows = {filler: [[filler] * at + ["{}"] + [filler] * (2996 - at) for at in places] for filler in ("12", "555")}
+    texts = [" ".join(row) for found in rows.values() for row in found]
+    assert pseudonymous(spark, [t.format(number) for t in texts]) == [t.format(new) for t in texts]
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    docs = spark.createDataFrame([(1, "mail a@example.com")], "doc_id long, text string").selectExpr("*", "1 AS `a.b`")
+    found = pseudonyms.pseudonymise(docs, "the secret of the test")
+    found.explain("extended")
+    assert found.first()["a.b"] == 1 and "secret" not in capsys.readouterr().out
+    assert "secret" not in found._jdf.queryExecution().toString()
+
+
 def test_dates_are_read_in_either_order_and_before_a_time(spark):
     iso, stamp, month_first, day_first, dotted, *rest = pseudonymous(
         spark, ["2024-12-31", "2024-12-31T10:15:00Z", "12/31/2024", "31/12/2024", "31.12.2024", "30/02/2024", "13/13/2024", "2023-02-30T10:15"]
