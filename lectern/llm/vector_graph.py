@@ -6,9 +6,9 @@ by hash into shards, and each shard builds a hierarchical navigable small-world
 (Malkov and Yashunin, 2018). Every vector of the label then queries every shard, in
 blocks.
 
-A query's beam is widened while its worst hit is still close enough to link. The
-beam that all queries start with is widened until an audit passes: for some vectors of
-the shard, each one's hits are held against a comparison with the whole shard. The cosine of
+The beam of all queries is widened until an audit passes: for some vectors of the shard,
+each one's hits are held against a comparison with the whole shard. A query whose worst
+hit is still close enough to link is compared with the whole shard, too. The cosine of
 every hit is computed anew in double precision, and hits below the threshold go.
 
 Each shard and block passes on link counts, and only those links that join parts not
@@ -75,7 +75,10 @@ class SmallWorldGraph:
         """Links a vector with near ones that lie in different directions, both ways."""
         links = self.neighbours[level]
         chosen = self._spread(node, candidates[candidates >= 0], self.degree)
-        links[node, : len(chosen)] = chosen
+        # Vectors of the same batch may have linked to this one already.
+        own = [*dict.fromkeys([*chosen.tolist(), *links[node][links[node] >= 0].tolist()])][: links.shape[1]]
+        links[node] = -1
+        links[node, : len(own)] = own
         for other in chosen:
             row = links[other]
             free = np.flatnonzero(row < 0)
@@ -96,13 +99,16 @@ class SmallWorldGraph:
         if len(candidates) <= 2:
             return candidates[:most]
         near = self.vectors[candidates]
-        to_node, between = near @ self.vectors[node], near @ near.T
-        chosen: list[int] = []
-        for i in range(len(candidates)):
-            if len(chosen) < most // 2 and all(between[i, j] < to_node[i] for j in chosen):
+        to_node, between = (near @ self.vectors[node]).tolist(), near @ near.T
+        rest, chosen, to_chosen = np.ones(len(candidates), dtype=bool), [], np.full(len(candidates), -2, dtype=np.float32)
+        for i, score in enumerate(to_node):
+            if to_chosen[i] < score:
                 chosen.append(i)
-        rest = [i for i in range(len(candidates)) if i not in set(chosen)]
-        return candidates[chosen + rest[: most - len(chosen)]]
+                np.maximum(to_chosen, between[i], out=to_chosen)
+                if len(chosen) == most // 2:
+                    break
+        rest[chosen] = False
+        return candidates[[*chosen, *np.flatnonzero(rest)[: most - len(chosen)]]]
 
     def _search_level(self, queries: np.ndarray, entry: np.ndarray, level: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``beam`` vectors met from the entry on, with their scores, best first; -1 and -2 fill up."""
@@ -134,24 +140,21 @@ class SmallWorldGraph:
         return self._search_level(queries, entry, 0, min(beam, len(self.vectors)))
 
     def close_to(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query, vector) that score at least ``least``, each beam as wide as its hits ask for."""
-        open_queries = np.arange(len(queries))
-        while len(open_queries):
-            full = []
-            for start in range(0, len(open_queries), QUERY_BLOCK):
-                rows = open_queries[start : start + QUERY_BLOCK]
-                if beam >= len(self.vectors) // 2:  # so wide a beam is the whole shard
-                    hit = queries[rows] @ self.vectors.T >= least
-                    row, found = np.nonzero(hit)
-                    yield rows[row], found
-                    continue
+        """Pairs (query, vector) that score at least ``least``, each pair once.
+
+        A query whose beam is full of hits lies in a dense group. It is compared with the
+        whole shard, which is quicker than beams as wide as such a group.
+        """
+        for start in range(0, len(queries), QUERY_BLOCK):
+            rows = np.arange(start, min(len(queries), start + QUERY_BLOCK))
+            full = np.ones(len(rows), dtype=bool)
+            if beam < len(self.vectors) // 2:
                 ids, scores = self.search(queries[rows], beam)
-                wider = scores[:, -1] >= least
-                full.append(rows[wider])
-                row, place = np.nonzero((scores >= least) & ~wider[:, None])
+                full = scores[:, -1] >= least
+                row, place = np.nonzero((scores >= least) & ~full[:, None])
                 yield rows[row], ids[row, place]
-            open_queries = np.concatenate(full) if full else np.array([], dtype=np.int64)
-            beam *= 4
+            row, found = np.nonzero(queries[rows[full]] @ self.vectors.T >= least)
+            yield rows[full][row], found
 
     def audited_beam(self, least: float, beam: int = 16) -> int:
         """The narrowest beam, doubled from ``beam``, that finds what comparing with every vector finds.

@@ -8,7 +8,9 @@ with the same words and weights draw alike, and the share of samples in which tw
 texts agree estimates their generalised Jaccard similarity, the sum of smaller weights
 over the sum of larger ones.
 
-Words and weights that recur in a batch are drawn for once.
+A sample stands for the winning word and the level that it was drawn at, not for the
+value, whose last digits depend on the processor. Words and weights that recur in a batch
+are drawn for once.
 
 Defined results: a null text is an empty one. A text without words has a fingerprint of
 zeros, which agrees only with that of another such text. Repeated rows change nothing.
@@ -47,15 +49,16 @@ def uniform(words: np.ndarray, samples: int, stream: int) -> tuple[np.ndarray, n
     return halves[:, ::2], halves[:, 1::2]
 
 
-def draws(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
-    """The value with which each word of a weight takes part in each sample."""
+def draws(words: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """The value with which each word of a weight takes part in each sample, and 16 bits for the word and its level."""
     a, b = uniform(words, samples, 0)
     rate = -np.log(a * b)  # Gamma(2, 1)
     a, b = uniform(words, samples, 1)
     size = -np.log(a * b)  # Gamma(2, 1)
     shift, _ = uniform(words, samples, 2)
     level = np.floor(np.log(weights)[:, None] / rate + shift)
-    return np.log(size) - rate * (level - shift + 1)
+    code = (words[:, None] + level.astype(np.int64).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return np.log(size) - rate * (level - shift + 1), (code >> np.uint64(48)).astype(np.uint16)
 
 
 def signatures(texts: list[str | None], samples: int = SAMPLES) -> np.ndarray:
@@ -74,14 +77,16 @@ def signatures(texts: list[str | None], samples: int = SAMPLES) -> np.ndarray:
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in known], dtype=np.uint64)[codes]
     weights = (1 + np.log(times)).astype(np.float32)
     values = np.empty((len(weighted), samples), dtype=np.float32)
+    codes = np.empty((len(weighted), samples), dtype=np.uint16)
     for i in range(0, len(weighted), BLOCK_WORDS):
-        values[i : i + BLOCK_WORDS] = draws(hashes[i : i + BLOCK_WORDS], weights[i : i + BLOCK_WORDS], samples)
+        part = slice(i, i + BLOCK_WORDS)
+        values[part], codes[part] = draws(hashes[part], weights[part], samples)
     bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
     for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
         if start < end:
-            least = values[member_of[start:end]].min(axis=0)
-            # The winning value stands for the word and the level that it was drawn at.
-            out[row] = (least.view(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+            members = member_of[start:end]
+            winner = members[values[members].argmin(axis=0)]
+            out[row] = codes[winner, np.arange(samples)]
     return out
 
 

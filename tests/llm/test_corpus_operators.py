@@ -71,6 +71,15 @@ def test_samples_agree_as_often_as_texts_overlap():
     assert abs((x == y).mean() - low / high) < 0.04 and not empty.any()
 
 
+def test_fingerprints_do_not_depend_on_the_last_digit_of_a_logarithm(monkeypatch):
+    rng, log = random.Random(8), np.log
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(1, 300))) for _ in range(200)]
+    before = weighted_sampling.signatures(texts)
+    monkeypatch.setattr(np, "log", lambda x: np.nextafter(log(x), np.inf, dtype=log(x).dtype))
+    same = (weighted_sampling.signatures(texts) == before).all(axis=1)
+    assert same.mean() > 0.98
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All numbers are made up for the test."""
     text = "card 4111111111111111 and 4111-1111-1111-1111, on 2024-02-29, not 4111111111111112 or 2023-02-30 or 300.1.1.1"
@@ -185,6 +194,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert found[200].component_id == found[0].component_id and found[203].kept
 
 
+def test_links_of_a_dense_group_are_counted_once(spark):
+    rng = np.random.default_rng(9)
+    group = rng.normal(size=(1, 16)) + rng.normal(scale=0.03, size=(300, 16))
+    vectors = np.vstack([group, rng.normal(size=(700, 16))])[rng.permutation(1000)]
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_graph.near_vectors(rows, shard_vectors=600).collect()}
+    near = vector_graph.unit(vectors) @ vector_graph.unit(vectors).T >= 0.98
+    assert [found[i] for i in range(1000)] == (near.sum(axis=1) - 1).tolist()
+    graph = vector_graph.SmallWorldGraph(vector_graph.unit(vectors))
+    assert all(len(row[row >= 0]) == len({*row[row >= 0].tolist()}) for links in graph.neighbours for row in links)
+
+
 def test_a_large_group_does_not_hide_missed_links():
     rng = np.random.default_rng(7)
     group = rng.normal(size=(1, 32)) + rng.normal(scale=0.01, size=(300, 32))
