@@ -53,30 +53,38 @@ BLANKED = bytes.maketrans(PIECE_ENDS + b"\t", b"." * len(PIECE_ENDS) + b" ")
 BLOCK = "lang string, gaps array<int>, codes array<int>, phrases array<string>, counts array<long>"
 
 
-def block_row(lang: str, places: np.ndarray, codes: np.ndarray, phrases: list[str] | pa.Array) -> dict:
-    counts = np.bincount(codes, minlength=len(phrases))
-    return {"lang": lang, "gaps": np.diff(places, prepend=-1).astype(np.int32), "codes": codes.astype(np.int32), "phrases": phrases, "counts": counts}
-
-
-def word_block(lang: str, texts: list[bytes]) -> dict:
+def block_of(lang: str, places: np.ndarray, codes: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+    """One row with the occurrences of a block's phrases in order."""
+    lists = {
+        "gaps": pa.array(np.diff(places, prepend=-1), "int32"),
+        "codes": pa.array(codes, "int32"),
+        "phrases": phrases,
+        "counts": pa.array(np.bincount(codes, minlength=len(phrases)), "int64"),
+    }
+    columns = [pa.array([lang]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in lists.values())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", *lists])
+
+
+def word_block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     """The occurrences of single words."""
-    words = b" . ".join(texts).lower().translate(BLANKED).replace(b".", b" . ").split()
-    codes, known = pd.factorize(np.array([b".", *words], dtype=object))
-    places = np.flatnonzero(codes)
-    return block_row(lang, places, codes[places] - 1, [w.decode("utf-8", "replace") for w in known[1:]])
+    words = b" . ".join([b"", *texts]).lower().translate(BLANKED).replace(b".", b" . ").split()
+    codes, known = pd.factorize(np.array(words, dtype=object))
+    places = np.flatnonzero(codes)  # the first word is a full stop
+    return block_of(lang, places, codes[places] - 1, pa.array(known[1:], "binary").cast("string"))
 
 
-def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            waiting.setdefault(lang, []).append(raw := text.encode("utf-8", "replace"))
-            size += len(raw)
+        for i in range(batch.num_rows):  # row by row, as a batch's texts would fill the memory once more
+            text = batch["text"][i].as_buffer().to_pybytes()
+            waiting.setdefault(batch["lang"][i].as_py(), []).append(text)
+            size += len(text)
             if size >= BLOCK_BYTES:
-                yield from (pd.DataFrame([word_block(*item)]) for item in waiting.items())
+                yield from (word_block(*item) for item in waiting.items())
                 waiting, size = {}, 0
-    yield from (pd.DataFrame([word_block(*item)]) for item in waiting.items())
+    yield from (word_block(*item) for item in waiting.items())
 
 
 def place_in_table(lang: Column, phrase: Column, bits: int) -> Column:
@@ -119,12 +127,7 @@ def longer_phrases(blocks: DataFrame, table: np.ndarray) -> DataFrame:
             for lang, gaps, codes, phrases, place in zip(*batch.columns):
                 place = place.values.to_numpy()
                 frequent = (table[place >> 3] >> (place & 7)) & 1 > 0
-                found = longer_block(gaps.values.to_numpy(), codes.values.to_numpy(), phrases.values, frequent)
-                row = block_row(lang.as_py(), *found)
-                values = [pa.array(row[name]) for name in ("gaps", "codes", "phrases", "counts")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["lang"]]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in values)], list(row)
-                )
+                yield block_of(lang.as_py(), *longer_block(gaps.values.to_numpy(), codes.values.to_numpy(), phrases.values, frequent))
 
     places = F.transform("phrases", lambda p: place_in_table(F.col("lang"), p, 8 * len(table)))
     return blocks.select("lang", "gaps", "codes", "phrases", places.alias("places")).mapInArrow(extend, BLOCK)
@@ -187,7 +190,7 @@ def collocations(
     ``filter_bits`` is a power of two from 2^15 on.
     """
     rows = docs.select(F.coalesce(docs[lang_col].cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), docs[text_col].alias("text"))
-    blocks = stored(rows.where("text != ''").mapInPandas(word_blocks, BLOCK))
+    blocks = stored(rows.where("text != ''").mapInArrow(word_blocks, BLOCK))
     totals = blocks.groupBy("lang").agg(F.sum(F.size("codes")).alias("words"))
     found = [cut_lineage(frequent_phrases(blocks, min_count))]
     for _ in range(max_words - 1):
