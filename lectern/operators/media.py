@@ -9,7 +9,7 @@ video across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.clock import clock_text, day_fraction
@@ -233,9 +233,15 @@ def display_table(summary: DataFrame) -> DataFrame:
     )
 
 
+def export_week(exported_at: str) -> Column:
+    """The Monday of the UTC week, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(exported_at) / 86400).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "week")
+
+
 def weekly_summary(views: DataFrame) -> DataFrame:
     """The media summary made afresh for each course and week of export (from Monday, UTC)."""
-    week = F.trunc(F.to_date("exported_at"), "week").alias("week_start")
+    week = export_week("exported_at").alias("week_start")
     per_week = media_summary(views.withColumn("course_id", F.struct("course_id", week)))
     return per_week.select("course_id.*", *[c for c in per_week.columns if c != "course_id"])
 
