@@ -13,6 +13,12 @@ shuffle, and only the distinct phrases of a block with their counts are sent on
 grouped. The semi-join looks phrases up in a bit table of fixed size, however many are
 frequent. Its rare false hits go when the longer phrases are counted.
 
+Most of the longer phrases are rare. Before any of them is written out, their occurrences
+are counted in hashed cells, two bytes each, as in the method of Park, Chen and Yu (1995).
+Phrases in a cell that stays below the least count can't be frequent and go at once. The
+cells grow with the text up to ``MAX_CELL_BITS``; on texts of hundreds of gigabytes they
+fill up, so that fewer rare phrases go early, and the result stays the same.
+
 Defined results: a null text has no words. Documents without a language are a language of
 their own, ``und``. Repeated rows count as often as they stand there. Empty tables give
 empty results.
@@ -45,6 +51,9 @@ PARTS = 64
 BLOCK_BYTES = 1 << 22
 FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
+#: Cells are counted in slices of 2^16. There is one for about four occurrences, within these powers of two.
+SLICE_BITS = 16
+MAX_CELL_BITS = 29
 
 #: The characters that end a piece become full stops, tabs become blanks.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -107,30 +116,85 @@ def frequent_table(frequent: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def longer_block(gaps: np.ndarray, codes: np.ndarray, phrases: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Places, codes and phrases one word longer, whose parts without the last and the first word are both frequent."""
-    left = phrases.take(pa.array(np.flatnonzero(frequent)))
-    lasts = pa.array([p.rsplit(" ", 1)[-1] for p in left.to_pylist()], "string")
+def longer_places(gaps: np.ndarray, codes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where two frequent phrases stand at adjacent positions: the position and both codes."""
     kept = frequent[codes]
-    codes, places = (np.cumsum(frequent) - 1)[codes[kept]], np.cumsum(gaps, dtype=np.int64)[kept] - 1
+    codes, places = codes[kept], np.cumsum(gaps, dtype=np.int64)[kept] - 1
     next_to = np.flatnonzero(np.diff(places) == 1)
-    pairs, new_codes = np.unique(codes[next_to] * len(left) + codes[next_to + 1], return_inverse=True)
-    heads, tails = np.divmod(pairs, max(1, len(left)))
-    return places[next_to], new_codes, pc.binary_join_element_wise(left.take(pa.array(heads)), lasts.take(pa.array(tails)), " ")
+    return places[next_to], codes[next_to], codes[next_to + 1]
+
+
+def cells_of(heads: np.ndarray, tails: np.ndarray, cell_bits: int) -> np.ndarray:
+    """The cell of each longer phrase, hashed from the table places of its two parts."""
+    mixed = (heads.astype(np.uint64) << np.uint64(32)) | tails.astype(np.uint64)
+    for _ in range(2):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed & np.uint64((1 << cell_bits) - 1)
+
+
+def is_set(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+
+
+def with_table_places(blocks: DataFrame, table: np.ndarray) -> DataFrame:
+    places = F.transform("phrases", lambda p: place_in_table(F.col("lang"), p, 8 * len(table)))
+    return blocks.select("lang", "gaps", "codes", "phrases", places.alias("places"))
 
 
-def longer_phrases(blocks: DataFrame, table: np.ndarray) -> DataFrame:
-    """The merge-join of frequent phrases with those at the next position, block by block."""
+def full_cells(blocks: DataFrame, table: np.ndarray, cell_bits: int, min_count: int) -> np.ndarray:
+    """A table of 2^``cell_bits`` bits with those of cells set that hold ``min_count`` occurrences or more."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gaps, codes, place in zip(*batch.columns):
+                place = place.values.to_numpy()
+                _, heads, tails = longer_places(gaps.values.to_numpy(), codes.values.to_numpy(), is_set(table, place))
+                found, n = np.unique(cells_of(place[heads], place[tails], cell_bits), return_counts=True)
+                found = np.repeat(found, np.minimum(n, min_count))  # a block need not tell more of a very frequent phrase
+                slices, starts = np.unique(found >> np.uint64(SLICE_BITS), return_index=True)
+                ends = np.append(starts, len(found)).astype(np.int32) * 2
+                inner = found.astype("<u2")  # the lower 16 bits
+                packed = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(ends), pa.py_buffer(inner)])
+                yield pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), packed], ["slice", "cells"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, found in zip(batch["slice"].to_pylist(), batch["cells"]):
+                known = counts.setdefault(number, np.zeros(1 << SLICE_BITS, dtype=np.uint32))
+                np.add.at(known, np.frombuffer(found.as_buffer(), dtype="<u2"), 1)
+        for number, known in counts.items():
+            bits = np.packbits(known >= min_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number], "int32"), pa.array([bits], "binary")], ["slice", "cells"])
+
+    schema = "slice int, cells binary"
+    tasks = max(1, (1 << cell_bits - SLICE_BITS) // 8)  # a fixed number, so that few slices meet in a task
+    sent = with_table_places(blocks, table).select("gaps", "codes", "places").mapInArrow(cells, schema)
+    full = np.zeros((1 << cell_bits) // 8, dtype=np.uint8)
+    width = (1 << SLICE_BITS) // 8
+    for row in sent.repartition(tasks, "slice").mapInArrow(count, schema).toLocalIterator():  # at most 2^cell_bits / 8 bytes
+        full[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["cells"], dtype=np.uint8)
+    return full
+
+
+def longer_phrases(blocks: DataFrame, table: np.ndarray, full: np.ndarray) -> DataFrame:
+    """The merge-join of frequent phrases with those at the next position, block by block, without those in cells that aren't full."""
+    cell_bits = (8 * len(full)).bit_length() - 1
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, gaps, codes, phrases, place in zip(*batch.columns):
-                place = place.values.to_numpy()
-                frequent = (table[place >> 3] >> (place & 7)) & 1 > 0
-                yield block_of(lang.as_py(), *longer_block(gaps.values.to_numpy(), codes.values.to_numpy(), phrases.values, frequent))
+                place, phrases = place.values.to_numpy(), phrases.values
+                where, heads, tails = longer_places(gaps.values.to_numpy(), codes.values.to_numpy(), is_set(table, place))
+                kept = is_set(full, cells_of(place[heads], place[tails], cell_bits))
+                pairs, new_codes = np.unique(heads[kept] * np.int64(len(phrases)) + tails[kept], return_inverse=True)
+                heads, tails = np.divmod(pairs, max(1, len(phrases)))
+                lasts = pa.array([p.rsplit(" ", 1)[-1] for p in phrases.take(pa.array(tails)).to_pylist()], "string")
+                longer = pc.binary_join_element_wise(phrases.take(pa.array(heads)), lasts, " ")
+                yield block_of(lang.as_py(), where[kept], new_codes, longer)
 
-    places = F.transform("phrases", lambda p: place_in_table(F.col("lang"), p, 8 * len(table)))
-    return blocks.select("lang", "gaps", "codes", "phrases", places.alias("places")).mapInArrow(extend, BLOCK)
+    return with_table_places(blocks, table).mapInArrow(extend, BLOCK)
 
 
 def frequent_phrases(blocks: DataFrame, min_count: int) -> DataFrame:
@@ -194,7 +258,10 @@ def collocations(
     totals = blocks.groupBy("lang").agg(F.sum(F.size("codes")).alias("words"))
     found = [cut_lineage(frequent_phrases(blocks, min_count))]
     for _ in range(max_words - 1):
-        blocks = stored(longer_phrases(blocks, frequent_table(found[-1], filter_bits)))
+        table = frequent_table(found[-1], filter_bits)
+        occurrences = found[-1].agg(F.sum("n")).first()[0] or 0
+        cell_bits = min(MAX_CELL_BITS, max(SLICE_BITS, (occurrences // 4).bit_length()))
+        blocks = stored(longer_phrases(blocks, table, full_cells(blocks, table, cell_bits, min_count)))
         found.append(cut_lineage(frequent_phrases(blocks, min_count)))
 
     candidates = reduce(DataFrame.union, found[1:])
