@@ -29,11 +29,8 @@ def roster_links(roster: DataFrame) -> DataFrame:
     )
 
 
-def student_outcomes(views: DataFrame, roster: DataFrame, standing: DataFrame) -> DataFrame:
-    """Per current student: score, grade and the viewing of every name linked to them.
-
-    ``on_roster`` tells students who watched nothing from those who can't be matched.
-    """
+def roster_viewing(views: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per student ID on a course's roster: the viewing of every name linked to it."""
     links = roster_links(roster).filter("student_id is not null")
     # Fold records per name and video first, so the roster meets few rows.
     per_video = (
@@ -41,14 +38,21 @@ def student_outcomes(views: DataFrame, roster: DataFrame, standing: DataFrame) -
         .groupBy("course_id", name_key("user_name").alias("name_key"), "media_name")
         .agg(F.count("*").alias("records"), F.sum("total_s").alias("total"))
     )
-    viewing = (
+    return (
         links.join(per_video, ["course_id", "name_key"], "left")
         .groupBy("course_id", "student_id")
         .agg(F.sum("records").alias("records"), F.count_distinct("media_name").alias("videos"),
              F.sum("total").alias("total_view_time_s"), F.lit(True).alias("on_roster"))
     )
+
+
+def student_outcomes(views: DataFrame, roster: DataFrame, standing: DataFrame) -> DataFrame:
+    """Per current student: score, grade and the viewing of every name linked to them.
+
+    ``on_roster`` tells students who watched nothing from those who can't be matched.
+    """
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records", "videos", "total_view_time_s")]
-    return standing.join(viewing, ["course_id", "student_id"], "left").select(
+    return standing.join(roster_viewing(views, roster), ["course_id", "student_id"], "left").select(
         "course_id", "student_id", "current_score", "final_grade",
         F.coalesce("on_roster", F.lit(False)).alias("on_roster"), *counts,
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.operators import audience, insights, media, programs, report, revisions, viewing
+from lectern.operators import audience, choices, insights, media, profiles, programs, report, revisions, viewing
 from lectern.operators.gradebook import (
     Gradebooks,
     drop_empty_columns,
@@ -566,3 +566,23 @@ def unmatched_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
     standing = programs.latest_standing(programs.standing_candidates(ctx.gb.records))
     return audience.unmatched_viewers(programs.viewer_engagement(ctx.views), read_table(spark, tables_dir, "roster"), standing)
+
+
+# ---------------------------------------------------------------- students and choices
+
+
+def student_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's standing, rank, work and viewing, as a student page needs them."""
+    ctx = Context(spark, tables_dir)
+    standing = programs.latest_standing(programs.standing_candidates(ctx.gb.records))
+    return profiles.student_profiles(ctx.gb, ctx.views, read_table(spark, tables_dir, "roster"), standing)
+
+
+def course_engagement_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course, how strongly students' viewing time goes with their scores."""
+    return profiles.engagement_effect(student_engagement_outcomes(spark, tables_dir))
+
+
+def dashboard_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's figures for every choice of section and category."""
+    return choices.dashboard_choices(Context(spark, tables_dir).gb)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import insights, media, programs, report, viewing
 from lectern.operators.gradebook import Gradebooks, ingest_cells
+from lectern.plans import catalog
 from lectern.plans.catalog import DEFAULT_CATEGORIES, DEFAULT_SECTION
 from lectern.sources.runs import RunTable
 from lectern.sources.sheet_files import write_sheets
@@ -161,6 +162,16 @@ def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, out_dir: s
     )
 
 
+def write_student_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Every student's profile, partitioned by course."""
+    _write(catalog.student_profiles(spark, tables_dir), out_dir)
+
+
+def write_dashboard_choices(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """The figures behind every setting of the dashboard's pickers, partitioned by course."""
+    _write(catalog.dashboard_choices(spark, tables_dir), out_dir)
+
+
 def write_file_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Writes the gradebook file audit and a quarantine list of unusable files."""
     t = Tables(spark, tables_dir)

@@ -915,6 +915,94 @@ FROM one WINDOW w AS (PARTITION BY course_id, student_id ORDER BY exported_at, g
 """
 
 # Reference SQL by report name.
+# Current standing, and the viewing of the names linked to each student ID.
+_NAME_KEY = f"nullif(lower({_strip('user_name')}), '')"
+STUDENTS_CTE = f""",
+standing AS (
+  SELECT * FROM (
+    SELECT course_id, {_strip(_blank('fields[list_position(header, ' + "'ID'" + ')]'))} AS student_id,
+           first_cell AS student, {_blank('fields[p_sec]')} AS section,
+           {_plain(_blank('fields[list_position(header, ' + "'Current Score'" + ')]'))} AS current_score,
+           {_blank('fields[p_fg]')} AS final_grade, gradebook_id, exported_at, row_no
+    FROM grec WHERE row_no >= 2 AND {_NOT_TEST})
+  WHERE student_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY course_id, student_id ORDER BY exported_at DESC, gradebook_id DESC, row_no) = 1),
+links AS (
+  SELECT DISTINCT course_id, {_NAME_KEY} AS name_key, {_strip('student_id')} AS student_id
+  FROM roster WHERE {_NAME_KEY} IS NOT NULL AND {_strip('student_id')} <> ''),
+watched AS (
+  SELECT l.course_id, l.student_id, count(DISTINCT s.media_name) AS videos, coalesce(sum(s.total_s), 0) AS total_view_time_s
+  FROM links l
+  LEFT JOIN (SELECT course_id, {_NAME_KEY} AS name_key, media_name, total_s FROM sec WHERE valid_times) s
+    ON s.course_id = l.course_id AND s.name_key = l.name_key
+  GROUP BY l.course_id, l.student_id)"""
+
+STUDENT_PROFILES = f"""
+WITH {VIEW_RECORDS_CTE}, {GRADEBOOK_CTE}{STUDENTS_CTE},
+work AS (
+  SELECT st.gradebook_id, st.row_no, avg(pct) AS mean_pct, count(sc.row_no) AS assignments,
+         count(*) FILTER (WHERE sc.missing AND NOT sc.excused) AS missing, count(*) FILTER (WHERE sc.excused) AS excused
+  FROM st LEFT JOIN sc ON sc.gradebook_id = st.gradebook_id AND sc.row_no = st.row_no
+  GROUP BY st.gradebook_id, st.row_no)
+SELECT s.course_id, s.student_id, s.student, s.section, s.current_score, s.final_grade,
+       CASE WHEN s.current_score IS NOT NULL
+            THEN 1 + (SELECT count(*) FROM standing o WHERE o.course_id = s.course_id AND o.current_score > s.current_score)
+       END AS class_rank,
+       w.mean_pct, w.assignments, w.missing, w.excused, v.student_id IS NOT NULL AS on_roster,
+       coalesce(v.videos, 0) AS videos, CAST(coalesce(v.total_view_time_s, 0) AS BIGINT) AS total_view_time_s,
+       (SELECT count(DISTINCT media_name) FROM mi WHERE mi.course_id = s.course_id) AS course_videos
+FROM standing s
+LEFT JOIN work w ON w.gradebook_id = s.gradebook_id AND w.row_no = s.row_no
+LEFT JOIN watched v ON v.course_id = s.course_id AND v.student_id = s.student_id
+"""
+
+COURSE_ENGAGEMENT_EFFECT = f"""
+WITH {VIEW_RECORDS_CTE}, {GRADEBOOK_CTE}{STUDENTS_CTE},
+o AS (
+  SELECT s.course_id, s.current_score AS y, s.final_grade, v.total_view_time_s AS t,
+         CASE WHEN s.current_score IS NOT NULL THEN v.total_view_time_s END AS x
+  FROM standing s JOIN watched v ON v.course_id = s.course_id AND v.student_id = s.student_id)
+SELECT course_id, count(*) AS students, count(y) AS pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS r,
+       avg(t) FILTER (WHERE upper(final_grade) = 'F') AS mean_view_time_f_s,
+       avg(t) FILTER (WHERE upper(final_grade) <> 'F') AS mean_view_time_other_s
+FROM o GROUP BY course_id
+"""
+
+# Every choice is answered on its own, by filtering students and columns.
+DASHBOARD_CHOICES = f"""
+WITH {GRADEBOOK_CTE},
+s AS (
+  SELECT DISTINCT course_id, gradebook_id, section AS pick FROM st WHERE section <> ''
+  UNION ALL SELECT DISTINCT course_id, gradebook_id, NULL FROM st),
+c AS (
+  SELECT DISTINCT gradebook_id, category AS pick FROM asg WHERE category IS NOT NULL
+  UNION ALL SELECT DISTINCT gradebook_id, NULL FROM st),
+people AS (
+  SELECT s.gradebook_id, s.pick, count(*) AS students,
+         CASE WHEN bool_or(has_final_grade)
+              THEN count(DISTINCT final_grade) + max(CASE WHEN final_grade IS NULL THEN 1 ELSE 0 END) END AS distinct_grades,
+         CASE WHEN bool_or(has_final_grade) THEN count(*) FILTER (WHERE final_grade = 'F') END AS f_exact
+  FROM s JOIN st ON st.gradebook_id = s.gradebook_id AND (s.pick IS NULL OR st.section = s.pick)
+  GROUP BY s.gradebook_id, s.pick),
+cols AS (
+  SELECT c.gradebook_id, c.pick, count(asg.col_ord) AS assignments
+  FROM c LEFT JOIN asg ON asg.gradebook_id = c.gradebook_id AND (c.pick IS NULL OR asg.category = c.pick)
+  GROUP BY c.gradebook_id, c.pick),
+marks AS (SELECT sc.*, asg.category FROM sc JOIN asg ON asg.gradebook_id = sc.gradebook_id AND asg.col_ord = sc.col_ord)
+SELECT s.course_id, s.gradebook_id, s.pick AS section, c.pick AS category, any_value(p.students) AS students,
+       any_value(cols.assignments) AS assignments, any_value(p.distinct_grades) AS distinct_grades,
+       any_value(p.f_exact) AS f_exact, count(*) FILTER (WHERE m.missing AND NOT m.excused) AS missing,
+       count(*) FILTER (WHERE m.excused) AS excused,
+       avg(coalesce(m.pct, 0)) FILTER (WHERE m.row_no IS NOT NULL) AS incl_missing, avg(m.pct) AS excl_missing
+FROM s JOIN c ON c.gradebook_id = s.gradebook_id
+JOIN people p ON p.gradebook_id = s.gradebook_id AND p.pick IS NOT DISTINCT FROM s.pick
+JOIN cols ON cols.gradebook_id = c.gradebook_id AND cols.pick IS NOT DISTINCT FROM c.pick
+LEFT JOIN marks m ON m.gradebook_id = s.gradebook_id AND (s.pick IS NULL OR m.section = s.pick)
+                 AND (c.pick IS NULL OR m.category = c.pick)
+GROUP BY s.course_id, s.gradebook_id, s.pick, c.pick
+"""
+
 REFERENCE_SQL = {
     "view_log_header_audit": VIEW_LOG_HEADER_AUDIT,
     "view_log_ingest": VIEW_LOG_INGEST,
@@ -979,6 +1067,9 @@ REFERENCE_SQL = {
     "assignment_additions": ASSIGNMENT_ADDITIONS,
     "gradebook_report": GRADEBOOK_REPORT,
     "student_score_history": STUDENT_SCORE_HISTORY,
+    "student_profiles": STUDENT_PROFILES,
+    "course_engagement_effect": COURSE_ENGAGEMENT_EFFECT,
+    "dashboard_choices": DASHBOARD_CHOICES,
     # Streams end equal to the batch reports over the same files.
     "media_summary_stream": MEDIA_SUMMARY,
     "gradebook_ingest_stream": GRADEBOOK_INGEST,

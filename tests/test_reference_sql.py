@@ -15,7 +15,7 @@ from compare import assert_same_rows, rows_of, spark_rows
 
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "roster"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
     con.execute("SET TimeZone = 'UTC'")
     return con.execute(sql).df()
