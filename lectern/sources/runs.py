@@ -6,17 +6,46 @@ Every run writes its parts side by side, each to a folder of its own::
 
 and its last part last. Only runs whose last part is complete are read, so what a
 stopped run left behind is never seen, and the next run simply starts afresh.
+
+Jobs that add a small run for every batch also merge them, level by level: eight
+neighbouring runs become one, eight of those become a larger one, and so on. After any
+number of batches only a few runs have to be read. The merged ones stay in place, so that
+readers which have already begun aren't disturbed.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The marker that Spark's writers put into a folder once all of its files are in place.
 DONE_MARKER = "_SUCCESS"
+# Runs that become one, at every level.
+MERGED_RUNS = 8
+# Names of the run of one batch, and of a run merged from several: batch7-…, batch0to7-…
+BATCH_RUN = re.compile(r"batch(\d+)(?:to(\d+))?-")
+
+
+def batches_of(run: str) -> tuple[int, int] | None:
+    """The first and last batch in a run; None for runs that hold no numbered batches."""
+    found = BATCH_RUN.match(run)
+    return found and (int(found[1]), int(found[2] or found[1]))
+
+
+def without_merged(runs: list[str]) -> list[str]:
+    """The runs to read: those whose batches are all in a larger run are left out."""
+    kept = [run for run in runs if not batches_of(run)]
+    numbered = sorted((first, -last, run) for run in runs if batches_of(run) for first, last in [batches_of(run)])
+    reached = -1
+    for _, last, run in numbered:
+        if -last > reached:
+            kept.append(run)
+            reached = -last
+    return sorted(kept)
 
 
 class RunTable:
@@ -28,16 +57,16 @@ class RunTable:
         self.last_part = last_part
 
     def complete(self) -> list[str]:
-        """Names of the runs that count."""
+        """Names of the runs that count, merged ones in place of their parts."""
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.last_part}")
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, f"run=*/{DONE_MARKER}"))
-        return sorted(m.getPath().getParent().getName().removeprefix("run=") for m in markers or [])
+        return without_merged([m.getPath().getParent().getName().removeprefix("run=") for m in markers or []])
 
-    def read(self, part: str, schema: str) -> DataFrame:
-        """A part's rows of all complete runs; no rows before the first one."""
-        runs = self.complete()
+    def read(self, part: str, schema: str, runs: list[str] | None = None) -> DataFrame:
+        """A part's rows of these or all complete runs; no rows before the first one."""
+        runs = self.complete() if runs is None else runs
         if not runs:
             return self.spark.createDataFrame([], schema)
         found = (
@@ -59,6 +88,29 @@ class RunTable:
             by = ["course_id"] if "course_id" in rows.columns and part != self.last_part else []
             rows.write.partitionBy(*by).parquet(f"{self.root}/{part}/run={name}")
 
-    def has(self, prefix: str) -> bool:
-        """Whether a run added with this prefix is complete."""
-        return any(run.startswith(f"{prefix}-") for run in self.complete())
+    def has_batch(self, number: int) -> bool:
+        """Whether a complete run holds this batch."""
+        spans = [batches_of(run) for run in self.complete()]
+        return any(span and span[0] <= number <= span[1] for span in spans)
+
+    def merge_batches(
+        self, last: int, schemas: dict[str, str], fold: Callable[[str, DataFrame], DataFrame], width: int = MERGED_RUNS
+    ) -> None:
+        """Merges the runs that batch ``last`` completes a group of, at every level.
+
+        ``fold`` may shrink a part's joint rows. A merge that was stopped counts for nothing
+        and is done again when the batch is repeated.
+        """
+        size = width
+        while (last + 1) % size == 0:
+            first = last + 1 - size
+            group = [run for run in self.complete() if (span := batches_of(run)) and first <= span[0] and span[1] <= last]
+            if len(group) > 1:
+                parts = {part: fold(part, self.read(part, schema, group)) for part, schema in schemas.items()}
+                # Few files a course, but several for a large one.
+                even = {
+                    part: rows.hint("rebalance", *([F.col("course_id")] if "course_id" in rows.columns else []))
+                    for part, rows in parts.items()
+                }
+                self.add(even, prefix=f"batch{first}to{last}")
+            size *= width

@@ -39,6 +39,8 @@ class ExportStream:
 
     key: str
     line: str
+    #: Schemas of the parts that :meth:`results` gives.
+    result_schemas: dict[str, str]
 
     def __init__(self, spark: SparkSession, root: str, file_schema: StructType, row_schema: StructType):
         self.spark = spark
@@ -48,11 +50,23 @@ class ExportStream:
         self.runs = RunTable(spark, f"{root}/store")
         self.file_schema, self.row_schema = file_schema, row_schema
         self.keys_schema = f"course_id bigint, {self.key} bigint, {self.line} bigint"
+        self.schemas = {
+            **self.result_schemas,
+            "keys": self.keys_schema,
+            "waiting": schema_text(row_schema),
+            "files": schema_text(file_schema),
+        }
 
     def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         """The parts to store for records seen for the first time and their files."""
         raise NotImplementedError
 
+    def fold(self, part: str, rows: DataFrame) -> DataFrame:
+        """A part's rows of several batches in their shortest form."""
+        if part == "waiting":  # records whose file has come were handed on then
+            return rows.join(self.known_files().select(self.key), self.key, "left_anti").select(*rows.columns)
+        return rows
+
     def publish(self, courses: DataFrame) -> None:
         """Refreshes what depends on the stored parts of these courses."""
 
@@ -63,8 +77,9 @@ class ExportStream:
         """Stores a batch of landed ``file`` and ``row`` structs, either of them null."""
         files = landed.filter("file is not null").select("file.*")
         rows = landed.filter("row is not null").select("row.*")
-        if not self.runs.has(f"batch{batch_id}"):
+        if not self.runs.has_batch(batch_id):
             self._store(files, rows, f"batch{batch_id}")
+        self.runs.merge_batches(batch_id, self.schemas, self.fold)
         ids = files.select(self.key).union(rows.select(self.key))
         self.publish(self.known_files().join(ids, self.key, "left_semi").select("course_id").distinct())
 

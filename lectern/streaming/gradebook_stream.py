@@ -14,6 +14,7 @@ class GradebookIngestStream(ExportStream):
     """Appends the cells of every record once, partitioned by course."""
 
     key, line = "gradebook_id", "row_no"
+    result_schemas = {"cells": CELLS_SCHEMA}
 
     def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         columns = self.spark.createDataFrame([], CELLS_SCHEMA).columns

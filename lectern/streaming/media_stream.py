@@ -31,6 +31,7 @@ class MediaSummaryStream(ExportStream):
     """Stores partial sums and viewers per batch and publishes the summary per course."""
 
     key, line = "log_id", "line_no"
+    result_schemas = {"partials": PARTIALS_SCHEMA, "viewers": VIEWERS_SCHEMA}
 
     def __init__(self, spark: SparkSession, root: str, file_schema, row_schema):
         super().__init__(spark, root, file_schema, row_schema)
@@ -44,6 +45,11 @@ class MediaSummaryStream(ExportStream):
             "viewers": viewers.select("course_id", "media_name", "user_name").distinct(),
         }
 
+    def fold(self, part: str, rows: DataFrame) -> DataFrame:
+        if part == "partials":
+            return media.merge_partials(rows)
+        return rows.distinct() if part == "viewers" else super().fold(part, rows)
+
     def publish(self, courses: DataFrame) -> None:
         partials = self.runs.read("partials", PARTIALS_SCHEMA).join(courses, "course_id", "left_semi")
         viewers = self.runs.read("viewers", VIEWERS_SCHEMA).join(courses, "course_id", "left_semi")
