@@ -11,10 +11,12 @@ hash of their ids; everything that is scored is scored whole.
 
 Defined results: a null or empty text is one empty line and has a score. Labels other
 than 0 and 1, labels without a document and documents without a label teach nothing.
+Where nothing at all is learned, every score is 0.5, and no document is dropped.
 """
 
 from __future__ import annotations
 
+import warnings
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -218,6 +220,9 @@ def quality_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose quality reaches the threshold, as they are."""
+    """The documents whose quality reaches the threshold, as they are; all of them, with a warning, if no label is usable."""
     model = train(docs, labels, id_col, text_col)
+    if not model.shapes.any():
+        warnings.warn("no document has a usable quality label, so all documents are kept")
+        return docs
     return docs.where(score(F.col(text_col), model) >= THRESHOLD)
