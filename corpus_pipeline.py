@@ -4,7 +4,10 @@ Each stage takes what the one before it kept: bad documents go, then lines that
 documents share, then near-duplicates but one of each group; the sources are mixed to
 their target weights, and the texts are encoded. ``run`` writes every stage's result
 as Parquet to the shared checkpoint folder and reads it for the next, so a lost
-executor or a restart of a stage never repeats the stages before it.
+executor never repeats the stages before it. A new run starts from the documents.
+
+Defined results: an empty table of documents gives no rows; without usable labels the
+first stage keeps everything.
 """
 
 from __future__ import annotations
