@@ -126,14 +126,8 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("course_id", "media_name").agg(*_partial_aggs(True))
 
 
-def metrics_from_partials(partials: DataFrame, viewers: DataFrame) -> DataFrame:
-    """The seven video metrics from merged partial state and distinct viewer rows.
-
-    ``viewers`` holds (course_id, media_name, user_name) rows, repeats allowed.
-    """
-    counts = viewers.filter(F.col("user_name").isNotNull()).groupBy("course_id", "media_name").agg(
-        F.count_distinct("user_name").alias("unique_viewers")
-    )
+def metrics_from_partials(partials: DataFrame, counts: DataFrame) -> DataFrame:
+    """The seven video metrics from merged partial state and each title's ``unique_viewers``."""
     return partials.join(counts, ["course_id", "media_name"], "left").select(
         "course_id", "media_name",
         F.col("first.duration_s").alias("video_duration_s"),

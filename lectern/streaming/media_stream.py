@@ -1,9 +1,10 @@
 """The media summary kept current while viewing logs arrive.
 
 Each micro-batch stores what its new records add: per-title partial sums (see
-:func:`lectern.operators.media.partial_metrics`) and distinct (title, viewer) pairs.
-It then rebuilds the summary of the courses it touched and overwrites just those
-partitions. The order of arrival does not matter: the first record of a title is a
+:func:`lectern.operators.media.partial_metrics`), numbers for viewers not met before, and
+each title's viewers as bitmaps over these numbers (:mod:`lectern.operators.viewer_sets`).
+It then merges sums and bitmaps of the courses it touched and overwrites just those
+partitions of the summary. The order of arrival does not matter: the first record of a title is a
 minimum over (exported_at, log_id, line_no) and every other figure is a sum or a
 distinct count.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.operators import media, viewing
+from lectern.operators import media, viewer_sets, viewing
 from lectern.sources.tables import Tables
 from lectern.streaming.arrivals import ExportStream, replay_arrivals, run_folder
 
@@ -24,14 +25,17 @@ PARTIALS_SCHEMA = (
     "first struct<exported_at: timestamp, log_id: bigint, line_no: bigint, duration_s: bigint>, "
     "records bigint, ratio_n bigint, ratio_sum double, total_sum bigint, duration_sum bigint, avg_sum bigint"
 )
-VIEWERS_SCHEMA = "course_id bigint, media_name string, user_name string"
 
 
 class MediaSummaryStream(ExportStream):
-    """Stores partial sums and viewers per batch and publishes the summary per course."""
+    """Stores partial sums and sets of viewers per batch and publishes the summary per course."""
 
     key, line = "log_id", "line_no"
-    result_schemas = {"partials": PARTIALS_SCHEMA, "viewers": VIEWERS_SCHEMA}
+    result_schemas = {
+        "partials": PARTIALS_SCHEMA,
+        "numbers": viewer_sets.NUMBERS_SCHEMA,
+        "viewers": viewer_sets.SETS_SCHEMA,
+    }
 
     def __init__(self, spark: SparkSession, root: str, file_schema, row_schema):
         super().__init__(spark, root, file_schema, row_schema)
@@ -39,21 +43,27 @@ class MediaSummaryStream(ExportStream):
 
     def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         views = viewing.view_seconds(viewing.ingest_view_records(files, rows))
-        viewers = media.summary_input(views).filter("user_name is not null")
+        named = media.summary_input(views).filter("user_name is not null")
+        viewers = named.select("course_id", "media_name", "user_name").distinct()
+        courses = files.select("course_id").distinct()
+        known = self.runs.read("numbers", viewer_sets.NUMBERS_SCHEMA).join(courses, "course_id", "left_semi")
+        new = viewer_sets.number_viewers(viewers, known)
         return {
             "partials": media.partial_metrics(views),
-            "viewers": viewers.select("course_id", "media_name", "user_name").distinct(),
+            "numbers": new,
+            "viewers": viewer_sets.viewer_sets(viewers, known.unionByName(new)),
         }
 
     def fold(self, part: str, rows: DataFrame) -> DataFrame:
         if part == "partials":
             return media.merge_partials(rows)
-        return rows.distinct() if part == "viewers" else super().fold(part, rows)
+        return viewer_sets.merge_sets(rows) if part == "viewers" else super().fold(part, rows)
 
     def publish(self, courses: DataFrame) -> None:
         partials = self.runs.read("partials", PARTIALS_SCHEMA).join(courses, "course_id", "left_semi")
-        viewers = self.runs.read("viewers", VIEWERS_SCHEMA).join(courses, "course_id", "left_semi")
-        metrics = media.metrics_from_partials(media.merge_partials(partials), viewers)
+        sets = self.runs.read("viewers", viewer_sets.SETS_SCHEMA).join(courses, "course_id", "left_semi")
+        counts = viewer_sets.count_viewers(viewer_sets.merge_sets(sets))
+        metrics = media.metrics_from_partials(media.merge_partials(partials), counts)
         media.summary_from_metrics(metrics).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("course_id").parquet(self.summary)
