@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import strip_ws
-from lectern.operators.media import natural_positions, summary_input
+from lectern.operators.media import export_week, natural_positions, summary_input
 
 
 def name_key(user_name: Column | str) -> Column:
@@ -119,3 +119,62 @@ def title_variants(views: DataFrame) -> DataFrame:
              F.count_distinct("user_name").alias("unique_viewers"))
         .filter(F.size("spellings") >= 2)
     )
+
+
+def video_outcomes(views: DataFrame, roster: DataFrame, standing: DataFrame) -> DataFrame:
+    """Per video: scores of the course's students who viewed it, beside those of the others.
+
+    Students are those on the roster with a score. The others' mean comes from the course's
+    totals, so no student is paired with videos that they didn't view.
+    """
+    seen = summary_input(views).select("course_id", "media_name", name_key("user_name").alias("name_key")).distinct()
+    links = roster_links(roster).filter("student_id is not null")
+    scored = standing.filter("current_score is not null").select("course_id", "student_id", "current_score")
+    students = scored.join(links, ["course_id", "student_id"], "left_semi")
+    course = students.groupBy("course_id").agg(F.count("*").alias("students"), F.sum("current_score").alias("all_scores"))
+    viewed = (
+        seen.join(links, ["course_id", "name_key"])
+        .select("course_id", "media_name", "student_id")
+        .distinct()
+        .join(students, ["course_id", "student_id"])
+        .groupBy("course_id", "media_name")
+        .agg(F.count("*").alias("viewers"), F.sum("current_score").alias("scores"))
+    )
+    titles = natural_positions(seen.select("course_id", "media_name").distinct())
+    others = F.col("students") - F.col("viewers")
+    return (
+        titles.join(viewed, ["course_id", "media_name"], "left")
+        .join(course, "course_id", "left")
+        .na.fill(0, ["students", "viewers", "scores"])
+        .select(
+            "course_id", F.col("position").cast("int"), F.col("media_name").alias("media_title"),
+            "viewers", others.alias("non_viewers"),
+            F.when(F.col("viewers") > 0, F.col("scores") / F.col("viewers")).alias("viewers_mean_score"),
+            F.when(others > 0, (F.col("all_scores") - F.col("scores")) / others).alias("non_viewers_mean_score"),
+        )
+    )
+
+
+def viewer_retention(views: DataFrame) -> DataFrame:
+    """Per course and week in which viewers began: how many of them view in each later week.
+
+    A viewer is an exact name; a record counts for the week of its file's export. Weeks in
+    which nobody of the course views are left out.
+    """
+    named = views.filter(F.col("valid_times") & F.col("user_name").isNotNull())
+    viewers = named.groupBy("course_id", "user_name").agg(F.collect_set(export_week("exported_at")).alias("weeks"))
+    active = (
+        viewers.select("course_id", F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week_start"))
+        .groupBy("course_id", "first_week", "week_start")
+        .agg(F.count("*").alias("active"))
+    )
+    # From here on there is a row per week, not per viewer.
+    started = active.filter("first_week = week_start").select("course_id", "first_week", F.col("active").alias("started"))
+    weeks = active.select("course_id", "week_start").distinct()
+    return (
+        started.join(weeks, "course_id")
+        .filter("week_start >= first_week")
+        .join(active, ["course_id", "first_week", "week_start"], "left")
+        .na.fill(0, ["active"])
+        .select("course_id", "first_week", "week_start", "started", "active", (F.col("active") / F.col("started")).alias("share"))
+    )

@@ -132,6 +132,66 @@ def term_fail_rates(terms: DataFrame, courses: DataFrame, gb: Gradebooks) -> Dat
     return out.withColumn("f_rate", F.when(F.col("students") > 0, F.col("f_count") / F.col("students")))
 
 
+def offering_trends(terms: DataFrame, courses: DataFrame, summary: DataFrame, gb: Gradebooks) -> DataFrame:
+    """Per course code and term: students, fail rate and share watched, beside the offering before.
+
+    Outcomes come from each course's latest gradebook. Terms are in order of their start;
+    those without the course are skipped.
+    """
+    outcomes = latest_gradebooks(gb.files).join(fail_rate(gb.graded_students), "gradebook_id")
+    watched = summary.filter(F.col("row_kind") == "grand_total").select("course_id", "avg_view_pct")
+    offerings = (
+        courses.select("course_id", "course_code", "term_code")
+        .join(terms.select("term_code", "starts_at"), "term_code")
+        .join(outcomes.select("course_id", "students", "f_count"), "course_id", "left")
+        .join(watched, "course_id", "left")
+        .groupBy("course_code", "term_code", "starts_at")
+        .agg(
+            F.count("*").alias("courses"),
+            *[F.coalesce(F.sum(c), _zero()).cast("long").alias(c) for c in ("students", "f_count")],
+            F.avg("avg_view_pct").alias("mean_avg_view_pct"),
+        )
+        .withColumn("f_rate", F.when(F.col("students") > 0, F.col("f_count") / F.col("students")))
+    )
+    order = Window.partitionBy("course_code").orderBy("starts_at", "term_code")
+    return offerings.select(
+        "course_code", "term_code", "courses", "students", "f_count", "f_rate", "mean_avg_view_pct",
+        F.lag("term_code").over(order).alias("previous_term"),
+        F.lag("f_rate").over(order).alias("previous_f_rate"),
+        F.lag("mean_avg_view_pct").over(order).alias("previous_avg_view_pct"),
+    )
+
+
+def published_reports(courses: DataFrame, gb_audit: DataFrame, gb: Gradebooks, report: DataFrame,
+                      log_audit: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per course, whether its gradebook and media reports can be published, with their lines or the reason.
+
+    ``gb`` and ``report`` hold only each course's latest gradebook, ``gb_audit`` its file audit.
+    """
+    lines = report.groupBy("gradebook_id").agg(F.count_distinct("position").alias("gradebook_lines"))
+    gradebooks = (
+        gb.files.select("course_id", "gradebook_id")
+        .join(gb_audit.select("gradebook_id", "usable"), "gradebook_id")
+        .join(lines, "gradebook_id", "left")
+    )
+    logs = log_audit.groupBy("course_id").agg(F.bool_or("valid").alias("any_valid"))
+    media_lines = summary.groupBy("course_id").agg(F.count("*").alias("media_lines"))
+
+    def status(no_file: F.Column, fault: F.Column, reason: str, lines: str) -> F.Column:
+        return F.when(no_file, "no_file").when(fault, reason).when(F.col(lines).isNull(), "empty").otherwise("written")
+
+    def written(name: str) -> F.Column:
+        return F.when(F.col(f"{name}_status") == "written", F.col(f"{name}_lines")).otherwise(_zero()).alias(f"{name}_lines")
+
+    found = courses.select("course_id").join(gradebooks, "course_id", "left").join(logs, "course_id", "left").join(
+        media_lines, "course_id", "left"
+    )
+    return found.withColumns({
+        "gradebook_status": status(F.col("gradebook_id").isNull(), ~F.col("usable"), "unusable", "gradebook_lines"),
+        "media_status": status(F.col("any_valid").isNull(), ~F.col("any_valid"), "missing_columns", "media_lines"),
+    }).select("course_id", "gradebook_id", "gradebook_status", written("gradebook"), "media_status", written("media"))
+
+
 def engagement_scorecard(courses: DataFrame, totals: DataFrame, summary: DataFrame, gb: Gradebooks) -> DataFrame:
     """One line per course: viewing reach beside outcomes of its latest gradebook.
 

@@ -12,7 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.operators import audience, choices, insights, media, profiles, programs, report, revisions, viewing
+from lectern.operators import (
+    audience,
+    choices,
+    deliveries,
+    difficulty,
+    insights,
+    media,
+    profiles,
+    programs,
+    report,
+    revisions,
+    viewing,
+)
 from lectern.operators.gradebook import (
     Gradebooks,
     drop_empty_columns,
@@ -586,3 +598,57 @@ def course_engagement_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's figures for every choice of section and category."""
     return choices.dashboard_choices(Context(spark, tables_dir).gb)
+
+
+# ---------------------------------------------------------------- trends and deliveries
+
+
+def video_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video, the scores of students who viewed it beside those of students who didn't."""
+    ctx = Context(spark, tables_dir)
+    standing = programs.latest_standing(programs.standing_candidates(ctx.gb.records))
+    return audience.video_outcomes(ctx.views, read_table(spark, tables_dir, "roster"), standing)
+
+
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the viewers who began in one week still view in each later week."""
+    return audience.viewer_retention(Context(spark, tables_dir).views)
+
+
+def course_offering_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course code's students, fail rate and share watched, term after term."""
+    ctx = Context(spark, tables_dir)
+    return programs.offering_trends(ctx.tables.course_terms, ctx.tables.courses, ctx.summary, ctx.gb)
+
+
+def assignment_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assignment, the mean to expect had every student done it."""
+    gb = Context(spark, tables_dir).gb
+    return difficulty.assignment_difficulty(gb.completed_work(gb.assignments), gb.assignments)
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files without records, records without a file, and record numbers that never came."""
+    t = Tables(spark, tables_dir)
+    gradebooks = deliveries.delivery_gaps(t.gradebook_files, t.gradebook_rows, "gradebook", "gradebook_id", "row_no", 0)
+    return gradebooks.unionByName(deliveries.delivery_gaps(t.view_log_files, t.view_rows, "viewing", "log_id", "line_no", 1))
+
+
+def latest_exports(t: Tables) -> Gradebooks:
+    """Only the latest gradebook of every course."""
+    latest = programs.latest_gradebooks(t.gradebook_files).select("gradebook_id")
+    files = t.gradebook_files.join(latest, "gradebook_id", "left_semi")
+    return Gradebooks(files, t.gradebook_rows.join(latest, "gradebook_id", "left_semi"))
+
+
+def publish_course_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course, which of its two reports can be published, or why not.
+
+    :func:`lectern.plans.jobs.publish_course_reports` writes them.
+    """
+    ctx = Context(spark, tables_dir)
+    t, gb = ctx.tables, latest_exports(ctx.tables)
+    audit = insights.file_audit(gb.files, t.gradebook_rows)
+    return programs.published_reports(
+        t.courses, audit, gb, report.gradebook_report(gb), viewing.header_audit(t.view_log_files), ctx.summary
+    )

@@ -8,7 +8,8 @@ stopped run left behind is never read, so it can simply be started again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,9 +120,7 @@ def write_media_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> N
 
 def write_media_report(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "csv") -> None:
     """One report folder per course, rows in position order, for spreadsheet users."""
-    t = Tables(spark, tables_dir)
-    views = viewing.view_seconds(viewing.ingest_view_records(t.view_log_files, t.view_rows))
-    out = media.report_export(media.media_summary(views))
+    out = catalog.media_report_export(spark, tables_dir)
     _write(out.repartition("course_id").sortWithinPartitions("course_id", "position"), out_dir, fmt=fmt)
 
 
@@ -148,7 +147,11 @@ def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, out_dir: s
     Writes ``course_id=<id>/gradebook_id=<id>.csv`` below ``out_dir``, all in one job.
     """
     t = Tables(spark, tables_dir)
-    sheets = report.sheets(Gradebooks(t.gradebook_files, t.gradebook_rows))
+    _write_gradebook_sheets(Gradebooks(t.gradebook_files, t.gradebook_rows), out_dir)
+
+
+def _write_gradebook_sheets(gb: Gradebooks, out_dir: str) -> None:
+    sheets = report.sheets(gb)
     shown = F.zip_with("values", "texts", lambda value, text: F.coalesce(value.cast("string"), text))
     number = F.when(F.col("position") == 0, F.lit("position")).otherwise(F.col("position").cast("string"))
     write_sheets(
@@ -162,14 +165,50 @@ def write_gradebook_report_wide(spark: SparkSession, tables_dir: str, out_dir: s
     )
 
 
-def write_student_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Every student's profile, partitioned by course."""
-    _write(catalog.student_profiles(spark, tables_dir), out_dir)
+def write_by_course(
+    spark: SparkSession, tables_dir: str, out_dir: str, report_of: Callable[[SparkSession, str], DataFrame]
+) -> None:
+    """Any report of the catalog that has a course, partitioned by it.
+
+    The report is made afresh from all exports, so late ones take their place in it.
+    """
+    _write(report_of(spark, tables_dir), out_dir)
 
 
-def write_dashboard_choices(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """The figures behind every setting of the dashboard's pickers, partitioned by course."""
-    _write(catalog.dashboard_choices(spark, tables_dir), out_dir)
+def write_delivery_gaps(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """The check of all deliveries, partitioned by kind, as lost files have no course."""
+    _write(catalog.delivery_gaps(spark, tables_dir), out_dir, by=("kind",))
+
+
+def publish_course_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Publishes each course's latest gradebook sheet and media report; returns the run's folder.
+
+    A run writes ``gradebooks``, ``media`` and then ``published``, the list of what there
+    is per course, to a new folder below ``out_dir``. Without the list a run was stopped.
+    If one kind of report fails, the other is still published: the list shows ``failed``,
+    and the error is raised once the list is written.
+    """
+    folder = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    writers = {
+        "gradebook": lambda: _write_gradebook_sheets(catalog.latest_exports(Tables(spark, tables_dir)), f"{folder}/gradebooks"),
+        "media": lambda: write_media_report(spark, tables_dir, f"{folder}/media"),
+    }
+    published = catalog.publish_course_reports(spark, tables_dir)
+    errors = []
+    for kind, write in writers.items():
+        try:
+            write()
+        except Exception as error:
+            errors.append(error)
+            failed = F.col(f"{kind}_status") == "written"
+            published = published.withColumns({
+                f"{kind}_status": F.when(failed, "failed").otherwise(F.col(f"{kind}_status")),
+                f"{kind}_lines": F.when(failed, 0).otherwise(F.col(f"{kind}_lines")),
+            })
+    published.write.parquet(f"{folder}/published")
+    if errors:
+        raise ExceptionGroup("some course reports were not published", errors)
+    return folder
 
 
 def write_file_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -27,7 +27,7 @@ def folder(spark):
 
 def test_profiles_hold_rank_work_and_viewing(spark, folder):
     out = tempfile.mkdtemp(prefix="lectern-profiles-")
-    jobs.write_student_profiles(spark, folder, out)
+    jobs.write_by_course(spark, folder, out, catalog.student_profiles)
     got = {r.student_id: r for r in spark.read.parquet(out).collect()}
     assert {s: r.class_rank for s, r in got.items()} == {"1": 1, "2": 1, "4": 3, "3": 4, "5": 5}
     assert (got["1"].on_roster, got["1"].videos, got["1"].total_view_time_s) == (True, 3, 300 + 1800 + 900 + 60)
@@ -49,7 +49,7 @@ def test_viewing_time_against_scores(spark, folder):
 
 def test_every_choice_has_its_figures(spark, folder):
     out = tempfile.mkdtemp(prefix="lectern-choices-")
-    jobs.write_dashboard_choices(spark, folder, out)
+    jobs.write_by_course(spark, folder, out, catalog.dashboard_choices)
     got = {(r.section, r.category): r for r in spark.read.parquet(out).collect()}
     sections = {s for s, _ in got}
     categories = {c for _, c in got}
