@@ -8,10 +8,12 @@ the bytes that stand for it.
 
 Scores are summed in double precision. White space becomes the mark ▁, one more stands
 before the text. No piece goes on past a mark's word, or from letters to other
-characters. So these parts of a text count independently, and each is counted once
-for as long as it is remembered.
+characters. So these parts of a text count independently, and short ones are counted once
+for as long as they are remembered. Long ones are passed in blocks, of which only the last
+characters are kept, as many as the longest piece has: memory doesn't grow with the text.
 
-Defined results: a null or empty text has no tokens.
+Defined results: a null or empty text has no tokens. Repeated rows and ids are counted each
+on its own, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ PART = regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^{MARK}\p{{L}}\p{{M}}]+
 #: How far a character without a piece scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PARTS = 1 << 20
+#: Longer parts are rare and not remembered.
+REMEMBERED_LENGTH = 64
+#: Characters of a long part that are passed together.
+BLOCK = 1 << 16
 
 
 def read_pieces(spark: SparkSession, path: str) -> list[tuple[str, float]]:
@@ -53,27 +59,41 @@ class PieceCounter(dict):
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max(len(piece) for piece, _ in pieces)
         self.single = {piece for piece, _ in pieces if len(piece) == 1}
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
 
     def __missing__(self, part: str) -> int:
-        best, count = [0.0] + [-inf] * len(part), [0] * (len(part) + 1)
-        whole = self.single.issuperset(part)
-        passed = 0
-        for last, (length, score) in self.automaton.iter(part):  # at each end the longest piece comes first
+        best, count = [0.0], [0]
+        for start in range(0, len(part), BLOCK):
+            # Pieces that end in this block begin at most so far before it.
+            before = min(start, self.longest)
+            best, count = best[-before - 1 :], count[-before - 1 :]
+            self._pass_block(part[start - before : start + BLOCK], before, best, count)
+        if len(part) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PARTS:
+                self.clear()
+            self[part] = count[-1]
+        return count[-1]
+
+    def _pass_block(self, block: str, passed: int, best: list, count: list) -> None:
+        """Extends scores and counts, which hold the first ``passed`` characters, to the block's end."""
+        best += [-inf] * (len(block) - passed)
+        count += [0] * (len(block) - passed)
+        whole = self.single.issuperset(block)
+        known = passed
+        for last, (length, score) in self.automaton.iter(block):  # at each end the longest piece comes first
             start, end = last + 1 - length, last + 1
-            if not whole:
-                self._pass_unknown(part, passed, last, best, count)
+            if end <= known:
+                continue
+            if not whole and last > passed:
+                self._pass_unknown(block, passed, last, best, count)
                 passed = last
             total = best[start] + score
             if total > best[end]:
                 best[end], count[end] = total, count[start] + 1
         if not whole:
-            self._pass_unknown(part, passed, len(part), best, count)
-        if len(self) >= REMEMBERED_PARTS:
-            self.clear()
-        self[part] = count[-1]
-        return count[-1]
+            self._pass_unknown(block, passed, len(block), best, count)
 
     def _pass_unknown(self, part: str, start: int, stop: int, best: list, count: list) -> None:
         """Offers the characters from ``start`` up to ``stop`` as unknown where no piece is that character."""
@@ -85,7 +105,7 @@ class PieceCounter(dict):
     def tokens(self, text: str | None) -> int:
         if not text:
             return 0
-        return sum(map(self.__getitem__, PART.findall(MARK + text.replace(" ", MARK))))
+        return sum(self[found[0]] for found in PART.finditer(MARK + text.replace(" ", MARK)))
 
 
 def token_count(text: Column, pieces: list[tuple[str, float]]) -> Column:
