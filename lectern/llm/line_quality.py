@@ -7,7 +7,9 @@ their mean, weighted by the lines' lengths, is the document's quality.
 
 Only whole documents have labels, so in training every line has its document's label.
 Training takes a bounded sample of labelled documents (``max_documents``), chosen by a
-hash of their ids; everything that is scored is scored whole.
+hash of their ids; everything that is scored is scored whole. The ``max_words`` words found
+in most of these documents, in ``min_word_documents`` at least, get weights; rarer ones would
+only be learned by heart.
 
 Defined results: a null or empty text is one empty line and has a score. Labels other
 than 0 and 1, labels without a document and documents without a label teach nothing.
@@ -36,7 +38,6 @@ DIGITS = bytes(range(48, 58))
 STOPS = b".,;:'-\"?()"
 SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b not in STOPS)
 SHAPES = 7
-#: Words of this many labelled documents at least can have a weight.
 MIN_WORD_DOCUMENTS = 20
 MAX_WORDS = 4_000
 #: Pull of the weights towards zero.
@@ -108,11 +109,18 @@ def marginals(odds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps:
     return good, expected
 
 
-def fit(texts: list[str | None], labels: list[int], rounds: int = 120, rate: float = 0.1) -> LineModel:
+def fit(
+    texts: list[str | None],
+    labels: list[int],
+    rounds: int = 120,
+    rate: float = 0.1,
+    max_words: int = MAX_WORDS,
+    min_word_documents: int = MIN_WORD_DOCUMENTS,
+) -> LineModel:
     """The field that makes the labels likeliest, by gradient ascent with Adam's step sizes."""
     order = sorted(range(len(texts)), key=lambda i: -(texts[i] or "").count("\n"))
     seen = Counter(word for text in texts for word in set((text or "").lower().split()))
-    known = [w for w, n in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if n >= MIN_WORD_DOCUMENTS][:MAX_WORDS]
+    known = [w for w, n in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if n >= min_word_documents][:max_words]
     number = {w: i for i, w in enumerate(known)}
     del seen
 
@@ -180,6 +188,8 @@ def train(
     text_col: str = "text",
     label_col: str = "quality",
     max_documents: int = MAX_DOCUMENTS,
+    max_words: int = MAX_WORDS,
+    min_word_documents: int = MIN_WORD_DOCUMENTS,
 ) -> LineModel:
     """A field fitted to at most ``max_documents`` labelled documents that aren't held out."""
     chosen = (
@@ -198,7 +208,9 @@ def train(
         .orderBy("doc_id")
         .collect()
     )
-    return fit([r.text for r in rows], [r.label for r in rows])
+    return fit(
+        [r.text for r in rows], [r.label for r in rows], max_words=max_words, min_word_documents=min_word_documents
+    )
 
 
 def score(text: Column, model: LineModel) -> Column:
