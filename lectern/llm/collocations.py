@@ -30,7 +30,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +53,8 @@ BITMAP_BITS = 1 << 15
 #: Cells are counted in slices of 2^16. There is one for about four occurrences, within these powers of two.
 SLICE_BITS = 16
 MAX_CELL_BITS = 29
+#: Occurrences whose cells are sent together, so that the lists sent don't grow with blocks times slices.
+SENT_CELLS = 1 << 21
 
 #: The characters that end a piece become full stops, tabs become blanks.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -76,10 +77,11 @@ def block_of(lang: str, places: np.ndarray, codes: np.ndarray, phrases: pa.Array
 
 def word_block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     """The occurrences of single words."""
-    words = b" . ".join([b"", *texts]).lower().translate(BLANKED).replace(b".", b" . ").split()
-    codes, known = pd.factorize(np.array(words, dtype=object))
+    text = b" . ".join([b"", *texts]).lower().translate(BLANKED).replace(b".", b" . ").strip()
+    words = pc.ascii_split_whitespace(pa.array([text], "string")).values.dictionary_encode()
+    codes = words.indices.to_numpy()
     places = np.flatnonzero(codes)  # the first word is a full stop
-    return block_of(lang, places, codes[places] - 1, pa.array(known[1:], "binary").cast("string"))
+    return block_of(lang, places, codes[places] - 1, words.dictionary[1:])
 
 
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,18 +147,27 @@ def with_table_places(blocks: DataFrame, table: np.ndarray) -> DataFrame:
 def full_cells(blocks: DataFrame, table: np.ndarray, cell_bits: int, min_count: int) -> np.ndarray:
     """A table of 2^``cell_bits`` bits with those of cells set that hold ``min_count`` occurrences or more."""
 
+    def by_slice(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(waiting), return_counts=True)
+        found = np.repeat(found, np.minimum(n, min_count))  # no need to tell more of a very frequent phrase
+        slices, starts = np.unique(found >> np.uint32(SLICE_BITS), return_index=True)
+        ends = np.append(starts, len(found)).astype(np.int32) * 2
+        inner = found.astype("<u2")  # the lower 16 bits
+        packed = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(ends), pa.py_buffer(inner)])
+        return pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), packed], ["slice", "cells"])
+
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for batch in batches:
             for gaps, codes, place in zip(*batch.columns):
                 place = place.values.to_numpy()
                 _, heads, tails = longer_places(gaps.values.to_numpy(), codes.values.to_numpy(), is_set(table, place))
-                found, n = np.unique(cells_of(place[heads], place[tails], cell_bits), return_counts=True)
-                found = np.repeat(found, np.minimum(n, min_count))  # a block need not tell more of a very frequent phrase
-                slices, starts = np.unique(found >> np.uint64(SLICE_BITS), return_index=True)
-                ends = np.append(starts, len(found)).astype(np.int32) * 2
-                inner = found.astype("<u2")  # the lower 16 bits
-                packed = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(ends), pa.py_buffer(inner)])
-                yield pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), packed], ["slice", "cells"])
+                waiting.append(cells_of(place[heads], place[tails], cell_bits).astype(np.uint32))
+                if sum(map(len, waiting)) >= SENT_CELLS:
+                    yield by_slice(waiting)
+                    waiting = []
+        if waiting:
+            yield by_slice(waiting)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
@@ -173,11 +184,19 @@ def full_cells(blocks: DataFrame, table: np.ndarray, cell_bits: int, min_count:
     sent = with_table_places(blocks, table).select("gaps", "codes", "places").mapInArrow(cells, schema)
     full = np.zeros((1 << cell_bits) // 8, dtype=np.uint8)
     width = (1 << SLICE_BITS) // 8
-    for row in sent.repartition(tasks, "slice").mapInArrow(count, schema).toLocalIterator():  # at most 2^cell_bits / 8 bytes
+    # At most 2^cell_bits / 8 bytes come back, all slices in one job.
+    for row in sent.repartition(tasks, "slice").mapInArrow(count, schema).collect():
         full[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["cells"], dtype=np.uint8)
     return full
 
 
+def last_words(phrases: pa.Array) -> pa.Array:
+    """The last word of each phrase; all have the same number of words."""
+    parts = pc.split_pattern(phrases, " ", max_splits=1, reverse=True).flatten()
+    each = max(1, len(parts) // max(1, len(phrases)))
+    return parts.take(pa.array(np.arange(each - 1, len(parts), each)))
+
+
 def longer_phrases(blocks: DataFrame, table: np.ndarray, full: np.ndarray) -> DataFrame:
     """The merge-join of frequent phrases with those at the next position, block by block, without those in cells that aren't full."""
     cell_bits = (8 * len(full)).bit_length() - 1
@@ -190,8 +209,7 @@ def longer_phrases(blocks: DataFrame, table: np.ndarray, full: np.ndarray) -> Da
                 kept = is_set(full, cells_of(place[heads], place[tails], cell_bits))
                 pairs, new_codes = np.unique(heads[kept] * np.int64(len(phrases)) + tails[kept], return_inverse=True)
                 heads, tails = np.divmod(pairs, max(1, len(phrases)))
-                lasts = pa.array([p.rsplit(" ", 1)[-1] for p in phrases.take(pa.array(tails)).to_pylist()], "string")
-                longer = pc.binary_join_element_wise(phrases.take(pa.array(heads)), lasts, " ")
+                longer = pc.binary_join_element_wise(phrases.take(pa.array(heads)), last_words(phrases.take(pa.array(tails))), " ")
                 yield block_of(lang.as_py(), where[kept], new_codes, longer)
 
     return with_table_places(blocks, table).mapInArrow(extend, BLOCK)

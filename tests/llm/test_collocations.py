@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from lectern.llm import collocations
 
 
@@ -43,3 +45,22 @@ def test_phrases_match_a_brute_force_version(spark, monkeypatch):
     crowded = collocations.collocations(frame, min_count=8, top=150, filter_bits=1 << 15)
     assert sorted(map(tuple, crowded.collect())) == expected
     assert collocations.collocations(frame.limit(0)).count() == 0
+
+
+def test_cells_of_all_slices_are_counted_together(spark):
+    """As many jobs for 256 slices of cells as for one, so that a larger table isn't counted slice by slice."""
+    words = collocations.word_block("en", [b"one two three four " * 40])
+    blocks = spark.createDataFrame(words.to_pylist(), collocations.BLOCK)
+    table = collocations.frequent_table(collocations.frequent_phrases(blocks, 30), 1 << 15)
+    context = spark.sparkContext
+
+    def jobs(cell_bits):
+        context.setJobGroup(f"cells-{cell_bits}", "")
+        full = collocations.full_cells(blocks, table, cell_bits, 30)
+        assert np.unpackbits(full).sum() == 4
+        return len(context.statusTracker().getJobIdsForGroup(f"cells-{cell_bits}"))
+
+    try:
+        assert jobs(24) == jobs(16)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
