@@ -7,32 +7,45 @@ from pyspark.sql import functions as F
 
 #: Records of a file are looked through in blocks of so many numbers, each in one task.
 BLOCK = 1 << 16
+#: Neighbouring numbers that are kept as the bits of one mask.
+WORD = 32
 
 
 def record_gaps(rows: DataFrame, key: str, line: str, first: int, block: int = BLOCK) -> DataFrame:
     """Per file: its distinct records, the last number, and the numbers from ``first`` on that never came.
 
-    Within a block, a number is in place if as many stand before it as should. So each
-    block tells its own first gap, and neighbouring blocks tell if whole ones are absent.
+    The numbers become bits of masks before they are shuffled, so a task holds a small part
+    of the records' number. A mask tells its own first gap; within a block, masks are in
+    place if as many stand before each as should, and neighbouring blocks tell if whole
+    ones are absent.
     """
+    word = min(WORD, block)
     offset = F.col("number") - first
-    numbers = (
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(word)).cast("int"))
+    masks = (
         rows.select(F.col(key).alias("file_id"), F.col(line).cast("long").alias("number"))
-        .withColumn("block", F.floor(offset / block))
-        .repartition("file_id", "block")
-        .distinct()
+        .groupBy("file_id", F.floor(offset / word).alias("word"))
+        .agg(F.bit_or(bit).alias("mask"), F.max("number").alias("last"))
+        .withColumn("block", F.floor(F.col("word") * word / block))
     )
     start = F.col("block") * block
-    place = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("number")) - 1
+    place = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("word")) - 1
+    lowest_unset = F.bit_count(F.col("mask").bitwiseXOR(F.col("mask") + 1)) - 1
     blocks = (
-        numbers.withColumn("in_place", offset - start == place)
+        masks.withColumn("in_place", F.col("word") * word - start == place * word)
+        .withColumn("hole", F.when(lowest_unset < word, F.col("word") * word + lowest_unset))
         .groupBy("file_id", "block")
-        .agg(F.count("*").alias("records"), F.count_if("in_place").alias("in_place"), F.max("number").alias("last"))
+        .agg(
+            F.sum(F.bit_count("mask")).alias("records"),
+            (F.count_if("in_place") * word).alias("in_place"),
+            F.min("hole").alias("hole"),
+            F.max("last").alias("last"),
+        )
     )
     before = F.greatest(F.lag("block", 1, -1).over(Window.partitionBy("file_id").orderBy("block")), F.lit(-1))
     absent = F.when(F.col("block") > before + 1, (before + 1) * block)
     broken = F.when(F.col("in_place") < block, start + F.col("in_place"))
-    gap = F.when(F.col("block") >= 0, F.least(absent, broken) + first)
+    gap = F.when(F.col("block") >= 0, F.least(absent, broken, "hole") + first)
     counted = F.coalesce(F.sum(F.when(F.col("block") >= 0, F.col("records"))), F.lit(0))
     return (
         blocks.withColumn("gap", gap)

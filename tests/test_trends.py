@@ -156,3 +156,9 @@ def test_one_failing_kind_of_report_stops_no_other(spark, folder, monkeypatch):
     (run,) = os.listdir(out)
     got = {r.course_id: tuple(r)[1:] for r in spark.read.parquet(f"{out}/{run}/published").collect()}
     assert got[10] == (1, "failed", 0, "written", 6) and os.path.exists(f"{out}/{run}/media/_SUCCESS")
+
+
+def test_record_numbers_are_packed_before_they_are_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS file", "id AS line")
+    plan = record_gaps(rows, "file", "line", first=0)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bit_or" in plan[plan.rindex("Exchange"):]
