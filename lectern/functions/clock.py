@@ -26,21 +26,18 @@ def clock_seconds(c: Column | str) -> Column:
     """Seconds of a clock text, folded left as ``acc * 60 + part``.
 
     NULL text gives 0; invalid text gives NULL. There is no range check, so
-    ``90:00`` is 5400 and ``-1:30`` is -30. Parts are read by position (at
-    most three), which keeps the expression inside generated code.
+    ``90:00`` is 5400 and ``-1:30`` is -30. Parts are read by position from
+    the end (at most three), which keeps the expression inside generated code;
+    the cast skips whitespace around a part.
     """
     c = as_column(c)
     parts = F.split(c, ":")
 
     def part(i: int) -> Column:
-        return F.regexp_replace(F.get(parts, F.lit(i)), r"\s", "").try_cast("long")
+        # NULL where there is no such part: a cast that fails costs far more than one of NULL.
+        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("long"), F.lit(0))
 
-    n = F.size(parts)
-    folded = (
-        F.when(n == 1, part(0))
-        .when(n == 2, part(0) * 60 + part(1))
-        .otherwise((part(0) * 60 + part(1)) * 60 + part(2))
-    )
+    folded = (part(-3) * 60 + part(-2)) * 60 + part(-1)
     return F.when(c.isNull(), F.lit(0).cast("long")).when(c.rlike(CLOCK_PATTERN), folded)
 
 

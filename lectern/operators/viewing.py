@@ -69,8 +69,8 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
     Text cells are mapped by header name; blank cells (the default tokens, or
     ``blank_tokens``) become NULL, other texts are kept exactly. Records of invalid or unknown files are left out.
     Records meet the manifest first and are then shuffled once, on (log_id,
-    line_no), with only the five texts left. When the manifest is too large to
-    broadcast, Spark can split the join's tasks of one very large file.
+    line_no), with only the five texts left. When the manifest is too large to broadcast, Spark can split the join's
+    tasks of one very large file.
     """
     files = valid_view_files(view_log_files)
     picked = view_rows.select("log_id", "line_no", "fields").join(files, "log_id").select(
@@ -80,12 +80,11 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
         "file_seq",
         "exported_at",
         "received_at",
-        *[F.get("fields", F.col(f"pos_{n}") - 1).alias(n) for n in VIEW_TEXT_COLUMNS],
+        *[blank_to_null(F.get("fields", F.col(f"pos_{n}") - 1), blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
     )
     # Copies of a record are identical, so a distinct over all columns removes
-    # them; partitioned by their key, they meet without a further shuffle.
-    records = picked.repartition("log_id", "line_no").distinct()
-    return records.withColumns({n: blank_to_null(n, blank_tokens) for n in VIEW_TEXT_COLUMNS})
+    # them, and any of these columns brings them together.
+    return picked.repartition("log_id", "line_no").distinct()
 
 
 def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:
@@ -99,17 +98,20 @@ def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:
     """
     if on_error not in ("flag", "raise"):
         raise ValueError("on_error must be 'flag' or 'raise'")
-    out = records
+    seconds = []
     for text_col, sec_col, _ in CLOCK_COLUMNS:
         secs = clock_seconds(text_col)
         if on_error == "raise":
             secs = F.when(clock_is_valid(text_col), secs).otherwise(
                 F.raise_error(F.concat(F.lit("not a clock time: "), F.col(text_col)))
             )
-        out = out.withColumn(sec_col, secs)
+        seconds.append(secs.alias(sec_col))
+    # As a generated row, the seconds are worked out once for each record. Filters on
+    # plain columns would be moved before the shuffle and parse the texts again there.
+    out = records.select("*", F.inline(F.array(F.struct(*seconds))))
     valid = F.lit(True)
-    for text_col, _, _ in CLOCK_COLUMNS:
-        valid = valid & clock_is_valid(text_col)
+    for _, sec_col, _ in CLOCK_COLUMNS:
+        valid = valid & F.col(sec_col).isNotNull()
     ratio = F.when(F.col("duration_s") != 0, F.try_divide(F.col("total_s"), F.col("duration_s")))
     return out.withColumn("view_ratio", ratio.cast("double")).withColumn("valid_times", valid)
 

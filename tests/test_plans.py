@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "file_name" not in files_scan
 
 
+@pytest.mark.parametrize("name, readings", [
+    ("media_view_ratio_quantiles_approx", 1),
+])
+def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
+    assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = physical_plan(catalog.gradebook_students(spark, sf001))
     assert "PushedFilters: [IsNotNull(gradebook_id)" in plan or "PushedFilters: [IsNotNull" in plan
