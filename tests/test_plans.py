@@ -43,6 +43,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     ("media_view_ratio_quantiles_approx", 1),
     ("media_view_ratio_histogram", 1),
     ("term_engagement", 2),
+    ("course_offering_trends", 1),
 ])
 def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
     assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
