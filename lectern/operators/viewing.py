@@ -68,8 +68,10 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
 
     Text cells are mapped by header name; blank cells (the default tokens, or
     ``blank_tokens``) become NULL, other texts are kept exactly. Records of invalid or unknown files are left out.
-    Records meet the manifest first and are then shuffled once, on (log_id,
-    line_no), with only the five texts left. When the manifest is too large to broadcast, Spark can split the join's
+    Records meet the manifest first and are then shuffled once, by course, title
+    and viewer, with only the five texts left. Reports that fold a viewer's
+    records of a video find them together and shuffle only the folded rows.
+    When the manifest is too large to broadcast, Spark can split the join's
     tasks of one very large file.
     """
     files = valid_view_files(view_log_files)
@@ -84,7 +86,7 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
     )
     # Copies of a record are identical, so a distinct over all columns removes
     # them, and any of these columns brings them together.
-    return picked.repartition("log_id", "line_no").distinct()
+    return picked.repartition("course_id", "media_name", "user_name").distinct()
 
 
 def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:

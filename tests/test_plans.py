@@ -49,6 +49,12 @@ def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
     assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
 
 
+def test_viewers_records_are_folded_where_they_are_cleaned(spark, sf001):
+    plan = physical_plan(catalog.course_engagement_scorecard(spark, sf001))
+    by_viewer = re.findall(r"hashpartitioning\(course_id#\d+L?, media_name#\d+, user_name#\d+, \d+\), (\w+)", plan)
+    assert by_viewer == ["REPARTITION_BY_COL"] * 2
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = physical_plan(catalog.gradebook_students(spark, sf001))
     assert "PushedFilters: [IsNotNull(gradebook_id)" in plan or "PushedFilters: [IsNotNull" in plan
