@@ -79,14 +79,16 @@ class RunTable:
     def add(self, parts: dict[str, DataFrame], prefix: str = "run") -> None:
         """Writes one run; the part that completes it must come last.
 
-        Parts with a ``course_id`` are partitioned by it, except the last, which is small.
+        Parts with a ``course_id`` are sorted by it, so that readers of a few courses skip
+        most of each file. The number of files depends on the tasks, not on the courses.
         """
         if list(parts)[-1] != self.last_part:
             raise ValueError(f"a run must end with its part {self.last_part!r}")
         name = f"{prefix}-{uuid.uuid4().hex}"
         for part, rows in parts.items():
-            by = ["course_id"] if "course_id" in rows.columns and part != self.last_part else []
-            rows.write.partitionBy(*by).parquet(f"{self.root}/{part}/run={name}")
+            if "course_id" in rows.columns:
+                rows = rows.sortWithinPartitions("course_id")
+            rows.write.parquet(f"{self.root}/{part}/run={name}")
 
     def has_batch(self, number: int) -> bool:
         """Whether a complete run holds this batch."""
@@ -107,7 +109,7 @@ class RunTable:
             group = [run for run in self.complete() if (span := batches_of(run)) and first <= span[0] and span[1] <= last]
             if len(group) > 1:
                 parts = {part: fold(part, self.read(part, schema, group)) for part, schema in schemas.items()}
-                # Few files a course, but several for a large one.
+                # A course in few files, but several for a large one.
                 even = {
                     part: rows.hint("rebalance", *([F.col("course_id")] if "course_id" in rows.columns else []))
                     for part, rows in parts.items()

@@ -11,7 +11,7 @@ from lectern.streaming.arrivals import ExportStream, replay_arrivals, run_folder
 
 
 class GradebookIngestStream(ExportStream):
-    """Appends the cells of every record once, partitioned by course."""
+    """Appends the cells of every record once, sorted by course."""
 
     key, line = "gradebook_id", "row_no"
     result_schemas = {"cells": CELLS_SCHEMA}

@@ -58,3 +58,11 @@ def test_a_stream_goes_on_from_merged_batches(spark, odd_dir, monkeypatch):
     assert job.runs.read("waiting", job.schemas["waiting"]).join(tables.view_log_files, "log_id").isEmpty()
     want = catalog.media_summary(spark, odd_dir)
     assert_same_rows(rows_of(spark_rows(want), want.columns), rows_of(spark_rows(job.result()), want.columns), "merged stream")
+
+
+def test_files_of_a_run_do_not_grow_with_the_courses(spark, tmp_path):
+    rows = spark.range(0, 50, 1, 1).selectExpr("id AS course_id", "id AS n")
+    runs = RunTable(spark, str(tmp_path))
+    runs.add({"cells": rows, "files": rows.limit(1)})
+    assert len(list(tmp_path.glob("cells/**/*.parquet"))) == 1
+    assert runs.read("cells", "course_id bigint, n bigint").count() == 50
