@@ -99,31 +99,28 @@ def partial_metrics(views: DataFrame) -> DataFrame:
 
     Combining two partial tables of the same title (union, then
     :func:`merge_partials`) gives the partial of all their records, so
-    incremental jobs can fold new records into stored state.
+    incremental jobs can fold new records into stored state. Records fold per
+    log first, by plain numbers, so no record has to be sorted or shuffled.
     """
-    return summary_input(views).groupBy("course_id", "media_name").agg(*_partial_aggs(False))
-
-
-def _partial_aggs(merge: bool) -> list[F.Column]:
-    if merge:
-        return [
-            F.min("first").alias("first"),
-            *[F.sum(c).alias(c) for c in ("records", "ratio_n", "ratio_sum", "total_sum", "duration_sum", "avg_sum")],
-        ]
-    return [
-        F.min(F.struct("exported_at", "log_id", "line_no", "duration_s")).alias("first"),
+    per_log = summary_input(views).groupBy("course_id", "media_name", "exported_at", "log_id").agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("duration_s", "line_no").alias("duration_s"),
         F.count("*").alias("records"),
         F.count("view_ratio").alias("ratio_n"),
         F.sum("view_ratio").alias("ratio_sum"),
         F.sum("total_s").alias("total_sum"),
         F.sum("duration_s").alias("duration_sum"),
         F.sum("avg_s").alias("avg_sum"),
-    ]
+    )
+    return merge_partials(per_log.withColumn("first", F.struct("exported_at", "log_id", "line_no", "duration_s")))
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Folds partial rows of the same (course_id, media_name) into one."""
-    return partials.groupBy("course_id", "media_name").agg(*_partial_aggs(True))
+    sums = ("records", "ratio_n", "ratio_sum", "total_sum", "duration_sum", "avg_sum")
+    return partials.groupBy("course_id", "media_name").agg(
+        F.min("first").alias("first"), *[F.sum(c).alias(c) for c in sums]
+    )
 
 
 def metrics_from_partials(partials: DataFrame, counts: DataFrame) -> DataFrame:

@@ -62,6 +62,20 @@ def valid_view_files(view_log_files: DataFrame) -> DataFrame:
     return files.withColumn("file_seq", F.row_number().over(seq))
 
 
+def view_texts(view_log_files: DataFrame, view_rows: DataFrame, blank_tokens: list[str] | None = None) -> DataFrame:
+    """The records of valid files, copies included, with their cells mapped by header name."""
+    files = valid_view_files(view_log_files)
+    return view_rows.select("log_id", "line_no", "fields").join(files, "log_id").select(
+        "course_id",
+        "log_id",
+        "line_no",
+        "file_seq",
+        "exported_at",
+        "received_at",
+        *[blank_to_null(F.get("fields", F.col(f"pos_{n}") - 1), blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
+    )
+
+
 def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
                         blank_tokens: list[str] | None = None) -> DataFrame:
     """One typed record per distinct (log_id, line_no) of a valid file.
@@ -74,21 +88,27 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
     When the manifest is too large to broadcast, Spark can split the join's
     tasks of one very large file.
     """
-    files = valid_view_files(view_log_files)
-    picked = view_rows.select("log_id", "line_no", "fields").join(files, "log_id").select(
-        "course_id",
-        "log_id",
-        "line_no",
-        "file_seq",
-        "exported_at",
-        "received_at",
-        *[blank_to_null(F.get("fields", F.col(f"pos_{n}") - 1), blank_tokens).alias(n) for n in VIEW_TEXT_COLUMNS],
-    )
+    picked = view_texts(view_log_files, view_rows, blank_tokens)
     # Copies of a record are identical, so a distinct over all columns removes
     # them, and any of these columns brings them together.
     return picked.repartition("course_id", "media_name", "user_name").distinct()
 
 
+def timed_texts(texts: DataFrame) -> DataFrame:
+    """Records with seconds in place of their clock texts."""
+    rest = [c for c in texts.columns if c not in [text for text, _, _ in CLOCK_COLUMNS]]
+    return texts.select(*rest, *[clock_seconds(text).alias(seconds) for text, seconds, _ in CLOCK_COLUMNS])
+
+
+def with_ratio(timed: DataFrame) -> DataFrame:
+    """Adds ``view_ratio`` and ``valid_times`` to records with seconds."""
+    valid = F.lit(True)
+    for _, sec_col, _ in CLOCK_COLUMNS:
+        valid = valid & F.col(sec_col).isNotNull()
+    ratio = F.when(F.col("duration_s") != 0, F.try_divide(F.col("total_s"), F.col("duration_s")))
+    return timed.withColumn("view_ratio", ratio.cast("double")).withColumn("valid_times", valid)
+
+
 def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:
     """Adds ``duration_s``, ``total_s``, ``avg_s``, ``view_ratio`` and ``valid_times``.
 
@@ -110,12 +130,7 @@ def view_seconds(records: DataFrame, on_error: str = "flag") -> DataFrame:
         seconds.append(secs.alias(sec_col))
     # As a generated row, the seconds are worked out once for each record. Filters on
     # plain columns would be moved before the shuffle and parse the texts again there.
-    out = records.select("*", F.inline(F.array(F.struct(*seconds))))
-    valid = F.lit(True)
-    for _, sec_col, _ in CLOCK_COLUMNS:
-        valid = valid & F.col(sec_col).isNotNull()
-    ratio = F.when(F.col("duration_s") != 0, F.try_divide(F.col("total_s"), F.col("duration_s")))
-    return out.withColumn("view_ratio", ratio.cast("double")).withColumn("valid_times", valid)
+    return with_ratio(records.select("*", F.inline(F.array(F.struct(*seconds)))))
 
 
 def time_rejects(records: DataFrame) -> DataFrame:

@@ -92,8 +92,11 @@ class RunTable:
 
     def has_batch(self, number: int) -> bool:
         """Whether a complete run holds this batch."""
-        spans = [batches_of(run) for run in self.complete()]
-        return any(span and span[0] <= number <= span[1] for span in spans)
+        return bool(self.with_batch(number))
+
+    def with_batch(self, number: int) -> list[str]:
+        """The complete runs that hold this batch."""
+        return [run for run in self.complete() if (span := batches_of(run)) and span[0] <= number <= span[1]]
 
     def merge_batches(
         self, last: int, schemas: dict[str, str], fold: Callable[[str, DataFrame], DataFrame], width: int = MERGED_RUNS

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from lectern.session import work_root
 from lectern.sources.runs import RunTable
@@ -33,8 +34,9 @@ class ExportStream:
     """One continuous job over manifests (``key``) and their records (``key``, ``line``).
 
     A micro-batch is stored as one run of ``runs``, which counts only once it is whole: a
-    replayed batch finds itself stored and adds nothing. Subclasses say what to store for
-    newly matched records (:meth:`results`) and what to refresh afterwards (:meth:`publish`).
+    replayed batch finds itself stored and adds nothing. Subclasses say what to keep of
+    newly matched records (:meth:`typed`), what to store for them (:meth:`results`) and what
+    to refresh afterwards (:meth:`publish`).
     """
 
     key: str
@@ -49,6 +51,7 @@ class ExportStream:
         self.checkpoint = f"{root}/checkpoint"
         self.runs = RunTable(spark, f"{root}/store")
         self.file_schema, self.row_schema = file_schema, row_schema
+        self._held: list[DataFrame] = []
         self.keys_schema = f"course_id bigint, {self.key} bigint, {self.line} bigint"
         self.schemas = {
             **self.result_schemas,
@@ -57,10 +60,19 @@ class ExportStream:
             "files": schema_text(file_schema),
         }
 
-    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
-        """The parts to store for records seen for the first time and their files."""
+    def typed(self, files: DataFrame, rows: DataFrame) -> DataFrame:
+        """What the results need of records seen for the first time, with ``course_id`` and their key."""
+        return rows.join(files.select(self.key, "course_id"), self.key)
+
+    def results(self, files: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+        """The parts to store for newly typed records; ``files`` are all files known."""
         raise NotImplementedError
 
+    def worked_out_once(self, rows: DataFrame) -> DataFrame:
+        """Rows that several parts of a batch need, held on local disks until the batch is stored."""
+        self._held.append(rows.persist(StorageLevel.DISK_ONLY))
+        return self._held[-1]
+
     def fold(self, part: str, rows: DataFrame) -> DataFrame:
         """A part's rows of several batches in their shortest form."""
         if part == "waiting":  # records whose file has come were handed on then
@@ -78,30 +90,33 @@ class ExportStream:
         files = landed.filter("file is not null").select("file.*")
         rows = landed.filter("row is not null").select("row.*")
         if not self.runs.has_batch(batch_id):
-            self._store(files, rows, f"batch{batch_id}")
+            try:
+                self._store(files, rows, f"batch{batch_id}")
+            finally:
+                while self._held:
+                    self._held.pop().unpersist()
+        # Only new records change a course. They are looked up in the store, so that a batch
+        # that was stopped after it was stored is published when it is repeated.
+        stored = self.runs.read("keys", self.keys_schema, self.runs.with_batch(batch_id))
+        self.publish(stored.select("course_id").distinct())
         self.runs.merge_batches(batch_id, self.schemas, self.fold)
-        ids = files.select(self.key).union(rows.select(self.key))
-        self.publish(self.known_files().join(ids, self.key, "left_semi").select("course_id").distinct())
 
     def _store(self, files: DataFrame, rows: DataFrame, name: str) -> None:
         key, record = self.key, [self.key, self.line]
         stored = self.known_files()
-        new_files = files.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
+        new_files = self.worked_out_once(files.dropDuplicates([key]).join(stored.select(key), key, "left_anti"))
         known = stored.unionByName(new_files)
         waiting = self.runs.read("waiting", schema_text(self.row_schema))
         # A file is new only once, so the records that waited for it are released only once.
         arrived = rows.unionByName(waiting.join(new_files.select(key), key, "left_semi"))
-        matched = arrived.join(known.select(key, "course_id"), key)
-        # Records of earlier batches are looked up among the keys of this batch's courses only.
-        seen = self.runs.read("keys", self.keys_schema).join(
-            matched.select("course_id").distinct(), "course_id", "left_semi"
-        )
-        fresh = matched.dropDuplicates(record).join(seen.select(*record), record, "left_anti")
-        batch_files = known.join(fresh.select(key), key, "left_semi")
+        # Copies of a record are identical, so they are removed without sorting.
+        once = arrived.repartition(*record).distinct()
+        fresh = once.join(self.runs.read("keys", self.keys_schema).select(*record), record, "left_anti")
+        records = self.worked_out_once(self.typed(known, fresh))
         self.runs.add(
             {
-                **self.results(batch_files, fresh.drop("course_id")),
-                "keys": fresh.select("course_id", *record),
+                **self.results(known, records),
+                "keys": records.select("course_id", *record),
                 "waiting": rows.join(known.select(key), key, "left_anti"),
                 "files": new_files,
             },

@@ -16,9 +16,9 @@ class GradebookIngestStream(ExportStream):
     key, line = "gradebook_id", "row_no"
     result_schemas = {"cells": CELLS_SCHEMA}
 
-    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+    def results(self, files: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
         columns = self.spark.createDataFrame([], CELLS_SCHEMA).columns
-        return {"cells": ingest_cells(files, rows).select(*columns)}
+        return {"cells": ingest_cells(files, records).select(*columns)}
 
     def result(self) -> DataFrame:
         return self.runs.read("cells", CELLS_SCHEMA)

@@ -41,13 +41,15 @@ class MediaSummaryStream(ExportStream):
         super().__init__(spark, root, file_schema, row_schema)
         self.summary = f"{root}/summary"
 
-    def results(self, files: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
-        views = viewing.view_seconds(viewing.ingest_view_records(files, rows))
+    def typed(self, files: DataFrame, rows: DataFrame) -> DataFrame:
+        return viewing.timed_texts(viewing.view_texts(files, rows)).drop("file_seq", "received_at")
+
+    def results(self, files: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+        views = viewing.with_ratio(records)
         named = media.summary_input(views).filter("user_name is not null")
-        viewers = named.select("course_id", "media_name", "user_name").distinct()
-        courses = files.select("course_id").distinct()
-        known = self.runs.read("numbers", viewer_sets.NUMBERS_SCHEMA).join(courses, "course_id", "left_semi")
-        new = viewer_sets.number_viewers(viewers, known)
+        viewers = self.worked_out_once(named.select("course_id", "media_name", "user_name").distinct())
+        known = self.runs.read("numbers", viewer_sets.NUMBERS_SCHEMA)
+        new = self.worked_out_once(viewer_sets.number_viewers(viewers, known))
         return {
             "partials": media.partial_metrics(views),
             "numbers": new,

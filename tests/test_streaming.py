@@ -69,3 +69,21 @@ def test_batch_delivered_again_after_a_stop_counts_once(spark, odd_dir):
     job.process_batch(landed, 0)
     job.process_batch(landed, 1)
     same(catalog.gradebook_ingest(spark, odd_dir), job.result(), "repeated batch")
+
+
+def test_landed_records_are_read_few_times(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    job = media_job(spark, tables)
+    landed = tables.view_log_files.select(F.struct("*").alias("file")).unionByName(
+        tables.view_rows.limit(2000).select(F.struct("*").alias("row")), allowMissingColumns=True
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job.process_batch(landed.mapInArrow(count, landed.schema), 0)
+    assert read.value <= 3 * landed.count()
+    assert not job.result().isEmpty()
