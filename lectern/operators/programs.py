@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lectern.functions.text import cell_under, plain_number, strip_ws
 from lectern.operators.gradebook import FIRST_STUDENT_ROW, Gradebooks, is_test_student
 from lectern.operators.report import fail_rate
+from lectern.sources.tables import Tables
 
 
 def _zero() -> F.Column:
@@ -111,6 +112,13 @@ def latest_gradebooks(gradebook_files: DataFrame) -> DataFrame:
     )
 
 
+def latest_exports(t: Tables) -> Gradebooks:
+    """Only the latest gradebook of every course."""
+    latest = latest_gradebooks(t.gradebook_files).select("gradebook_id")
+    files = t.gradebook_files.join(latest, "gradebook_id", "left_semi")
+    return Gradebooks(files, t.gradebook_rows.join(latest, "gradebook_id", "left_semi"))
+
+
 def term_fail_rates(terms: DataFrame, courses: DataFrame, gb: Gradebooks) -> DataFrame:
     """Fail share per term from each course's latest gradebook, when it has grades."""
     rates = fail_rate(gb.graded_students)

@@ -634,20 +634,13 @@ def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gradebooks.unionByName(deliveries.delivery_gaps(t.view_log_files, t.view_rows, "viewing", "log_id", "line_no", 1))
 
 
-def latest_exports(t: Tables) -> Gradebooks:
-    """Only the latest gradebook of every course."""
-    latest = programs.latest_gradebooks(t.gradebook_files).select("gradebook_id")
-    files = t.gradebook_files.join(latest, "gradebook_id", "left_semi")
-    return Gradebooks(files, t.gradebook_rows.join(latest, "gradebook_id", "left_semi"))
-
-
 def publish_course_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per course, which of its two reports can be published, or why not.
 
     :func:`lectern.plans.jobs.publish_course_reports` writes them.
     """
     ctx = Context(spark, tables_dir)
-    t, gb = ctx.tables, latest_exports(ctx.tables)
+    t, gb = ctx.tables, programs.latest_exports(ctx.tables)
     audit = insights.file_audit(gb.files, t.gradebook_rows)
     return programs.published_reports(
         t.courses, audit, gb, report.gradebook_report(gb), viewing.header_audit(t.view_log_files), ctx.summary

@@ -190,7 +190,7 @@ def publish_course_reports(spark: SparkSession, tables_dir: str, out_dir: str) -
     """
     folder = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     writers = {
-        "gradebook": lambda: _write_gradebook_sheets(catalog.latest_exports(Tables(spark, tables_dir)), f"{folder}/gradebooks"),
+        "gradebook": lambda: _write_gradebook_sheets(programs.latest_exports(Tables(spark, tables_dir)), f"{folder}/gradebooks"),
         "media": lambda: write_media_report(spark, tables_dir, f"{folder}/media"),
     }
     published = catalog.publish_course_reports(spark, tables_dir)

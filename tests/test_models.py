@@ -79,3 +79,10 @@ def test_clusters_cover_latest_gradebooks(spark, folder):
     for clusters in by_gb.values():
         means = [clusters[c] for c in sorted(clusters)]
         assert means == sorted(means)
+
+
+def test_a_round_shuffles_sums_not_students(spark):
+    students = spark.range(100).selectExpr("id % 4 AS gradebook_id", "id AS row_no", "array(id * 1.0D, 5.0D) AS x")
+    centres = spark.range(4).selectExpr("id AS gradebook_id", "array(array(10.0D, 5.0D), array(90.0D, 5.0D)) AS centres")
+    plan = score_clusters.next_centres(students, centres)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_avg" in plan[plan.rindex("Exchange hashpartitioning"):]
