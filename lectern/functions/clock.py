@@ -26,18 +26,23 @@ def clock_seconds(c: Column | str) -> Column:
     """Seconds of a clock text, folded left as ``acc * 60 + part``.
 
     NULL text gives 0; invalid text gives NULL. There is no range check, so
-    ``90:00`` is 5400 and ``-1:30`` is -30. Parts are read by position from
-    the end (at most three), which keeps the expression inside generated code;
-    the cast skips whitespace around a part.
+    ``90:00`` is 5400 and ``-1:30`` is -30. A valid text has at most three parts,
+    cut out at its colons, which costs less than splitting it into an array; the
+    cast skips whitespace around a part.
     """
     c = as_column(c)
-    parts = F.split(c, ":")
+    first_two = F.substring_index(c, ":", 2)
 
-    def part(i: int) -> Column:
-        # NULL where there is no such part: a cast that fails costs far more than one of NULL.
-        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("long"), F.lit(0))
+    def number(part: Column) -> Column:
+        return part.try_cast("long")
 
-    folded = (part(-3) * 60 + part(-2)) * 60 + part(-1)
+    first, last = number(F.substring_index(c, ":", 1)), number(F.substring_index(c, ":", -1))
+    middle = number(F.substring_index(first_two, ":", -1))
+    folded = (
+        F.when(~c.contains(":"), number(c))
+        .when(first_two == c, first * 60 + last)
+        .otherwise((first * 60 + middle) * 60 + last)
+    )
     return F.when(c.isNull(), F.lit(0).cast("long")).when(c.rlike(CLOCK_PATTERN), folded)
 
 

@@ -49,6 +49,10 @@ def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
     assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
 
 
+def test_clock_texts_are_read_without_arrays(spark, sf001):
+    assert "split(duration" not in physical_plan(catalog.media_view_ratio_histogram(spark, sf001))
+
+
 def test_viewers_records_are_folded_where_they_are_cleaned(spark, sf001):
     plan = physical_plan(catalog.course_engagement_scorecard(spark, sf001))
     by_viewer = re.findall(r"hashpartitioning\(course_id#\d+L?, media_name#\d+, user_name#\d+, \d+\), (\w+)", plan)
