@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lectern.functions.text import as_column
 
 # One to three colon-separated parts, each an optional sign and 1-9 ASCII
-# digits, with optional whitespace around the part.
-CLOCK_PATTERN = r"^\s*[+-]?[0-9]{1,9}\s*(:\s*[+-]?[0-9]{1,9}\s*){0,2}\z"
+# digits, with optional whitespace around the part. No part can be matched in two ways,
+# so the quantifiers never give back what they took, which is faster.
+CLOCK_PATTERN = r"^\s*+[+-]?+[0-9]{1,9}+\s*+(?::\s*+[+-]?+[0-9]{1,9}+\s*+){0,2}+\z"
 
 
 def clock_is_valid(c: Column | str) -> Column:

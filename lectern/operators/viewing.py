@@ -88,16 +88,33 @@ def ingest_view_records(view_log_files: DataFrame, view_rows: DataFrame,
     When the manifest is too large to broadcast, Spark can split the join's
     tasks of one very large file.
     """
-    picked = view_texts(view_log_files, view_rows, blank_tokens)
+    return drop_copies(view_texts(view_log_files, view_rows, blank_tokens))
+
+
+def drop_copies(records: DataFrame) -> DataFrame:
+    """One of each record, those of a course, title and viewer together."""
     # Copies of a record are identical, so a distinct over all columns removes
     # them, and any of these columns brings them together.
-    return picked.repartition("course_id", "media_name", "user_name").distinct()
+    return records.repartition("course_id", "media_name", "user_name").distinct()
 
 
 def timed_texts(texts: DataFrame) -> DataFrame:
     """Records with seconds in place of their clock texts."""
     rest = [c for c in texts.columns if c not in [text for text, _, _ in CLOCK_COLUMNS]]
-    return texts.select(*rest, *[clock_seconds(text).alias(seconds) for text, seconds, _ in CLOCK_COLUMNS])
+    # As a generated row, the seconds are worked out once for each record, also when
+    # a report filters by them.
+    seconds = F.struct(*[clock_seconds(text).alias(seconds) for text, seconds, _ in CLOCK_COLUMNS])
+    return texts.select(*rest, F.inline(F.array(seconds)))
+
+
+def ingest_view_seconds(view_log_files: DataFrame, view_rows: DataFrame,
+                        blank_tokens: list[str] | None = None) -> DataFrame:
+    """The records of :func:`ingest_view_records` with the columns of :func:`view_seconds`, without clock texts.
+
+    Clock texts become numbers before the shuffle, so less is sent and compared.
+    """
+    texts = view_texts(view_log_files, view_rows, blank_tokens).drop("received_at")
+    return with_ratio(drop_copies(timed_texts(texts)))
 
 
 def with_ratio(timed: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class Context:
     @property
     def views(self) -> DataFrame:
         if self._views is None:
-            self._views = viewing.view_seconds(self.records)
+            self._views = viewing.ingest_view_seconds(self.tables.view_log_files, self.tables.view_rows)
         return self._views
 
     @property
@@ -91,7 +91,7 @@ def view_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clock texts as seconds, the view ratio and a validity flag per record."""
-    return Context(spark, tables_dir).views.select(
+    return viewing.view_seconds(Context(spark, tables_dir).records).select(
         "course_id", "log_id", "line_no", "duration_s", "total_s", "avg_s", "view_ratio", "valid_times"
     )
 

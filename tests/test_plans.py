@@ -49,6 +49,12 @@ def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
     assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
 
 
+def test_clock_texts_are_not_shuffled(spark, sf001):
+    plan = physical_plan(catalog.course_offering_trends(spark, sf001))
+    copies = re.findall(r"HashAggregate\(keys=\[([^\]]*line_no#[^\]]*)\]", plan)
+    assert copies and not any("duration#" in keys for keys in copies)
+
+
 def test_clock_texts_are_read_without_arrays(spark, sf001):
     assert "split(duration" not in physical_plan(catalog.media_view_ratio_histogram(spark, sf001))
 
