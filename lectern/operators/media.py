@@ -46,21 +46,23 @@ def record_order_key() -> F.Column:
     return F.col("file_seq").cast("decimal(10,0)") * per_file + F.col("line_no").cast("decimal(20,0)")
 
 
-def media_metrics(views: DataFrame) -> DataFrame:
-    """One row per (course_id, media_name) with the seven video metrics.
+def viewer_totals(views: DataFrame) -> DataFrame:
+    """One row per (course_id, media_name, user_name) with the sums the viewing reports are made from.
 
-    Two hash aggregates: first per (course, title, viewer), which folds a
-    viewer's repeat records and spreads a hot title over many tasks, then
-    per title, where each distinct viewer arrives as one row.
+    ``records`` counts all records, untitled and rejected ones too; ``valid`` and
+    the sums take those with valid clock times.
     """
-    per_viewer = (
-        summary_input(views)
-        .withColumn("order_key", record_order_key())
+    ok = F.col("valid_times")
+    measures = ("duration_s", "total_s", "avg_s", "view_ratio")
+    return (
+        views.withColumn("order_key", F.when(ok, record_order_key()))
+        .withColumns({c: F.when(ok, F.col(c)) for c in measures})
         .groupBy("course_id", "media_name", "user_name")
         .agg(
             F.min_by("duration_s", "order_key").alias("first_duration"),
             F.min("order_key").alias("first_key"),
             F.count("*").alias("records"),
+            F.count_if(ok).alias("valid"),
             F.count("view_ratio").alias("ratio_n"),
             F.sum("view_ratio").alias("ratio_sum"),
             F.sum("total_s").alias("total_sum"),
@@ -68,26 +70,50 @@ def media_metrics(views: DataFrame) -> DataFrame:
             F.sum("avg_s").alias("avg_sum"),
         )
     )
-    per_title = per_viewer.groupBy("course_id", "media_name").agg(
+
+
+def title_totals(views: DataFrame) -> DataFrame:
+    """The sums of :func:`viewer_totals` per (course_id, media_name), with its first duration and viewers.
+
+    Two hash aggregates: first per (course, title, viewer), which folds a
+    viewer's repeat records and spreads a hot title over many tasks, then
+    per title, where each distinct viewer arrives as one row.
+    """
+    sums = ("records", "valid", "ratio_n", "ratio_sum", "total_sum", "duration_sum", "avg_sum")
+    return viewer_totals(views).groupBy("course_id", "media_name").agg(
         F.min_by("first_duration", "first_key").alias("video_duration_s"),
-        F.count("user_name").alias("unique_viewers"),
-        F.sum("records").alias("records"),
-        F.sum("ratio_n").alias("ratio_n"),
-        F.sum("ratio_sum").alias("ratio_sum"),
-        F.sum("total_sum").alias("total_sum"),
-        F.sum("duration_sum").alias("duration_sum"),
-        F.sum("avg_sum").alias("avg_sum"),
+        F.count(F.when(F.col("valid") > 0, F.col("user_name"))).alias("unique_viewers"),
+        *[F.sum(c).alias(c) for c in sums],
     )
-    return per_title.select(
+
+
+def shared_title_totals(views: DataFrame) -> DataFrame:
+    """:func:`title_totals` for reports that read them more than once.
+
+    Generated rows keep all their columns and are filtered only afterwards, so every
+    reader has the same plan up to here and Spark works it out once.
+    """
+    totals = title_totals(views)
+    return totals.select(F.inline(F.array(F.struct(*totals.columns))))
+
+
+def metrics_from_totals(totals: DataFrame) -> DataFrame:
+    """The seven video metrics of every title with valid records."""
+    return totals.filter((F.col("valid") > 0) & F.col("media_name").isNotNull()).select(
         "course_id", "media_name", "video_duration_s", "unique_viewers",
         F.coalesce(F.col("ratio_sum") / F.col("ratio_n"), F.lit(0.0)).alias("avg_view_pct"),
         F.try_divide(F.col("total_sum"), F.col("duration_sum")).alias("total_view_pct"),
         F.col("total_sum").alias("total_view_time_s"),
-        (F.col("avg_sum") / F.col("records")).alias("avg_view_time_s"),
-        (F.col("total_sum") / F.col("records")).alias("avg_total_view_time_s"),
+        (F.col("avg_sum") / F.col("valid")).alias("avg_view_time_s"),
+        (F.col("total_sum") / F.col("valid")).alias("avg_total_view_time_s"),
     )
 
 
+def media_metrics(views: DataFrame) -> DataFrame:
+    """One row per (course_id, media_name) with the seven video metrics."""
+    return metrics_from_totals(title_totals(views))
+
+
 def natural_positions(titles: DataFrame, title_col: str = "media_name") -> DataFrame:
     """Adds ``position``: natural order of titles per course, ties by exact title."""
     w = Window.partitionBy("course_id").orderBy(natural_sort_key(title_col), F.col(title_col))
@@ -143,7 +169,7 @@ def media_summary(views: DataFrame) -> DataFrame:
     Footers are unweighted means over the course's title rows (NULLs skipped);
     the second footer leaves viewers blank. Courses without titles get no rows.
     """
-    return summary_from_metrics(media_metrics(views))
+    return summary_from_metrics(metrics_from_totals(shared_title_totals(views)))
 
 
 def summary_from_metrics(metrics: DataFrame) -> DataFrame:

@@ -19,38 +19,33 @@ def _zero() -> F.Column:
     return F.lit(0).cast("long")
 
 
-def course_view_totals(courses: DataFrame, audit: DataFrame, views: DataFrame) -> DataFrame:
+def course_view_totals(courses: DataFrame, audit: DataFrame, folded: DataFrame) -> DataFrame:
     """Files, records, rejects, videos, viewers and watch time per course.
 
-    ``audit`` is the header audit, ``views`` the typed records with seconds.
-    Courses without logs report zeros.
+    ``audit`` is the header audit. ``folded`` are the records' sums per viewer and
+    title (:func:`lectern.operators.media.viewer_totals`), so the two distinct
+    counts run over folded rows, not over every record. Sums per title alone
+    (:func:`lectern.operators.media.title_totals`) do for all but the viewers,
+    which are then left out. Courses without logs report zeros.
     """
     files = audit.groupBy("course_id").agg(
         F.count_if("valid").alias("valid_files"),
         F.count_if(~F.col("valid")).alias("invalid_files"),
     )
-    ok = F.col("valid_times")
-    # Fold records per (course, video, viewer) first, so the two distinct
-    # counts per course run over the folded rows, not over every record.
-    folded = views.groupBy("course_id", "media_name", "user_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(~ok).alias("rejected"),
-        F.count_if(ok).alias("valid"),
-        F.sum(F.when(ok, F.col("total_s"))).alias("total"),
-    )
     has_valid = F.col("valid") > 0
+    names = {"videos": "media_name", "viewers": "user_name"}
+    names = {count: name for count, name in names.items() if name in folded.columns}
     recs = folded.groupBy("course_id").agg(
         F.sum("records").alias("records"),
-        F.sum("rejected").alias("rejected"),
-        F.count_distinct(F.when(has_valid, F.col("media_name"))).alias("videos"),
-        F.count_distinct(F.when(has_valid, F.col("user_name"))).alias("viewers"),
-        F.sum("total").alias("total_view_time_s"),
+        F.sum(F.col("records") - F.col("valid")).alias("rejected"),
+        *[F.count_distinct(F.when(has_valid, F.col(name))).alias(count) for count, name in names.items()],
+        F.sum("total_sum").alias("total_view_time_s"),
     )
     out = courses.select("course_id").join(files, "course_id", "left").join(recs, "course_id", "left")
     return out.select(
         "course_id",
         *[F.coalesce(F.col(c), _zero()).cast("long").alias(c) for c in (
-            "valid_files", "invalid_files", "records", "rejected", "videos", "viewers", "total_view_time_s")],
+            "valid_files", "invalid_files", "records", "rejected", *names, "total_view_time_s")],
     )
 
 

@@ -212,7 +212,7 @@ def course_view_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per course: log files, records, rejects, videos, viewers and watch time."""
     ctx = Context(spark, tables_dir)
     audit = viewing.header_audit(ctx.tables.view_log_files)
-    return programs.course_view_totals(ctx.tables.courses, audit, ctx.views)
+    return programs.course_view_totals(ctx.tables.courses, audit, media.viewer_totals(ctx.views))
 
 
 def viewer_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def term_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per academic term: viewing volume and the mean course view percentage."""
     ctx = Context(spark, tables_dir)
     audit = viewing.header_audit(ctx.tables.view_log_files)
-    totals = programs.course_view_totals(ctx.tables.courses, audit, ctx.views)
+    totals = programs.course_view_totals(ctx.tables.courses, audit, media.shared_title_totals(ctx.views))
     return programs.term_engagement(ctx.tables.course_terms, ctx.tables.courses, ctx.summary, totals)
 
 
@@ -238,7 +238,7 @@ def course_engagement_scorecard(spark: SparkSession, tables_dir: str) -> DataFra
     """One line per course: viewing reach beside its latest gradebook outcomes."""
     ctx = Context(spark, tables_dir)
     audit = viewing.header_audit(ctx.tables.view_log_files)
-    totals = programs.course_view_totals(ctx.tables.courses, audit, ctx.views)
+    totals = programs.course_view_totals(ctx.tables.courses, audit, media.viewer_totals(ctx.views))
     return programs.engagement_scorecard(ctx.tables.courses, totals, ctx.summary, ctx.gb)
 
 

@@ -49,6 +49,14 @@ def test_each_clock_text_is_matched_once(spark, sf001, name, readings):
     assert physical_plan(getattr(catalog, name)(spark, sf001)).count("RLIKE(") == 3 * readings
 
 
+def test_term_engagement_works_out_its_records_once(spark, sf001):
+    report = catalog.term_engagement(spark, sf001)
+    report.collect()
+    executed = physical_plan(report).split("Initial Plan")[0]
+    assert executed.count("view_rows.parquet") == 1
+    assert executed.count("min_by(duration_s") == 2  # a partial and a final step
+
+
 def test_clock_texts_are_not_shuffled(spark, sf001):
     plan = physical_plan(catalog.course_offering_trends(spark, sf001))
     copies = re.findall(r"HashAggregate\(keys=\[([^\]]*line_no#[^\]]*)\]", plan)
