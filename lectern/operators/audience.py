video_outcomes: follow viewing records in one pass

Symptom: video_outcomes read all viewing records twice and shuffled 593 MB for a 0.09 GB input.
Evidence: The plan had one branch for the titles and one for their viewers, each with its own scan and shuffle of the records; the second also carried line numbers and clock times that the report never uses.
Fix: Records are cut to course, title and viewer before the shuffle, and names that stand for no student stay in the same flow, so titles without viewers need no branch of their own. Scores are joined to the roster's links, not to the viewing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1802 -> 1129 s, shuffle 7.24 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.80 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 9703 -> 3798 s, shuffle 45.62 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 4.79 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 839 -> 389 MB; with hot keys, at 1 GB of input CPU 1963 -> 1020 s, shuffle 7.25 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.80 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -127,25 +127,25 @@ def video_outcomes(views: DataFrame, roster: DataFrame, standing: DataFrame) ->
     Students are those on the roster with a score. The others' mean comes from the course's
     totals, so no student is paired with videos that they didn't view.
     """
-    seen = summary_input(views).select("course_id", "media_name", name_key("user_name").alias("name_key")).distinct()
+    seen = summary_input(views).select("course_id", "media_name", "user_name").distinct()
     links = roster_links(roster).filter("student_id is not null")
     scored = standing.filter("current_score is not null").select("course_id", "student_id", "current_score")
     students = scored.join(links, ["course_id", "student_id"], "left_semi")
     course = students.groupBy("course_id").agg(F.count("*").alias("students"), F.sum("current_score").alias("all_scores"))
+    # Names that stand for no student stay, with NULL, so that every title keeps a row.
     viewed = (
-        seen.join(links, ["course_id", "name_key"])
-        .select("course_id", "media_name", "student_id")
+        seen.withColumn("name_key", name_key("user_name"))
+        .join(links.join(students, ["course_id", "student_id"]), ["course_id", "name_key"], "left")
+        .select("course_id", "media_name", "student_id", "current_score")
         .distinct()
-        .join(students, ["course_id", "student_id"])
         .groupBy("course_id", "media_name")
-        .agg(F.count("*").alias("viewers"), F.sum("current_score").alias("scores"))
+        .agg(F.count("student_id").alias("viewers"), F.sum("current_score").alias("scores"))
     )
-    titles = natural_positions(seen.select("course_id", "media_name").distinct())
     others = F.col("students") - F.col("viewers")
     return (
-        titles.join(viewed, ["course_id", "media_name"], "left")
+        natural_positions(viewed)
         .join(course, "course_id", "left")
-        .na.fill(0, ["students", "viewers", "scores"])
+        .na.fill(0, ["students", "scores"])
         .select(
             "course_id", F.col("position").cast("int"), F.col("media_name").alias("media_title"),
             "viewers", others.alias("non_viewers"),

@@ -57,6 +57,12 @@ def test_term_engagement_works_out_its_records_once(spark, sf001):
     assert executed.count("min_by(duration_s") == 2  # a partial and a final step
 
 
+def test_video_outcomes_read_viewing_records_once(spark, sf001):
+    plan = physical_plan(catalog.video_outcomes(spark, sf001))
+    assert plan.count("view_rows.parquet") == 1
+    assert "line_no" not in plan
+
+
 def test_clock_texts_are_not_shuffled(spark, sf001):
     plan = physical_plan(catalog.course_offering_trends(spark, sf001))
     copies = re.findall(r"HashAggregate\(keys=\[([^\]]*line_no#[^\]]*)\]", plan)

@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 
+from lectern.operators.audience import video_outcomes
 from lectern.operators.deliveries import record_gaps
 from lectern.operators.difficulty import assignment_difficulty
 from lectern.plans import catalog, jobs
@@ -47,6 +48,25 @@ def test_scores_of_those_who_viewed_a_video(spark, folder):
     assert got["lecture 1"] == got["Intro"] and len(got) == 4
 
 
+def test_titles_stay_whoever_viewed_them(spark):
+    seen = [
+        (10, "Both", "ana", True), (10, "Both", " Ana ", True), (10, "Both", "ana", True), (10, "Both", "ben", True),
+        (10, "Unnamed", None, True), (10, "Unlisted", "zoe", True), (10, "Unscored", "cy", True), (10, "Blank", " ", True),
+        (10, "Rejected", "ana", False), (10, None, "ana", True), (20, "Elsewhere", "ana", True),
+    ]
+    views = spark.createDataFrame(seen, "course_id long, media_name string, user_name string, valid_times boolean")
+    links = [(10, "ANA", "1"), (10, "ana", " 1 "), (10, "ana", "2"), (10, "ben", "1"), (10, "cy", "3"), (10, None, "2"), (10, "zoe", None)]
+    roster = spark.createDataFrame(links, "course_id long, user_name string, student_id string")
+    scores = [(10, "1", 90.0), (10, "2", 50.0), (10, "3", None), (10, "4", 70.0)]
+    standing = spark.createDataFrame(scores, "course_id long, student_id string, current_score double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in video_outcomes(views, roster, standing).collect()}
+    nobody = (0, 2, None, 70.0)
+    assert got == {
+        (10, 1, "Blank"): nobody, (10, 2, "Both"): (2, 0, 70.0, None), (10, 3, "Unlisted"): nobody,
+        (10, 4, "Unnamed"): nobody, (10, 5, "Unscored"): nobody, (20, 1, "Elsewhere"): (0, 0, None, None),
+    }
+
+
 def test_viewers_who_come_back(spark, folder):
     got = {(str(r.first_week), str(r.week_start)): (r.started, r.active) for r in catalog.viewer_retention(spark, folder).collect()}
     first, second, last = "2025-02-24", "2025-03-03", "2025-03-17"
