@@ -32,11 +32,19 @@ def roster_links(roster: DataFrame) -> DataFrame:
 def roster_viewing(views: DataFrame, roster: DataFrame) -> DataFrame:
     """Per student ID on a course's roster: the viewing of every name linked to it."""
     links = roster_links(roster).filter("student_id is not null")
-    # Fold records per name and video first, so the roster meets few rows.
-    per_video = (
+    # Copies are gone already, so these columns tell records apart. The rest, such as
+    # clock times that nothing here uses, need not be shuffled with them.
+    records = (
         views.filter(F.col("valid_times") & F.col("user_name").isNotNull())
-        .groupBy("course_id", name_key("user_name").alias("name_key"), "media_name")
+        .select("course_id", "file_seq", "line_no", "media_name", "user_name", "total_s")
+        .distinct()
+    )
+    # Fold records per exact name and video first: they lie together already, and the
+    # roster meets fewer rows.
+    per_video = (
+        records.groupBy("course_id", "media_name", "user_name")
         .agg(F.count("*").alias("records"), F.sum("total_s").alias("total"))
+        .withColumn("name_key", name_key("user_name"))
     )
     return (
         links.join(per_video, ["course_id", "name_key"], "left")

@@ -63,6 +63,12 @@ def test_video_outcomes_read_viewing_records_once(spark, sf001):
     assert "line_no" not in plan
 
 
+def test_student_profiles_shuffle_only_what_viewing_needs(spark, sf001):
+    plan = physical_plan(catalog.student_profiles(spark, sf001))
+    copies = re.findall(r"HashAggregate\(keys=\[([^\]]*line_no#[^\]]*)\]", plan)
+    assert copies and not any(column in keys for keys in copies for column in ("avg_s#", "duration_s#", "exported_at#"))
+
+
 def test_clock_texts_are_not_shuffled(spark, sf001):
     plan = physical_plan(catalog.course_offering_trends(spark, sf001))
     copies = re.findall(r"HashAggregate\(keys=\[([^\]]*line_no#[^\]]*)\]", plan)

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from lectern.operators.audience import roster_viewing
 from lectern.plans import catalog, jobs
 from lectern.sources.tables import table_path
 
@@ -37,6 +38,21 @@ def test_profiles_hold_rank_work_and_viewing(spark, folder):
     assert got["2"].mean_pct == 80.0
 
 
+def test_viewing_of_every_spelling_and_repeat_counts(spark):
+    seen = [
+        (10, 1, 1, "Intro", "ana", 5, True), (10, 1, 2, "Intro", "ana", 5, True), (10, 2, 1, "Intro", "ana", 5, True),
+        (10, 2, 2, "Intro", " ANA", 7, True), (10, 2, 3, None, "ana", 1, True), (10, 2, 4, "Intro", None, 100, True),
+        (10, 2, 5, "Other", "ana", None, False), (10, 2, 6, "Other", " ", 100, True), (10, 2, 7, "Other", "zoe", 100, True),
+    ]
+    views = spark.createDataFrame(
+        seen, "course_id long, file_seq int, line_no long, media_name string, user_name string, total_s long, valid_times boolean"
+    )
+    links = [(10, "Ana", "1"), (10, "ana ", "2"), (10, "ben", "3"), (10, None, "4"), (10, "zoe", None)]
+    roster = spark.createDataFrame(links, "course_id long, user_name string, student_id string")
+    got = {r.student_id: (r.records, r.videos, r.total_view_time_s) for r in roster_viewing(views, roster).collect()}
+    assert got == {"1": (5, 1, 23), "2": (5, 1, 23), "3": (None, 0, None)}
+
+
 def test_viewing_time_against_scores(spark, folder):
     (got,) = catalog.course_engagement_effect(spark, folder).collect()
     # Times 3060, 5400, 0, 0 beside scores 95, 40, 55, 30; grades A, F, f and none.
