@@ -43,6 +43,8 @@ class ExportStream:
     line: str
     #: Schemas of the parts that :meth:`results` gives.
     result_schemas: dict[str, str]
+    #: The stored part that tells which courses a batch has changed.
+    changes = "keys"
 
     def __init__(self, spark: SparkSession, root: str, file_schema: StructType, row_schema: StructType):
         self.spark = spark
@@ -97,7 +99,7 @@ class ExportStream:
                     self._held.pop().unpersist()
         # Only new records change a course. They are looked up in the store, so that a batch
         # that was stopped after it was stored is published when it is repeated.
-        stored = self.runs.read("keys", self.keys_schema, self.runs.with_batch(batch_id))
+        stored = self.runs.read(self.changes, self.schemas[self.changes], self.runs.with_batch(batch_id))
         self.publish(stored.select("course_id").distinct())
         self.runs.merge_batches(batch_id, self.schemas, self.fold)
 

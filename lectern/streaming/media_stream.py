@@ -36,6 +36,8 @@ class MediaSummaryStream(ExportStream):
         "numbers": viewer_sets.NUMBERS_SCHEMA,
         "viewers": viewer_sets.SETS_SCHEMA,
     }
+    # A row per title, not per record. Records that add to no title change no summary.
+    changes = "partials"
 
     def __init__(self, spark: SparkSession, root: str, file_schema, row_schema):
         super().__init__(spark, root, file_schema, row_schema)

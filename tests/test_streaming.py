@@ -13,6 +13,7 @@ from lectern.streaming.gradebook_stream import GradebookIngestStream, gradebook_
 from lectern.streaming.media_stream import MediaSummaryStream, media_summary_stream
 
 from compare import assert_same_rows, rows_of, spark_rows
+from fixtures import G1_HEADER, G1_ROWS, T0, V1_ROWS, VIEW_HEADER, write_tables
 
 
 def same(want, got, label):
@@ -87,3 +88,23 @@ def test_landed_records_are_read_few_times(spark, odd_dir):
     job.process_batch(landed.mapInArrow(count, landed.schema), 0)
     assert read.value <= 3 * landed.count()
     assert not job.result().isEmpty()
+
+
+def test_changed_courses_come_from_title_sums(spark, monkeypatch):
+    # Made-up logs; the second course has only a record whose clock text is wrong.
+    logs = [(1, 10, VIEW_HEADER, V1_ROWS, T0, T0), (2, 20, VIEW_HEADER, [["Intro", "soon", "ana", "5", "5"]], T0, T0)]
+    folder = write_tables(spark, logs, [(1, 10, G1_HEADER, G1_ROWS, T0)])
+    tables = Tables(spark, folder)
+    job = media_job(spark, tables)
+    landed = tables.view_log_files.select(F.struct("*").alias("file")).unionByName(
+        tables.view_rows.select(F.struct("*").alias("row")), allowMissingColumns=True
+    )
+    changed = []
+    publish = job.publish
+    monkeypatch.setattr(job, "publish", lambda courses: (changed.append(courses), publish(courses)))
+    job.process_batch(landed, 0)
+    job.process_batch(landed, 0)
+    job.process_batch(landed, 1)
+    assert [[r.course_id for r in courses.collect()] for courses in changed] == [[10], [10], []]
+    assert all("/store/partials/" in file for file in changed[0].inputFiles())
+    same(catalog.media_summary(spark, folder), job.result(), "one course without valid records")
